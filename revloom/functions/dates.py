@@ -25,8 +25,8 @@ def live_on(day: Column | date) -> Column:
 
 
 def loaded_before(day: date) -> Column:
-    """Whether a row arrived before ``day`` began. The filter reaches the Parquet scan."""
-    return F.col("loaded_at") < F.lit(day).cast("timestamp_ntz")
+    """Whether a row arrived before ``day`` began. One without an arrival time always has."""
+    return F.isnull("loaded_at") | (F.col("loaded_at") < F.lit(day).cast("timestamp_ntz"))
 
 
 def periods_of(day: Column | str, grains: tuple[str, ...], whole: date | None) -> Column:

@@ -23,12 +23,11 @@ _RECENT_DAYS = 90
 # A short payment record is blended with this many invoices that fail at the usual rate.
 _PRIOR_INVOICES, _USUAL_FAILURE_RATE = 5, 0.05
 # The ridge penalty, as a weight against the summed loss, so that it fades as data grows.
-_PENALTY = 2.0
+_PENALTY = 50.0
 
 
 def _payment_record(invoices: DataFrame, day: date) -> DataFrame:
-    arrived = loaded_before(day) | F.isnull("loaded_at")
-    known = invoices.where(arrived & (F.col("invoice_date") <= day))
+    known = invoices.where(loaded_before(day) & (F.col("invoice_date") <= day))
     recent = (F.col("invoice_date") > day - timedelta(days=_RECENT_DAYS)).alias("recent")
     return (
         latest_deliveries(known, "invoice_id", "subscription_id", has_status("failed"), recent)
@@ -101,7 +100,7 @@ def score_churn_risk(training: DataFrame, scoring: DataFrame) -> DataFrame:
         if churn_rate in (None, 0.0, 1.0):
             return scoring.select("customer_id", "churned", F.lit(churn_rate or 0.0).alias("risk"))
         hasher = FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=2**13)
-        regression = LogisticRegression(regParam=_PENALTY / size, standardization=False, tol=1e-4)
+        regression = LogisticRegression(regParam=_PENALTY / size, tol=1e-4)
         model = Pipeline(stages=[hasher, regression]).fit(examples)
     finally:
         examples.unpersist()

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from revloom.sources.storage import pin
 
-# Starts are tried in this order until one uses every segment and explains half of the variance.
-_STARTS = ("k-means||", "random") * 4
+_ATTEMPTS = 8
+# With few points the parallel start can draw too few centres; a random start never does.
+_FEW_POINTS = 200
 
 
 def _features() -> list[Column]:
@@ -32,11 +33,20 @@ def _standardised(payments: DataFrame) -> tuple[Column, float]:
 
 
 def _fit(points: DataFrame, segments: int, scatter: float) -> KMeansModel:
+    """The first fit that uses every segment and explains half the variance, or else the best."""
+    size = points.count()
+    means = KMeans(
+        k=min(segments, size),
+        weightCol="count",
+        initMode="random" if size <= _FEW_POINTS else "k-means||",
+        initSteps=segments,
+        maxIter=200,
+        tol=1e-3,
+    )
     attempts = []
-    for seed, start in enumerate(_STARTS):
-        means = KMeans(k=segments, weightCol="count", initMode=start, seed=seed, maxIter=200, tol=1e-3)
-        model = means.fit(points)
-        unused = segments - sum(size > 0 for size in model.summary.clusterSizes)
+    for seed in range(_ATTEMPTS):
+        model = means.setSeed(seed).fit(points)
+        unused = means.getK() - sum(members > 0 for members in model.summary.clusterSizes)
         if not unused and model.summary.trainingCost <= scatter / 2:
             return model
         attempts.append((unused, model.summary.trainingCost, seed, model))

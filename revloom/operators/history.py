@@ -41,43 +41,43 @@ def subscriptions_history(subscriptions: DataFrame, plans: DataFrame) -> DataFra
 
 
 def daily_decisions(changes: DataFrame) -> DataFrame:
-    """The last word of each customer on each day: the change with the highest id."""
-    return changes.groupBy("customer_id", "change_date").agg(
-        F.max("change_id").alias("change_id"), F.max_by("plan_id", "change_id").alias("plan_id")
-    )
-
-
-def scd2_versions(changes: DataFrame) -> DataFrame:
-    """Turn a log of plan choices, where a null plan is a cancel, into versions.
+    """Each customer's last word on each day, with the version it opens if ``opens_version``.
 
-    Changes that leave the customer's state as it was are dropped. The log is first cut down to one
-    row per customer and day, so the calendar bounds each window however busy the account is.
+    The highest ``change_id`` of a day decides, and a null plan is a cancel. Cancels, and decisions
+    that leave the state as it was, open nothing. With one row per day, the calendar bounds each
+    window however busy the account is.
     """
-    in_order = Window.partitionBy("customer_id").orderBy("change_date")
-    effective = (
-        daily_decisions(changes)
-        .withColumn("plan_before", F.lag("plan_id").over(in_order))
-        .where(~F.col("plan_id").eqNullSafe(F.col("plan_before")))
-        .withColumns(
-            {
-                "valid_to": F.lead("change_date").over(in_order),
-                "plan_after": F.lead("plan_id").over(in_order),
-            }
-        )
+    last_words = changes.groupBy("customer_id", F.col("change_date").alias("valid_from")).agg(
+        F.max("change_id").alias("change_id"), F.max_by("plan_id", "change_id").alias("plan_id")
     )
-    is_open = F.col("valid_to").isNull()
-    canceled = ~is_open & F.col("plan_after").isNull()
-    return effective.where(F.col("plan_id").isNotNull()).select(
-        "customer_id",
-        F.col("change_date").alias("valid_from"),
-        "change_id",
-        "plan_id",
-        "valid_to",
+    in_order = Window.partitionBy("customer_id").orderBy("valid_from")
+    effective = ~F.col("plan_id").eqNullSafe(F.lag("plan_id").over(in_order))
+    decisions = (
+        last_words.withColumn("step", F.when(effective, F.struct("valid_from", "plan_id")))
+        .withColumn("opens_version", F.isnotnull("step.plan_id"))
+        .withColumn("next_step", F.expr("lead(step) IGNORE NULLS").over(in_order))
+    )
+    closing = F.when(F.col("opens_version"), F.col("next_step"))
+    canceled = closing.isNotNull() & closing["plan_id"].isNull()
+    return decisions.select(
+        *last_words.columns,
+        closing["valid_from"].alias("valid_to"),
         F.when(canceled, "canceled").otherwise("active").alias("status"),
-        is_open.alias("is_current"),
+        (F.col("opens_version") & closing.isNull()).alias("is_current"),
+        "opens_version",
     )
 
 
+def opened_versions(decisions: DataFrame) -> DataFrame:
+    """The versions among :func:`daily_decisions`."""
+    return decisions.where("opens_version").drop("opens_version")
+
+
+def scd2_versions(changes: DataFrame) -> DataFrame:
+    """Turn a log of plan choices and cancels into versions that never overlap."""
+    return opened_versions(daily_decisions(changes))
+
+
 def ends_in_cancel() -> Column:
     """Whether a version was closed by a cancellation. Never null."""
     return F.col("status").eqNullSafe("canceled") & F.col("valid_to").isNotNull()

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revloom.functions.measures import or_zero
 from revloom.operators.skew import lookup
 from revloom.operators.timeline import (
     cut_into_runs,
     month_bounds,
     mrr_at,
     plan_at,
+    roll_up,
     spans_at,
     unroll,
 )
@@ -49,13 +53,17 @@ def versions_in_month(
     )
 
 
-def month_end_state(version_months: DataFrame) -> DataFrame:
-    """Month-end plan, price and number of live versions for the active customer-months only."""
-    live = F.col("live_at_month_end")
-    return version_months.groupBy("customer_id", "month_start").agg(
+def _month_end_measures(live: Column) -> list[Column]:
+    return [
         *[F.max(F.when(live, F.col(name))).alias(name) for name in ("plan_name", "monthly_price")],
         F.count_if(live).alias("versions_live_at_month_end"),
-    )
+    ]
+
+
+def month_end_state(version_months: DataFrame) -> DataFrame:
+    """Month-end plan, price and number of live versions for the active customer-months only."""
+    by_month = version_months.groupBy("customer_id", "month_start")
+    return by_month.agg(*_month_end_measures(F.col("live_at_month_end")))
 
 
 def customer_months(customers: DataFrame, history: DataFrame, window: ReportingWindow) -> DataFrame:
@@ -85,18 +93,37 @@ def customer_months(customers: DataFrame, history: DataFrame, window: ReportingW
     return unroll(runs.withColumns(state), window).select("customer_id", "month_start", *state)
 
 
-def with_previous_mrr(panel: DataFrame) -> DataFrame:
-    """Add ``prev_mrr`` to a dense customer-month table; it is 0 in the table's first month."""
-    in_order = Window.partitionBy("customer_id").orderBy("month_start")
-    return panel.withColumn("prev_mrr", F.lag("mrr", 1, 0).over(in_order))
-
+def single_month(customers: DataFrame, history: DataFrame, month: date) -> DataFrame:
+    """The rows of :func:`customer_months` for one month, which needs no runs."""
+    window = ReportingWindow(month, month)
+    live = F.col("stop") > 0
+    active = (
+        history.withColumns(month_bounds(window))
+        .where(F.col("start") < F.col("active_stop"))
+        .groupBy("customer_id")
+        .agg(*_month_end_measures(live))
+    )
+    return customers.join(active, "customer_id", "left").select(
+        "customer_id",
+        F.lit(window.first_month).alias("month_start"),
+        "plan_name",
+        or_zero("monthly_price").alias("mrr"),
+        F.isnotnull("versions_live_at_month_end").alias("is_active"),
+        or_zero("versions_live_at_month_end").alias("versions_live_at_month_end"),
+    )
 
-def panel_tally(panel: DataFrame, attributes: DataFrame) -> DataFrame:
-    """The tally of a stored customer-month table, split by the customers' ``attributes``.
 
-    The window and the join share one shuffle, and the one result serves every monthly mart.
-    """
-    state = ["month_start", "plan_name", "mrr", "prev_mrr", "is_active"]
-    split_by = [name for name in attributes.columns if name != "customer_id"]
-    months = with_previous_mrr(panel).join(attributes, "customer_id", "left")
-    return months.groupBy(*state, *split_by).agg(F.count("*").alias("customers"))
+def stored_runs(panel: DataFrame, customers: DataFrame, window: ReportingWindow) -> DataFrame:
+    """A stored customer-month table as runs, with ``prev_mrr`` and the columns of ``customers``."""
+    active = panel.where("is_active")
+    spans = roll_up(active, window, "plan_name", "mrr").withColumnRenamed("mrr", "monthly_price")
+    start = F.col("start")
+    return cut_into_runs(customers, spans, window.months).select(
+        *customers.columns,
+        "start",
+        "stop",
+        plan_at(start).alias("plan_name"),
+        mrr_at(start).alias("mrr"),
+        mrr_at(start - 1).alias("prev_mrr"),
+        (F.size(spans_at(start)) > 0).alias("is_active"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
-from revloom.functions.measures import or_zero, row_sum, total
+from revloom.functions.measures import or_zero, row_sum
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
@@ -56,27 +56,31 @@ def characters_in_row(rows: DataFrame) -> Column:
     return row_sum([or_zero(F.length(name)) for name in texts])
 
 
-def row_census(before: DataFrame, after: DataFrame, weight: str | None = None) -> DataFrame:
-    """Each distinct row with how often it occurs ``before`` and ``after``; nulls equal nulls.
-
-    ``weight`` names a column that says how many copies an input row stands for.
-    """
-    columns = [name for name in before.columns if name != weight]
-    copies = F.col(weight) if weight else F.lit(1)
-    sides = {"before": before, "after": after}
-    counts = [total(copies, F.col("side") == side).alias(side) for side in sides]
-    return labelled_union(sides, "side").groupBy(*columns).agg(*counts)
+def checksum(rows: DataFrame) -> Column:
+    """An aggregate that follows every value and repeat of ``rows``, but not their order."""
+    # The hash passes over nulls, so their places are hashed too.
+    row_hash = F.xxhash64(*rows.columns, *[F.isnull(name) for name in rows.columns])
+    return F.sum(row_hash.cast("decimal(28,0)"))
 
 
 def table_diff(before: DataFrame, after: DataFrame, weight: str | None = None) -> DataFrame:
     """The rows that one ``side`` holds more often than the other, and by how many ``copies``.
 
-    Both directions come from a single aggregation.
+    Nulls equal nulls, and both directions come from a single aggregation. ``weight`` names a column
+    that says how many copies an input row stands for.
     """
-    census = row_census(before, after, weight)
-    surplus = F.col("after") - F.col("before")
-    return census.where(surplus != 0).select(
-        F.when(surplus > 0, "after").otherwise("before").alias("side"),
-        *census.drop("before", "after").columns,
-        F.abs(surplus).alias("copies"),
+    columns = [name for name in before.columns if name != weight]
+    copies = F.col(weight) if weight else F.lit(1)
+    signed = F.when(F.col("side") == "after", copies).otherwise(-copies)
+    surplus = F.col("surplus")
+    return (
+        labelled_union({"before": before, "after": after}, "side")
+        .groupBy(*columns)
+        .agg(F.sum(signed).alias("surplus"))
+        .where(surplus != 0)
+        .select(
+            F.when(surplus > 0, "after").otherwise("before").alias("side"),
+            *columns,
+            F.abs(surplus).alias("copies"),
+        )
     )

@@ -22,6 +22,9 @@ from revloom.functions.measures import or_zero
 from revloom.operators.history import with_plan
 from revloom.window import ReportingWindow
 
+# One bit of a 64-bit integer is left free to mark where a run that fills the others stops.
+_MONTHS_PER_INTEGER = 63
+
 
 def month_spine(spark: SparkSession, window: ReportingWindow) -> DataFrame:
     """``month_start`` for each month of the window."""
@@ -106,6 +109,33 @@ def unroll(runs: DataFrame, window: ReportingWindow) -> DataFrame:
     )
 
 
+def roll_up(months: DataFrame, window: ReportingWindow, *state: str) -> DataFrame:
+    """The reverse of :func:`unroll`: runs of each customer's consecutive months in one ``state``.
+
+    A customer's months are gathered as the bits of an integer. They lie together in the files, so
+    this happens before the shuffle, which then moves one row per state instead of one per month.
+    """
+    position = window.position("month_start")
+    bit = F.pmod(position, F.lit(_MONTHS_PER_INTEGER))
+    inside = months.where(window.covers("month_start"))
+    gathered = inside.groupBy("customer_id", *state, (position - bit).alias("base")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
+    )
+    # A bit that differs from the one below it marks a start or a stop, and the two alternate.
+    flips = gathered.withColumn("flips", F.col("bits").bitwiseXOR(F.shiftleft("bits", 1)))
+    places = F.sequence(F.lit(0), F.lit(min(window.months, _MONTHS_PER_INTEGER)))
+    return (
+        flips.withColumn("edges", F.filter(places, lambda place: F.getbit("flips", place) == 1))
+        .withColumn("edge", F.explode(F.sequence(F.lit(0), F.size("edges") - 1, F.lit(2))))
+        .select(
+            "customer_id",
+            (F.col("base") + F.get("edges", "edge")).alias("start"),
+            (F.col("base") + F.get("edges", F.col("edge") + 1)).alias("stop"),
+            *state,
+        )
+    )
+
+
 def tally(runs: DataFrame, window: ReportingWindow, *columns: str) -> DataFrame:
     """The tally of ``runs``: ``month_start``, ``columns`` and the ``customers`` a row stands for."""
     counted = runs.groupBy("start", "stop", *columns).agg(F.count("*").alias("customers"))

@@ -1,7 +1,6 @@
 """Stored tables that take in late and corrected rows without being rebuilt.
 
-A merge rewrites only the partitions in which something changes, and commits them at once. Batches
-may come in any order and any number of times.
+Each batch is one atomic commit. Batches may come in any order and any number of times.
 """
 
 from __future__ import annotations
@@ -9,16 +8,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom.functions.dates import loaded_before
 from revloom.operators.billing import fct_invoices
-from revloom.operators.history import daily_decisions, scd2_versions
-from revloom.operators.staging import latest_deliveries
-from revloom.operators.tables import table_diff
-from revloom.sources.committed import CommittedTable
-from revloom.sources.storage import pin
+from revloom.operators.history import daily_decisions, opened_versions
+from revloom.operators.tables import union_all
+from revloom.plans.upserts import DeliveryTable, KeyedTable
 
 
 def arrival_batches(feed: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]:
@@ -30,91 +27,47 @@ def arrival_batches(feed: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]
     return [*batches, feed]
 
 
-def _quarter(day: str) -> Column:
-    """The partition for a date column, such as 2026-07 for that year's third quarter."""
-    return F.coalesce(F.trunc(day, "quarter").cast("string").substr(1, 7), F.lit("none"))
-
-
-def _partitions(rows: DataFrame, *labels: Column) -> set[str]:
-    """The partitions that ``labels`` name in ``rows``: at most one per calendar quarter."""
-    named = rows.select(F.explode(F.array(*labels))).dropna().distinct()
-    return {row[0] for row in named.collect()}
-
-
 class InvoiceFact:
-    """The invoice fact with one row per invoice, as last delivered, partitioned by quarter."""
+    """The invoice fact with one row per invoice, as last delivered."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = CommittedTable(spark, folder)
+        self.table = DeliveryTable(spark, folder, "invoice_id")
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def upsert(self, deliveries: DataFrame, history: DataFrame) -> None:
         """Insert new invoices, and replace those of which ``deliveries`` holds a later state."""
-        latest = latest_deliveries(deliveries, "invoice_id")
-        incoming = fct_invoices(latest, history, "loaded_at", skewed_like=deliveries)
-        quarter = _quarter("invoice_date")
-        if not self.table.exists():
-            self.table.replace_partitions(incoming, quarter)
-            return
-
-        incoming = pin(incoming)
-        held = (
-            self.table.read()
-            .join(incoming.select("invoice_id"), "invoice_id", "left_semi")
-            .select("invoice_id", F.col("loaded_at").alias("held_at"), quarter.alias("held_in"))
-        )
-        is_news = F.isnull("held_in") | (F.col("loaded_at") > F.col("held_at"))
-        accepted = pin(incoming.join(held, "invoice_id", "left").where(is_news))
-        # A corrected date also changes the partition that the invoice leaves.
-        touched = _partitions(accepted, quarter, F.col("held_in"))
-        if touched:
-            others = self.table.read(touched).join(accepted, "invoice_id", "left_anti")
-            rewritten = others.unionByName(accepted.select(*incoming.columns))
-            self.table.replace_partitions(rewritten, quarter, touched)
+
+        def as_facts(latest: DataFrame) -> DataFrame:
+            return fct_invoices(latest, history, "loaded_at", skewed_like=deliveries)
+
+        self.table.upsert(deliveries, as_facts)
 
 
 class VersionHistory:
-    """A version history kept from a plan change log, partitioned by the quarter a version ends in.
+    """A version history kept up from a plan change log.
 
-    Each day's deciding change is stored as well, even one that changed nothing, because a
-    backdated change can make it matter after all.
+    Every day's decision is stored, even one that opens no version, because a backdated change can
+    make it matter after all. A version is removed by storing that its day opens none.
     """
 
+    _COLUMNS = (
+        "customer_id string, valid_from date, change_id bigint, plan_id bigint, valid_to date, "
+        "status string, is_current boolean, opens_version boolean"
+    )
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.versions = CommittedTable(spark, f"{folder}/versions")
-        self.decisions = CommittedTable(spark, f"{folder}/decisions")
+        self.table = KeyedTable(spark, folder, self._COLUMNS, ["customer_id", "valid_from"])
 
     def read(self) -> DataFrame:
-        return self.versions.read()
+        return opened_versions(self.table.read())
 
     def merge(self, changes: DataFrame) -> None:
-        """Derive anew the versions of the customers that ``changes`` has news for, and no others.
-
-        The decisions are committed last, so a merge that stops halfway is redone by its replay.
-        """
-        news = daily_decisions(changes)
-        if not self.decisions.exists():
-            news = pin(news)
-            self.versions.replace_partitions(scd2_versions(news), _quarter("valid_to"))
-            self.decisions.append(news)
-            return
-
-        known = self.decisions.read()
-        news = pin(news.join(known, "change_id", "left_anti").select(*known.columns))
-        if news.isEmpty():
-            return
-        affected = news.select("customer_id")
-        theirs = known.join(affected, "customer_id", "left_semi")
-        rebuilt = pin(scd2_versions(theirs.unionByName(news)))
-        outdated = self.versions.read().join(affected, "customer_id", "left_semi")
-        touched = _partitions(table_diff(outdated, rebuilt), _quarter("valid_to"))
-        if touched:
-            others = self.versions.read(touched).join(affected, "customer_id", "left_anti")
-            rewritten = others.unionByName(rebuilt.where(_quarter("valid_to").isin(*touched)))
-            self.versions.replace_partitions(rewritten, _quarter("valid_to"), touched)
-        self.decisions.append(news)
+        """Derive anew the history of just the customers in ``changes``, and store what differs."""
+        held = self.table.read(matching=changes.select("customer_id").distinct())
+        log = union_all([held.withColumnRenamed("valid_from", "change_date"), changes])
+        self.table.upsert(daily_decisions(log).subtract(held))
 
 
 def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:

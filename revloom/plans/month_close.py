@@ -2,68 +2,104 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revloom.functions.measures import total
 from revloom.operators import panel, revenue, timeline
-from revloom.sources.committed import CommittedTable
+from revloom.session import concurrently
+from revloom.sources.storage import is_folder
 from revloom.window import ReportingWindow, shift_month
 
 
+class MonthlyTable:
+    """A Parquet table with the columns of ``like``, partitioned by the month in ``column``."""
+
+    def __init__(self, like: DataFrame, path: str, column: str) -> None:
+        self._spark, self._schema = like.sparkSession, like.schema
+        self._path, self._column = path, column
+
+    def _folder(self, month: date) -> str:
+        return f"{self._path}/{self._column}={month}"
+
+    def has(self, month: date) -> bool:
+        return is_folder(self._spark, self._folder(month))
+
+    def read(self, months: Sequence[date] | None = None) -> DataFrame:
+        """The whole table or, without so much as listing the others, some of its months."""
+        paths = [self._path] if months is None else map(self._folder, filter(self.has, months))
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*paths).select(*self._schema.names)
+
+    def write(self, rows: DataFrame, keep_other_months: bool) -> None:
+        mode = "dynamic" if keep_other_months else "static"
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        writer.partitionBy(self._column).parquet(self._path)
+
+
 class MonthlyBooks:
-    """Both tables, partitioned by month. A close reads one stored month and writes one."""
+    """Both tables under ``folder``, kept from today's ``customers`` and priced ``history``.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.customer_months = CommittedTable(spark, f"{folder}/customer_months")
-        self.bridge = CommittedTable(spark, f"{folder}/bridge")
+    ``opening`` is the period that the books start with. A close reads one stored month and writes
+    one, so its cost does not grow with the age of the books.
+    """
 
-    def open(self, customers: DataFrame, history: DataFrame, window: ReportingWindow) -> None:
-        """Start the books afresh with all months of ``window``."""
-        runs = timeline.revenue_runs(customers, history, window)
-        bridge = revenue.mrr_movements(timeline.tally(runs, window, "mrr", "prev_mrr"), window)
-        months = panel.customer_months(customers, history, window)
-        self.customer_months.replace_partitions(months, F.col("month_start").cast("string"))
-        self.bridge.replace_partitions(bridge, F.col("month").cast("string"))
+    def __init__(
+        self, customers: DataFrame, history: DataFrame, folder: str, opening: ReportingWindow
+    ) -> None:
+        self._customers, self._history = customers, history
+        runs = timeline.revenue_runs(customers, history, opening)
+        tally = timeline.tally(runs, opening, "mrr", "prev_mrr")
+        self._opening_months = panel.customer_months(customers, history, opening)
+        self._opening_bridge = revenue.mrr_movements(tally, opening)
+        self.months = MonthlyTable(self._opening_months, f"{folder}/customer_months", "month_start")
+        self.bridge = MonthlyTable(self._opening_bridge, f"{folder}/bridge", "month")
 
-    def close(self, customers: DataFrame, history: DataFrame, month: date) -> None:
+    def open(self) -> None:
+        """Start the books afresh with the opening period."""
+        writes = {
+            "months": partial(self.months.write, self._opening_months, keep_other_months=False),
+            "bridge": partial(self.bridge.write, self._opening_bridge, keep_other_months=False),
+        }
+        concurrently(self._customers.sparkSession, writes)
+
+    def close(self, month: date) -> None:
         """Add or replace ``month``, opening from the balances stored for the month before it.
 
         Later months are not restated; close them again in turn if this one's figures change.
         """
         month, previous = shift_month(month, 0), shift_month(month, -1)
-        if str(previous) not in self.bridge.folders().values():
+        if not self.bridge.has(previous):
             raise ValueError(f"Close {previous:%Y-%m} before {month:%Y-%m}")
         window = ReportingWindow(month, month)
-        self.customer_months.replace_partitions(
-            panel.customer_months(customers, history, window), F.lit(str(month)), [str(month)]
-        )
+        closing = panel.single_month(self._customers, self._history, month)
+        self.months.write(closing, keep_other_months=True)
         tally = (
-            self.customer_months.read([str(previous), str(month)])
+            self.months.read([previous, month])
             .where(F.col("mrr") > 0)
             .groupBy("customer_id")
             .agg(
-                total("mrr", F.col("month_start") == month).alias("mrr"),
-                total("mrr", F.col("month_start") == previous).alias("prev_mrr"),
+                F.max(F.when(F.col("month_start") == month, F.col("mrr"))).alias("mrr"),
+                F.max(F.when(F.col("month_start") == previous, F.col("mrr"))).alias("prev_mrr"),
             )
-            .withColumns({"month_start": F.lit(month), "customers": F.lit(1)})
+            .fillna(0)
+            .withColumns({"month_start": F.lit(month), "customers": F.lit(1).cast("long")})
         )
-        bridge = revenue.mrr_movements(tally, window)
-        self.bridge.replace_partitions(bridge, F.lit(str(month)), [str(month)])
+        self.bridge.write(revenue.mrr_movements(tally, window), keep_other_months=True)
 
-    def statement(self, months: list[date]) -> DataFrame:
+    def statement(self, months: Sequence[date]) -> DataFrame:
         """The stored bridge of ``months``, from opening to ending MRR, with their stored rows."""
-        wanted = [str(shift_month(month, 0)) for month in months]
         sizes = (
-            self.customer_months.read(wanted)
+            self.months.read(months)
             .groupBy(F.col("month_start").alias("month"))
             .agg(F.count("*").alias("stored_rows"))
         )
         opening = (F.col("ending_mrr") - F.col("net_new_mrr")).alias("opening_mrr")
         return (
-            self.bridge.read(wanted)
+            self.bridge.read(months)
             .join(sizes, "month", "left")
             .fillna(0, "stored_rows")
             .select("month", "stored_rows", opening, *revenue.MOVEMENT_COLUMNS, "ending_mrr")

@@ -69,16 +69,37 @@ def version_index(derived: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def verify_copies(sources: Mapping[str, DataFrame], copies: Mapping[str, DataFrame]) -> DataFrame:
-    """Profile each copy and count the rows by which it differs from its source, in one read."""
-    held = F.col("after")
+def _profiles(named: Mapping[str, DataFrame]) -> DataFrame:
     profiles = {
-        name: tables.row_census(source, copies[name]).agg(
-            total(held).alias("row_count"),
-            total(held * tables.nulls_in_row(source)).alias("null_cells"),
-            total(held * tables.characters_in_row(source)).alias("text_chars"),
-            total(F.abs(held - F.col("before"))).alias("rows_differing"),
+        name: rows.agg(
+            F.count("*").alias("row_count"),
+            total(tables.nulls_in_row(rows)).alias("null_cells"),
+            total(tables.characters_in_row(rows)).alias("text_chars"),
+            tables.checksum(rows).alias("checksum"),
         )
-        for name, source in sources.items()
+        for name, rows in named.items()
     }
     return tables.labelled_union(profiles, "table_name")
+
+
+def verify_copies(sources: Mapping[str, DataFrame], copies: Mapping[str, DataFrame]) -> DataFrame:
+    """Profile each copy, and count the rows by which it differs from its source.
+
+    Both sides are checksummed in one scan with no shuffle. Only a table whose profiles or checksums
+    disagree is then compared row by row.
+    """
+    both = tables.labelled_union({"source": _profiles(sources), "copy": _profiles(copies)}, "side")
+    profile = {(side, name): measures for side, name, *measures in both.collect()}
+    report = []
+    for name, source in sources.items():
+        differing = 0
+        if profile["source", name] != profile["copy", name]:
+            differing = tables.table_diff(source, copies[name]).agg(total("copies")).first()[0]
+        row_count, null_cells, text_chars, _ = profile["copy", name]
+        report.append((name, row_count, null_cells, text_chars, differing))
+    return tables.small_table(
+        both.sparkSession,
+        report,
+        "table_name string, row_count bigint, null_cells bigint, text_chars bigint, "
+        "rows_differing bigint",
+    )

@@ -54,12 +54,15 @@ def _row_level_marts(raw: Mapping[str, DataFrame], versions: DataFrame) -> dict[
 
 
 def _monthly_marts(
-    revenue_tally: DataFrame, activity_tally: DataFrame, window: ReportingWindow
+    revenue_runs: DataFrame, activity_runs: DataFrame, window: ReportingWindow
 ) -> dict[str, DataFrame]:
+    by_plan = timeline.tally(revenue_runs, window, "region", "plan_name", "mrr")
+    by_step = timeline.tally(revenue_runs, window, "mrr", "prev_mrr")
+    by_cohort = timeline.tally(activity_runs, window, "cohort_month", "is_active")
     return {
-        "mart_mrr": revenue.mrr_snapshot(revenue_tally),
-        "mart_mrr_movements": revenue.mrr_movements(revenue_tally, window),
-        "mart_cohort_retention": cohorts.cohort_retention(activity_tally),
+        "mart_mrr": revenue.mrr_snapshot(by_plan),
+        "mart_mrr_movements": revenue.mrr_movements(by_step, window),
+        "mart_cohort_retention": cohorts.cohort_retention(by_cohort),
     }
 
 
@@ -68,11 +71,7 @@ def marts(raw: Mapping[str, DataFrame], window: ReportingWindow) -> dict[str, Da
     versions, attributes = _priced_versions(raw), _attributes(raw)
     revenue_runs = timeline.revenue_runs(attributes, versions, window)
     activity_runs = timeline.activity_runs(attributes, raw["subscriptions"], window)
-    return _row_level_marts(raw, versions) | _monthly_marts(
-        timeline.tally(revenue_runs, window, "region", "plan_name", "mrr", "prev_mrr"),
-        timeline.tally(activity_runs, window, "cohort_month", "is_active"),
-        window,
-    )
+    return _row_level_marts(raw, versions) | _monthly_marts(revenue_runs, activity_runs, window)
 
 
 def _store_monthly_models(
@@ -81,8 +80,9 @@ def _store_monthly_models(
     """Store the customer-month table, then derive the three monthly marts from one read of it."""
     months = panel.customer_months(raw["customers"], versions, window)
     stored = materialize({"int_customer_months": months}, folder)
-    tally = pin(panel.panel_tally(stored["int_customer_months"], _attributes(raw)))
-    return stored | materialize(_monthly_marts(tally, tally, window), folder)
+    runs = panel.stored_runs(stored["int_customer_months"], _attributes(raw), window)
+    runs = pin(runs.drop("customer_id"))
+    return stored | materialize(_monthly_marts(runs, runs, window), folder)
 
 
 def build_warehouse(

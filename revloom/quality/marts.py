@@ -9,14 +9,28 @@ from revloom.functions.measures import or_zero, row_sum, total
 from revloom.operators.revenue import MOVEMENT_COLUMNS
 from revloom.operators.skew import repeat_rows
 from revloom.operators.tables import labelled_union
+from revloom.operators.timeline import roll_up, unroll
 from revloom.window import ReportingWindow
 
 _GRAIN = ("customer_id", "month_start")
 
 
 def check_panel_grain(panel: DataFrame) -> DataFrame:
-    """The customer-months that occur more than once."""
-    return panel.groupBy(*_GRAIN).count().where(F.col("count") > 1).drop("count")
+    """The customer-months that occur more than once.
+
+    Counting a year's twelve months in one row makes the shuffle a tenth as long.
+    """
+    repeated = [
+        F.when(F.count_if(F.col("month") == month) > 1, month) for month in range(1, 13)
+    ]
+    return (
+        panel.withColumn("month", F.month("month_start"))
+        .groupBy("customer_id", F.year("month_start").alias("year"))
+        .agg(F.array(*repeated).alias("repeated"))
+        .withColumn("month", F.explode("repeated"))
+        .where(F.isnotnull("month"))
+        .select("customer_id", F.make_date("year", "month", F.lit(1)).alias("month_start"))
+    )
 
 
 def check_panel_size(panel: DataFrame, customers: DataFrame, window: ReportingWindow) -> DataFrame:
@@ -37,21 +51,22 @@ def check_billed_is_active(panel: DataFrame) -> DataFrame:
     return panel.where((F.col("mrr") > 0) & ~F.col("is_active"))
 
 
-def check_inactive_after_cancel(panel: DataFrame, cancellations: DataFrame) -> DataFrame:
+def check_inactive_after_cancel(
+    panel: DataFrame, cancellations: DataFrame, window: ReportingWindow
+) -> DataFrame:
     """The active customer-months that begin on or after a cancel, and how many ``cancels`` do.
 
     The evidence is the event log, so an error in the table's own date rules cannot hide itself.
     Cancels are counted per customer and month first, which bounds both sides of the join.
     """
-    first_idle_month = F.date_add(F.last_day(F.date_sub("cancel_date", 1)), 1)
-    cancels = cancellations.groupBy("customer_id", first_idle_month.alias("idle_from")).count()
-    return (
-        panel.where("is_active")
-        .join(cancels, "customer_id")
-        .where(F.col("month_start") >= F.col("idle_from"))
-        .groupBy(*_GRAIN)
-        .agg(F.sum("count").alias("cancels"))
+    idle_from = (window.position(F.date_sub("cancel_date", 1)) + 1).alias("idle_from")
+    too_long = (
+        roll_up(panel.where("is_active"), window)
+        .join(cancellations.groupBy("customer_id", idle_from).count(), "customer_id")
+        .withColumn("start", F.greatest("start", "idle_from"))
+        .where(F.col("start") < F.col("stop"))
     )
+    return unroll(too_long, window).groupBy(*_GRAIN).agg(F.sum("count").alias("cancels"))
 
 
 def panel_issues(
@@ -63,7 +78,7 @@ def panel_issues(
         "wrong_size": check_panel_size(panel, customers, window),
         "multiple_live": check_single_live_version(panel),
         "billed_inactive": check_billed_is_active(panel),
-        "active_after_cancel": check_inactive_after_cancel(panel, cancellations),
+        "active_after_cancel": check_inactive_after_cancel(panel, cancellations, window),
     }
     failures = F.coalesce("cancels", F.lit(1)).alias("failures")
     return labelled_union(found, "issue").select(*_GRAIN, "issue", failures)

@@ -205,10 +205,10 @@ def month_close(
     The month still running on the as-of date is closed twice, provisionally and then for good.
     """
     data = Dataset(spark, data_dir)
-    customers, versions = data.customers, priced_versions(data)
     settled, *months = [shift_month(window.last_month, back) for back in range(-3, 1)]
-    books = MonthlyBooks(spark, out or scratch_folder(spark, "books"))
-    books.open(customers, versions, ReportingWindow(window.first_month, settled))
+    folder, opening = out or scratch_folder(spark, "books"), ReportingWindow(window.first_month, settled)
+    books = MonthlyBooks(data.customers, priced_versions(data), folder, opening)
+    books.open()
     for month in [*months, window.last_month]:
-        books.close(customers, versions, month)
+        books.close(month)
     return books.statement(months)

@@ -6,11 +6,9 @@ to a new folder, and counts only once a journal record lists that folder as part
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from revloom.sources.storage import Journal, names_in
@@ -28,127 +26,57 @@ class CommittedTable:
         self, spark: SparkSession, path: str, schema: StructType | str | None = None
     ) -> None:
         self._spark = spark
-        self._path = path
+        self._data = f"{path}/data"
         self._schema = schema
         self._journal = Journal(spark, f"{path}/commits")
 
-    def exists(self) -> bool:
-        return len(self._journal) > 0
+    def _latest(self) -> dict:
+        return self._journal.latest() or {"schema": None, "folders": [], "batch": None}
+
+    def commits(self) -> int:
+        """How many changes have been committed."""
+        return len(self._journal)
 
     def holds(self, batch: int | None) -> bool:
         """Whether the micro-batch with this number has been committed."""
-        last = (self._journal.latest() or {}).get("batch")
+        last = self._latest()["batch"]
         return batch is not None and last is not None and batch <= last
 
-    def folders(self) -> dict[str, str | None]:
-        """The folders that make up the table now, each with its partition if it has one."""
-        return (self._journal.latest() or {}).get("folders", {})
+    def folders(self) -> list[str]:
+        """The folders that make up the table now, oldest first."""
+        return [f"{self._data}/{name}" for name in self._latest()["folders"]]
 
     def unused_folders(self) -> list[str]:
-        """Superseded or unfinished folders, which may be deleted once their readers are done."""
-        used = self.folders()
-        unused = []
-        for change in names_in(self._spark, f"{self._path}/data"):
-            folder = f"data/{change}"
-            if any(name.startswith(f"{folder}/") for name in used):
-                unused += [name for name in self._partitions_in(folder) if name not in used]
-            elif folder not in used:
-                unused.append(folder)
-        return [f"{self._path}/{folder}" for folder in unused]
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or some of its partitions, as of now. Later commits do not alter the result."""
-        commit = self._journal.latest()
-        if commit is None:
-            if self._schema is None:
-                raise FileNotFoundError(f"Nothing has been committed to {self._path}")
-            return self._spark.read.schema(self._schema).parquet()
-        paths = [
-            f"{self._path}/{folder}"
-            for folder, partition in commit["folders"].items()
-            if partitions is None or partition in partitions
-        ]
-        return self._spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*paths)
+        """Superseded or unfinished folders, which may be deleted while no job is using the table."""
+        present = (f"{self._data}/{name}" for name in names_in(self._spark, self._data))
+        return sorted(set(present) - set(self.folders()))
+
+    def read(self, last_change_only: bool = False) -> DataFrame:
+        """The table as of now. Later commits do not alter the result."""
+        commit = self._latest()
+        schema = StructType.fromJson(commit["schema"]) if commit["schema"] else self._schema
+        if schema is None:
+            raise FileNotFoundError(f"Nothing has been committed to {self._data}")
+        names = commit["folders"][-1:] if last_change_only else commit["folders"]
+        return self._spark.read.schema(schema).parquet(*[f"{self._data}/{name}" for name in names])
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        if not self.holds(batch):
-            self._commit(rows, self.folders() | self._write(rows), batch)
+        """Add ``rows`` to the table."""
+        self._commit(rows, batch, keep_earlier=True)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        if not self.holds(batch):
-            self._commit(rows, self._write(rows), batch)
-
-    def replace_partitions(
-        self, rows: DataFrame, partition: Column, replaced: Collection[str] | None = None
-    ) -> None:
-        """Swap the ``replaced`` partitions (default: all) for ``rows``, leaving the others unread.
-
-        ``partition`` names each row's partition in letters, digits and hyphens. Rebalancing gives
-        a large partition many writers and a small one a single file.
-        """
-        folder = f"data/{uuid4().hex}"
-        labelled = rows.withColumn("partition", partition).hint("rebalance", "partition")
-        labelled.write.partitionBy("partition").parquet(f"{self._path}/{folder}")
-        kept = {
-            name: label
-            for name, label in self.folders().items()
-            if replaced is not None and label not in replaced
-        }
-        self._commit(rows, kept | self._partitions_in(folder), None)
-
-    def _write(self, rows: DataFrame) -> dict[str, None]:
-        folder = f"data/{uuid4().hex}"
-        rows.write.parquet(f"{self._path}/{folder}")
-        return {folder: None}
-
-    def _partitions_in(self, folder: str) -> dict[str, str]:
-        return {
-            f"{folder}/{name}": name.removeprefix("partition=")
-            for name in names_in(self._spark, f"{self._path}/{folder}")
-            if name.startswith("partition=")
-        }
-
-    def _commit(self, rows: DataFrame, folders: dict, batch: int | None) -> None:
-        self._journal.append({"schema": rows.schema.jsonValue(), "folders": folders, "batch": batch})
-
-
-class KeyedTable:
-    """One current row per key, kept by a stream at a cost that follows the size of each batch.
-
-    A batch only appends the rows it changes, and readers take each key's newest row. After
-    ``compact_after`` batches the table is rewritten without the outdated rows.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_after: int = 30,
-    ) -> None:
-        self.changes = CommittedTable(spark, path, f"{schema}, batch bigint")
-        self._keys = list(keys)
-        self._compact_after = compact_after
-
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Make ``rows``, at most one per key, the current rows of their keys."""
-        stamped = rows.withColumn("batch", F.lit(batch).cast("long"))
-        if len(self.changes.folders()) < self._compact_after:
-            self.changes.append(stamped, batch)
-        else:
-            self.changes.replace(self._newest(self.changes.read().unionByName(stamped)), batch)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those whose keys occur in it."""
-        rows = self.changes.read()
-        columns = [name for name in rows.columns if name != "batch"]
-        compact = len({path.rpartition("/")[0] for path in rows.inputFiles()}) <= 1
-        if matching is not None:
-            rows = rows.join(matching.select(*self._keys), self._keys, "left_semi")
-        return (rows if compact else self._newest(rows)).select(*columns)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*[name for name in rows.columns if name not in self._keys])
-        newest = rows.groupBy(*self._keys).agg(F.max_by(values, "batch").alias("newest"))
-        return newest.select(*self._keys, "newest.*").select(*rows.columns)
+        """Make ``rows``, which may be derived from the table itself, its whole contents."""
+        self._commit(rows, batch, keep_earlier=False)
+
+    def _commit(self, rows: DataFrame, batch: int | None, keep_earlier: bool) -> None:
+        if self.holds(batch):
+            return
+        earlier, name = self._latest(), uuid4().hex
+        rows.write.parquet(f"{self._data}/{name}")
+        self._journal.append(
+            {
+                "schema": rows.schema.jsonValue(),
+                "folders": [*earlier["folders"], name] if keep_earlier else [name],
+                "batch": earlier["batch"] if batch is None else batch,
+            }
+        )

@@ -15,7 +15,8 @@ from revloom.operators.customers import owners
 from revloom.operators.history import with_plan
 from revloom.operators.skew import lookup
 from revloom.operators.tables import union_all
-from revloom.sources.committed import CommittedTable, KeyedTable
+from revloom.plans.upserts import KeyedTable
+from revloom.sources.committed import CommittedTable
 from revloom.sources.schemas import SOURCE_SCHEMAS
 from revloom.streaming.job import StreamJob
 
@@ -66,7 +67,7 @@ class CurrentPlans(StreamJob):
         self.table = KeyedTable(changes.sparkSession, f"{folder}/plans", columns, ["customer_id"])
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        if self.table.changes.holds(batch):
+        if self.table.stored.holds(batch):
             _drain(rows)
             return
         current = with_plan(rows, self._plans).select(
@@ -114,7 +115,7 @@ class FirstPayments(StreamJob):
         self.table = KeyedTable(events.sparkSession, f"{folder}/signups", matched.schema.toDDL(), keys)
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        if self.table.changes.holds(batch):
+        if self.table.stored.holds(batch):
             _drain(rows)
         else:
             self.table.upsert(rows, batch)

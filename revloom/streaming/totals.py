@@ -13,8 +13,9 @@ from revloom.functions.measures import or_zero
 from revloom.operators.billing import fct_invoices
 from revloom.operators.skew import lookup
 from revloom.operators.staging import latest_deliveries
+from revloom.plans.upserts import DeliveryTable
 from revloom.quality.checks import with_price_issue
-from revloom.sources.committed import CommittedTable, KeyedTable
+from revloom.sources.committed import CommittedTable
 from revloom.sources.schemas import EVENT_TYPES, INVOICE_STATUSES
 from revloom.streaming.job import StreamJob
 
@@ -26,8 +27,8 @@ class RunningTotals(StreamJob):
         super().__init__(rows, folder)
         self._groups = StructType.fromDDL(groups).names
         self._measures = measures
-        self._columns = ", ".join([groups, *[f"{name} bigint" for name in measures]])
-        self.totals = CommittedTable(rows.sparkSession, f"{folder}/totals", self._columns)
+        columns = ", ".join([groups, *[f"{name} bigint" for name in measures]])
+        self.totals = CommittedTable(rows.sparkSession, f"{folder}/totals", columns)
 
     def read(self) -> DataFrame:
         return self.totals.read()
@@ -45,40 +46,26 @@ class RunningTotals(StreamJob):
 class RestatedTotals(RunningTotals):
     """Totals in which each ``key`` counts once, as last delivered.
 
-    A ledger holds what each key now contributes. A later delivery is booked with the entry that
-    it replaces, and the totals move by the difference, so a batch writes only its own keys.
+    A ledger holds what each key now contributes. The totals move by what a batch added to it, less
+    what that replaced. If the job stops between the two, the replay finds the ledger as it left it.
     """
 
     def __init__(
         self, rows: DataFrame, folder: str, key: str, groups: str, measures: Sequence[str]
     ) -> None:
         super().__init__(rows, folder, groups, measures)
-        self._key = key
-        entry = f"{key} string, loaded_at timestamp_ntz, {self._columns}"
-        self.ledger = KeyedTable(rows.sparkSession, f"{folder}/ledger", entry, [key])
+        self._entry = [key, "loaded_at", *self._groups, *measures]
+        self.ledger = DeliveryTable(rows.sparkSession, f"{folder}/ledger", key)
 
     @abstractmethod
     def _value(self, latest: DataFrame, deliveries: DataFrame) -> DataFrame:
         """Add the groups and measures to the ``latest`` of a batch's ``deliveries``."""
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        if not self.ledger.changes.holds(batch):
-            self.ledger.upsert(self._news(rows), batch)
-        booked = self.ledger.changes.read().where(F.col("batch") == batch)
-        reversals = (
-            booked.where(F.isnotnull("replaces"))
-            .select("replaces.*")
-            .withColumns({name: -F.col(name) for name in self._measures})
-        )
-        self._add(booked.unionByName(reversals, allowMissingColumns=True), batch)
-
-    def _news(self, deliveries: DataFrame) -> DataFrame:
-        """The entries newer than the ledger's, each with the entry it ``replaces``, if any."""
-        entry = ["loaded_at", *self._groups, *self._measures]
-        valued = self._value(latest_deliveries(deliveries, self._key), deliveries)
-        held = self.ledger.read(matching=deliveries).select(self._key, F.struct(*entry).alias("replaces"))
-        is_news = F.isnull("replaces") | (F.col("loaded_at") > F.col("replaces.loaded_at"))
-        return held.join(valued.select(self._key, *entry), self._key, "right").where(is_news)
+        self.ledger.upsert(rows, lambda latest: self._value(latest, rows).select(self._entry), batch)
+        added, replaced = self.ledger.last_change()
+        reversals = replaced.withColumns({name: -F.col(name) for name in self._measures})
+        self._add(added.unionByName(reversals), batch)
 
 
 class BillingByMonth(RestatedTotals):
