@@ -24,6 +24,8 @@ _RECENT_DAYS = 90
 _PRIOR_INVOICES, _USUAL_FAILURE_RATE = 5, 0.05
 # The ridge penalty, as a weight against the summed loss, so that it fades as data grows.
 _PENALTY = 50.0
+# Each iteration is a pass over the customers, and the scores settle within this many.
+_ITERATIONS = 15
 
 
 def _payment_record(invoices: DataFrame, day: date) -> DataFrame:
@@ -100,7 +102,7 @@ def score_churn_risk(training: DataFrame, scoring: DataFrame) -> DataFrame:
         if churn_rate in (None, 0.0, 1.0):
             return scoring.select("customer_id", "churned", F.lit(churn_rate or 0.0).alias("risk"))
         hasher = FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=2**13)
-        regression = LogisticRegression(regParam=_PENALTY / size, tol=1e-4)
+        regression = LogisticRegression(regParam=_PENALTY / size, maxIter=_ITERATIONS)
         model = Pipeline(stages=[hasher, regression]).fit(examples)
     finally:
         examples.unpersist()

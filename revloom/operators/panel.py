@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.functions.measures import or_zero
-from revloom.operators.skew import lookup
+from revloom.operators.skew import lookup, spread
 from revloom.operators.timeline import (
     cut_into_runs,
     month_bounds,
@@ -87,9 +87,8 @@ def customer_months(customers: DataFrame, history: DataFrame, window: ReportingW
         "is_active": F.size(spans_at(start, "active_stop")) > 0,
         "versions_live_at_month_end": live_versions,
     }
-    runs = cut_into_runs(
-        customers.select("customer_id"), spans, window.months, [F.col("spans.active_stop")]
-    )
+    everyone = spread(customers.select("customer_id"), "customer_id")
+    runs = cut_into_runs(everyone, spans, window.months, [F.col("spans.active_stop")])
     return unroll(runs.withColumns(state), window).select("customer_id", "month_start", *state)
 
 

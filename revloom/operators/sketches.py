@@ -81,13 +81,13 @@ def lifetime_paid_quantiles(
     invoices: DataFrame,
     percentiles: Sequence[int] = (25, 50, 75, 90, 99),
 ) -> DataFrame:
-    """Percentiles of what each cohort's customers have paid in all, within 0.01% in rank."""
+    """Percentiles of what each cohort's customers have paid in all, within 0.1% in rank."""
     members = with_cohort(customers.where(F.col("signup_date").isNotNull()))
     paid = members.join(payments_by_customer(invoices, subscriptions), "customer_id", "left")
     fractions = [percentile / 100 for percentile in percentiles]
     by_cohort = paid.groupBy("cohort_month").agg(
         F.count("*").alias("customers"),
-        F.percentile_approx(or_zero("paid_amount"), fractions, 10_000).alias("amounts"),
+        F.percentile_approx(or_zero("paid_amount"), fractions, 2000).alias("amounts"),
     )
     labelled = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "amounts"))
     return by_cohort.select("*", labelled.alias("percentile", "paid_amount")).select(

@@ -18,6 +18,7 @@ _DEFAULTS = {SMALL_TABLE_BYTES: 20 * 2**20, HOT_KEY_ROWS: 100_000}
 # A key outside the thousand heaviest holds under 0.1% of the rows and takes the ordinary route.
 _MOST_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_MOST_TASKS_FOR_A_SMALL_TABLE = 32
 
 
 def setting(rows: DataFrame, name: str) -> int:
@@ -41,6 +42,17 @@ def is_small(rows: DataFrame) -> bool:
     return sum(int(str(size)) for size in sizes) <= setting(rows, SMALL_TABLE_BYTES)
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a small table out by its unique ``key``, ahead of work that is heavy for each row.
+
+    A small table is read by one or two tasks. A large one has splits enough and is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not is_small(rows):
+        return rows
+    return rows.repartition(min(cores, _MOST_TASKS_FOR_A_SMALL_TABLE), key)
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys on about ``spark.revloom.hotKeyRows`` rows or more, if there are any."""
     threshold = setting(rows, HOT_KEY_ROWS)

@@ -19,6 +19,7 @@ from revloom.functions.json_records import (
     typed_value,
     value_kind,
 )
+from revloom.operators.skew import spread
 from revloom.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -39,14 +40,6 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    """JSON compresses so well that a table of a few splits can hold minutes of parsing."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.isStreaming or files.rdd.getNumPartitions() >= cores:
-        return files
-    return files.repartition(cores, "file_id")
-
-
 def parse_files(files: DataFrame, tables: Iterable[str] = tuple(SOURCE_SCHEMAS)) -> DataFrame:
     """Parse each file once, into an array column named after its table.
 
@@ -67,7 +60,7 @@ def parse_files(files: DataFrame, tables: Iterable[str] = tuple(SOURCE_SCHEMAS))
         .otherwise("ignored")
     )
     return (
-        _spread(files)
+        spread(files, "file_id")
         .select("*", once)
         .withColumns({table: records_of(F.col(table), body) for table in tables})
         .withColumn("outcome", outcome)
@@ -119,7 +112,7 @@ def infer_json_schema(files: DataFrame) -> DataFrame:
     body = F.col("body")
     parsed = parse_upload(body, T.MapType(T.StringType(), T.VariantType()))
     values = (
-        _spread(files)
+        spread(files, "file_id")
         .select("table_name", "body", F.explode(F.array(parsed)).alias("parsed"))
         .select("table_name", F.explode(records_of(F.col("parsed"), body)).alias("record"))
         .select("table_name", F.inline(_fields(F.col("record"))).alias("field_name", "value"))

@@ -3,12 +3,33 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# State that never expires outgrows the heap. It goes on disk, and only its changes are uploaded.
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the user has left open. A stream copies them as it starts."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 class StreamJob(ABC):
@@ -33,18 +54,14 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as '5 minutes', or else until no input is left."""
-        conf = self._rows.sparkSession.conf
-        # State that never expires outgrows the heap, so it goes on disk unless the user has chosen.
-        if conf.get(_STATE_STORE, None) is None:
-            conf.set(_STATE_STORE, _ROCKSDB)
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self._rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self._folder}/checkpoint")
             .foreachBatch(self.commit)
-            .trigger(**trigger)
-            .start()
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
+        with _state_on_disk(self._rows.sparkSession):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the stored result."""
