@@ -11,7 +11,9 @@ from revloom.sources.storage import pin
 from revloom.window import ReportingWindow, shift_month
 
 
-def forecast_mrr(bridge: DataFrame, group: str, learn_from: ReportingWindow, months: int) -> DataFrame:
+def forecast_mrr(
+    bridge: DataFrame, group: str, learn_from: ReportingWindow, months: int
+) -> DataFrame:
     """Forecast each ``group`` of a bridge for the ``months`` after ``learn_from``.
 
     A group's last twelve months give the share of MRR that carries over each month and its usual

@@ -30,7 +30,7 @@ def _best_shape() -> Column:
     def narrow(log_shape: Column, halving: Column) -> Column:
         shape = F.exp(log_shape)
         mean_log_exposed = _exposure(shape, lambda log_t: log_t) / _exposure(shape)
-        slope = 1 / shape + F.col("mean_log_cancel") - mean_log_exposed
+        slope = 1 / shape + F.try_divide("log_tenure_of_cancels", "cancels") - mean_log_exposed
         return log_shape + F.signum(slope) * _LOG_SHAPE_RANGE / F.pow(2.0, halving)
 
     halvings = F.sequence(F.lit(1), F.lit(_HALVINGS))
@@ -56,7 +56,7 @@ def time_to_churn_model(lives: DataFrame, plans: DataFrame, fewest_tenures: int
             F.sum("customers").alias("customers"),
             F.sum(cancels).alias("cancels"),
             F.count_if(cancels > 0).alias("cancel_tenures"),
-            F.try_divide(F.sum(cancels * F.col("log_tenure")), F.sum(cancels)).alias("mean_log_cancel"),
+            F.sum(cancels * F.col("log_tenure")).alias("log_tenure_of_cancels"),
         )
         .withColumn("shape", F.when(F.col("cancel_tenures") >= fewest_tenures, _best_shape()))
     )

@@ -1,4 +1,4 @@
-"""Each live customer's risk of cancelling soon, learnt from an earlier day whose outcome is known."""
+"""Each live customer's risk of cancelling soon, learnt from the outcomes of an earlier day."""
 
 from __future__ import annotations
 
@@ -82,7 +82,8 @@ def customers_at_risk(
             *[total(name).alias(name) for name in ("invoices", "failures", "recent_failures")],
         )
     )
-    present = with_first_cancel(customers.join(facts.where("is_live"), "customer_id"), events, history)
+    subscribed = customers.join(facts.where("is_live"), "customer_id")
+    present = with_first_cancel(subscribed, events, history)
     days_left = F.datediff("first_cancel_date", F.lit(day))
     return present.where(days_left.isNull() | (days_left > 0)).select(
         "customer_id",

@@ -20,7 +20,7 @@ _MOST_LEVELS = 1000
 
 @dataclass(frozen=True)
 class PriceChain:
-    """``steps[a, b]`` is the monthly chance of going from level a to b; ``churn[a]`` is the rest."""
+    """``steps[a, b]`` is the monthly chance of going from level a to b, ``churn[a]`` the rest."""
 
     spark: SparkSession
     level_type: str

@@ -1,4 +1,4 @@
-"""What was invoiced and paid. Except in the invoice fact, an invoice counts once, as last delivered.
+"""What was invoiced and paid. Outside the invoice fact, an invoice counts once, as last delivered.
 
 Invoices are summed per version before they meet the version table wherever the result allows, so
 a reseller's millions of invoices become one row ahead of the join.
@@ -52,7 +52,7 @@ def billing_summary(invoices: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("invoices"), F.sum("amount").alias("total_amount"))
         .withColumn("is_total", F.explode(F.lit([False, True])))
     )
-    total_row = invoices.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("is_total"))
+    total_row = invoices.sparkSession.sql("SELECT true AS is_total")
     summary = (
         by_status.unionByName(total_row, allowMissingColumns=True)
         .groupBy("is_total", F.when(~F.col("is_total"), F.col("status")).alias("status"))
@@ -64,7 +64,7 @@ def billing_summary(invoices: DataFrame) -> DataFrame:
 
 def payments_by_version(invoices: DataFrame) -> DataFrame:
     """Each billed version's invoice count, failures, amount paid and last payment date."""
-    columns = ["subscription_id", "invoice_date", "amount", has_status("paid"), has_status("failed")]
+    columns = ["subscription_id", "invoice_date", "amount", *map(has_status, ["paid", "failed"])]
     return (
         latest_deliveries(invoices, "invoice_id", *columns)
         .groupBy("subscription_id")

@@ -101,7 +101,7 @@ def churn_by_segment(
 
 
 def early_churn_hazard(tenures: DataFrame, days: int = 90) -> DataFrame:
-    """Cancels per day of exposure in customers' first ``days`` days, against the rate afterwards."""
+    """Cancels per day of exposure in customers' first ``days`` days, against the later rate."""
     tenure, canceled = F.col("tenure_days"), F.col("canceled")
     exposure = tenures.agg(
         F.count_if(canceled & (tenure <= days)).alias("early_cancels"),

@@ -43,7 +43,9 @@ def first_cancel_by_version(events: DataFrame) -> DataFrame:
     return by_version.agg(F.min("cancel_date").alias("first_cancel_date"))
 
 
-def with_first_cancel(customers: DataFrame, events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def with_first_cancel(
+    customers: DataFrame, events: DataFrame, subscriptions: DataFrame
+) -> DataFrame:
     """Add ``first_cancel_date``, and ``churned``, which stays true for a customer who returned."""
     cancels = (
         first_cancel_by_version(events)

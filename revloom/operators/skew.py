@@ -93,8 +93,9 @@ def lookup(
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Write each row out ``copies`` (1 or more) times, sharing a large count between tasks."""
     step = setting(rows, HOT_KEY_ROWS)
-    pieces = rows.withColumn("done", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(step))))
-    spread = pieces.repartition(shuffle_width(rows), *pieces.columns)
+    offsets = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(step))
+    pieces = rows.withColumn("done", F.explode(offsets))
+    pieces = pieces.repartition(shuffle_width(rows), *pieces.columns)
     in_piece = F.least(F.col(copies) - F.col("done"), F.lit(step))
-    repeated = spread.withColumn("copy", F.explode(F.sequence(F.lit(1), in_piece)))
+    repeated = pieces.withColumn("copy", F.explode(F.sequence(F.lit(1), in_piece)))
     return repeated.drop(copies, "done", "copy")

@@ -15,7 +15,7 @@ from revloom.functions.measures import or_zero, row_sum
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A table of a few rows held in Python, typed by ``columns`` in DDL. It needs no Python worker."""
+    """A table of a few rows, typed by ``columns`` in DDL. Reading it needs no Python worker."""
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -45,8 +45,8 @@ def _clipped(position: Column, periods: int) -> Column:
 def month_bounds(window: ReportingWindow) -> dict[str, Column]:
     """Month positions of a version, clipped to the window.
 
-    It is live at the end of months ``start <= m < stop`` and active in ``start <= m < active_stop``.
-    A version that ends on the 1st is not active in that month.
+    It is live at the end of months ``start <= m < stop``, and active in those before
+    ``active_stop``. A version that ends on the 1st is not active in that month.
     """
     positions = {
         "start": window.position("valid_from"),
@@ -137,7 +137,7 @@ def roll_up(months: DataFrame, window: ReportingWindow, *state: str) -> DataFram
 
 
 def tally(runs: DataFrame, window: ReportingWindow, *columns: str) -> DataFrame:
-    """The tally of ``runs``: ``month_start``, ``columns`` and the ``customers`` a row stands for."""
+    """The tally of ``runs``: ``month_start``, ``columns`` and the number of ``customers``."""
     counted = runs.groupBy("start", "stop", *columns).agg(F.count("*").alias("customers"))
     return unroll(counted, window)
 

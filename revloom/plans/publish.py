@@ -56,7 +56,7 @@ def export_csv(models: Mapping[str, DataFrame], folder: str) -> dict[str, DataFr
         for name, rows in contents.items()
     }
     concurrently(spark, writes)
-    return {name: read_csv(spark, f"{folder}/{name}", rows.schema) for name, rows in contents.items()}
+    return {name: read_csv(spark, f"{folder}/{name}", contents[name].schema) for name in contents}
 
 
 def control_totals(extracts: Mapping[str, DataFrame]) -> DataFrame:

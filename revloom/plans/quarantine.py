@@ -28,7 +28,8 @@ def triage_versions(subscriptions: DataFrame, customers: DataFrame, plans: DataF
         .when(~F.col("status").isin(*SUBSCRIPTION_STATUSES), "bad_value")
         .otherwise("kept")
     )
-    checked = lookup(subscriptions, _keys(customers, "customer_id", "known_customer"), "customer_id")
+    known_customers = _keys(customers, "customer_id", "known_customer")
+    checked = lookup(subscriptions, known_customers, "customer_id")
     checked = lookup(checked, _keys(plans, "plan_id", "known_plan"), "plan_id")
     return checked.select(*subscriptions.columns, outcome.alias("outcome"))
 
@@ -82,7 +83,9 @@ def quarantine(raw: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame
         "raw_subscription_events": triage_feed(
             raw["subscription_events"], "event_id", "event_type", EVENT_TYPES, kept
         ),
-        "raw_invoices": triage_feed(raw["invoices"], "invoice_id", "status", INVOICE_STATUSES, kept),
+        "raw_invoices": triage_feed(
+            raw["invoices"], "invoice_id", "status", INVOICE_STATUSES, kept
+        ),
     }
     writes = {
         name: partial(_store_by_outcome, rows, f"{folder}/{name}") for name, rows in feeds.items()

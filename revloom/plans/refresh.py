@@ -71,7 +71,8 @@ class Refresh:
         if latest is None:
             return {}
         usable = STEPS if latest["window"] == self._period() else STEPS[:1]
-        return {step: StepRecord(**done) for step, done in latest["steps"].items() if step in usable}
+        steps = latest["steps"]
+        return {step: StepRecord(**steps[step]) for step in usable if step in steps}
 
     def models(self) -> dict[str, DataFrame]:
         """The stored raw tables and models."""
@@ -95,7 +96,7 @@ class Refresh:
         if done < STEPS.index(step):
             raise StepError(step, f"cannot start until '{STEPS[done]}' is done")
         self._record(step, "started")
-        work = {"load": self._load, "build": self._build, "test": self._test, "export": self._export}
+        work = dict(zip(STEPS, [self._load, self._build, self._test, self._export]))
         try:
             row_count = work[step]()
         except Exception as error:

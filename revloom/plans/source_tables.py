@@ -27,7 +27,8 @@ def derive_source_tables(changes: DataFrame, plans: DataFrame, as_of: date) -> d
     )
     earlier = {"events_before": "events", "invoices_before": "invoices"}
     in_order = numbered(sized, ["customer_id", "valid_from"], "seq", earlier)
-    versions = pin(in_order.withColumn("subscription_id", padded_id(F.col("seq"), *SUBSCRIPTION_ID)))
+    version_id = padded_id(F.col("seq"), *SUBSCRIPTION_ID)
+    versions = pin(in_order.withColumn("subscription_id", version_id))
 
     event_number = F.col("events_before") + (F.col("event_type") == "cancel").cast("int") + 1
     events = history.lifecycle_events(versions, keep=["events_before"]).withColumn(

@@ -73,7 +73,7 @@ class DeliveryTable:
         shape: Callable[[DataFrame], DataFrame],
         batch: int | None = None,
     ) -> None:
-        """Store each key's last delivery, as ``shape`` turns it into a row, unless it is old news."""
+        """Store each key's last delivery, turned into a row by ``shape``, unless it is old news."""
         key = self._key
         incoming = shape(latest_deliveries(deliveries, key))
         if not self.stored.commits():

@@ -75,7 +75,8 @@ def with_price_issue(invoices: DataFrame, history: DataFrame) -> DataFrame:
         .when(F.isnull("expected_amount"), "no_price")
         .when(~F.equal_null("amount", "expected_amount"), "wrong_amount")
     )
-    return lookup(invoices, prices, "subscription_id").withColumn("issue", issue).drop("has_version")
+    priced = lookup(invoices, prices, "subscription_id")
+    return priced.withColumn("issue", issue).drop("has_version")
 
 
 def check_invoice_price(invoices: DataFrame, history: DataFrame) -> DataFrame:

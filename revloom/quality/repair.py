@@ -67,12 +67,16 @@ def _with_evidence(
         .join(_event_evidence(events), "subscription_id", "left")
         .join(_invoice_evidence(invoices), "subscription_id", "left")
     )
-    clues = {"stated_plan": "plan_id", "logged_plan": "logged_plan_id", "billed_plan": "usual_amount"}
-    for found, clue in clues.items():
-        listed_as = "monthly_price" if clue == "usual_amount" else "plan_id"
+    clues = [
+        ("stated_plan", "plan_id", "plan_id"),
+        ("logged_plan", "logged_plan_id", "plan_id"),
+        ("billed_plan", "usual_amount", "monthly_price"),
+    ]
+    for found, clue, listed_as in clues:
         # A price that two plans share points to neither.
         only_match = F.when(F.count("*") == 1, F.max("plan_id")).alias(found)
-        versions = lookup(versions, plans.groupBy(F.col(listed_as).alias(clue)).agg(only_match), clue)
+        matches = plans.groupBy(F.col(listed_as).alias(clue)).agg(only_match)
+        versions = lookup(versions, matches, clue)
     return versions
 
 
@@ -103,7 +107,8 @@ def _mend_alone(versions: DataFrame, as_of: date) -> DataFrame:
     versions = _amend(versions, "valid_from", (swapped, stated_end, "dates_swapped"))
 
     says_canceled = F.lower(F.trim("status")).isin(*_CANCELED_SPELLINGS).eqNullSafe(True)
-    no_end, impossible = end.isNull(), end <= start
+    impossible = end <= start
+    needs_end = end.isNull() | impossible
     canceled_on, billed_until = F.col("canceled_on"), F.add_months("last_billed", 1)
     billing_stopped = canceled_on.isNull() & (billed_until > start) & (billed_until <= as_of)
     was_used = canceled_on.isNull() & (F.col("last_billed") >= start)
@@ -111,8 +116,8 @@ def _mend_alone(versions: DataFrame, as_of: date) -> DataFrame:
         versions,
         "valid_to",
         (swapped, stated_start, "dates_swapped"),
-        ((no_end | impossible) & (canceled_on > start), canceled_on, "end_from_cancel_event"),
-        ((no_end | impossible) & says_canceled & billing_stopped, billed_until, "end_from_invoices"),
+        (needs_end & (canceled_on > start), canceled_on, "end_from_cancel_event"),
+        (needs_end & says_canceled & billing_stopped, billed_until, "end_from_invoices"),
         (impossible & was_used, F.lit(None), "billed_beyond_its_end"),
     )
     canceled = end.isNotNull() & (says_canceled | (canceled_on > start).eqNullSafe(True))

@@ -145,7 +145,7 @@ def column_tests(
 
 
 def check_suite(checks: Mapping[str, DataFrame], kind: str = "invariant") -> DataFrame:
-    """Count named checks' violations: one per row, or the sum of a ``failures`` column if present."""
+    """Count each named check's violations: its rows, or the sum of its ``failures`` column."""
     counts = {
         name: rows.agg(
             (total("failures") if "failures" in rows.columns else F.count("*")).alias("failures")

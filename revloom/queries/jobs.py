@@ -206,7 +206,8 @@ def month_close(
     """
     data = Dataset(spark, data_dir)
     settled, *months = [shift_month(window.last_month, back) for back in range(-3, 1)]
-    folder, opening = out or scratch_folder(spark, "books"), ReportingWindow(window.first_month, settled)
+    folder = out or scratch_folder(spark, "books")
+    opening = ReportingWindow(window.first_month, settled)
     books = MonthlyBooks(data.customers, priced_versions(data), folder, opening)
     books.open()
     for month in [*months, window.last_month]:

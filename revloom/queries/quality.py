@@ -136,7 +136,8 @@ def check_mrr_reconciles(
 ) -> DataFrame:
     """Build the bridge and the snapshot separately, and compare them month by month."""
     return marts.check_mrr_reconciles(
-        revenue.mrr_movements(spark, data_dir, window), revenue.mrr_snapshot(spark, data_dir, window)
+        revenue.mrr_movements(spark, data_dir, window),
+        revenue.mrr_snapshot(spark, data_dir, window),
     )
 
 

@@ -47,7 +47,7 @@ class CommittedTable:
         return [f"{self._data}/{name}" for name in self._latest()["folders"]]
 
     def unused_folders(self) -> list[str]:
-        """Superseded or unfinished folders, which may be deleted while no job is using the table."""
+        """Superseded or unfinished folders, which may be deleted while no job uses the table."""
         present = (f"{self._data}/{name}" for name in names_in(self._spark, self._data))
         return sorted(set(present) - set(self.folders()))
 

@@ -27,7 +27,8 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
     """
     if order:
         keys = [F.asc_nulls_last(name) for name in order]
-        ranges = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*keys, "origin")
+        ranges = rows.withColumn("origin", F.spark_partition_id())
+        ranges = ranges.repartitionByRange(*keys, "origin")
         rows = ranges.drop("origin").sortWithinPartitions(*keys)
     rows.write.mode("overwrite").options(**_DIALECT).csv(path)
 

@@ -31,7 +31,8 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     path = F.col("_metadata.file_path")
     stem = F.regexp_extract(path, r"([^/]*)\.json$", 1)
     parent = F.regexp_extract(path, r"([^/]*)/[^/]*$", 1)
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    reader = spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
+    files = reader.text(folder, wholetext=True)
     return files.select(
         path.alias("file_id"),
         F.when(parent.isin(*SOURCE_SCHEMAS), parent).otherwise(stem).alias("table_name"),
@@ -79,7 +80,7 @@ def table_records(parsed: DataFrame, table: str) -> DataFrame:
 
 
 def read_uploaded_table(files: DataFrame, table: str) -> DataFrame:
-    """The typed rows of all readable files of ``table``, each traceable to its file and position."""
+    """The typed rows of all readable files of ``table``, each with its file and position."""
     own_files = files.where(F.col("table_name") == table)
     return table_records(parse_files(own_files, [table]), table).drop("loaded_at")
 
@@ -99,7 +100,8 @@ def _fields(record: Column) -> Column:
     """A record's (key, value) entries. Of a key that is written twice, the last value counts."""
     keys, entries = F.map_keys(record), F.map_entries(record)
     last_ones = F.filter(
-        entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"])
+        entries,
+        lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]),
     )
     return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_ones)
 

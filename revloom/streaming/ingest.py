@@ -17,7 +17,8 @@ from revloom.streaming.job import StreamJob
 
 def _outputs(parsed: DataFrame) -> dict[str, DataFrame]:
     records = {
-        f"raw_{name}": uploads.table_records(parsed, name).drop("position") for name in SOURCE_SCHEMAS
+        f"raw_{name}": uploads.table_records(parsed, name).drop("position")
+        for name in SOURCE_SCHEMAS
     }
     return records | {
         "rejected_files": uploads.rejected_files(parsed),
@@ -51,6 +52,9 @@ class JsonIngest(StreamJob):
 
     def read(self) -> DataFrame:
         """Each file's outcome, and how many of its rows the raw tables hold."""
-        stored = union_all(self.tables[f"raw_{name}"].read().select("file_id") for name in SOURCE_SCHEMAS)
+        stored = union_all(
+            self.tables[f"raw_{name}"].read().select("file_id") for name in SOURCE_SCHEMAS
+        )
         counts = stored.groupBy("file_id").agg(F.count("*").alias("row_count"))
-        return self.tables["file_receipts"].read().join(counts, "file_id", "left").fillna(0, "row_count")
+        receipts = self.tables["file_receipts"].read()
+        return receipts.join(counts, "file_id", "left").fillna(0, "row_count")

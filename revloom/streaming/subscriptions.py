@@ -92,7 +92,9 @@ class FirstPayments(StreamJob):
     """
 
     def __init__(self, events: DataFrame, invoices: DataFrame, folder: str, days: int = 45) -> None:
-        signups = events.where(F.col("event_type") == "signup").select("subscription_id", "event_date")
+        signups = events.where(F.col("event_type") == "signup").select(
+            "subscription_id", "event_date"
+        )
         payments = invoices.where((F.col("status") == "paid") & (F.col("amount") > 0)).select(
             "subscription_id", "invoice_date"
         )
@@ -112,7 +114,8 @@ class FirstPayments(StreamJob):
         )
         super().__init__(matched, folder)
         keys = ["subscription_id", "signup_date"]
-        self.table = KeyedTable(events.sparkSession, f"{folder}/signups", matched.schema.toDDL(), keys)
+        columns = matched.schema.toDDL()
+        self.table = KeyedTable(events.sparkSession, f"{folder}/signups", columns, keys)
 
     def commit(self, rows: DataFrame, batch: int) -> None:
         if self.table.stored.holds(batch):

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from revloom.functions.measures import or_zero
 from revloom.operators.billing import fct_invoices
 from revloom.operators.skew import lookup
-from revloom.operators.staging import latest_deliveries
 from revloom.plans.upserts import DeliveryTable
 from revloom.quality.checks import with_price_issue
 from revloom.sources.committed import CommittedTable
@@ -62,7 +61,10 @@ class RestatedTotals(RunningTotals):
         """Add the groups and measures to the ``latest`` of a batch's ``deliveries``."""
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        self.ledger.upsert(rows, lambda latest: self._value(latest, rows).select(self._entry), batch)
+        def as_entries(latest: DataFrame) -> DataFrame:
+            return self._value(latest, rows).select(self._entry)
+
+        self.ledger.upsert(rows, as_entries, batch)
         added, replaced = self.ledger.last_change()
         reversals = replaced.withColumns({name: -F.col(name) for name in self._measures})
         self._add(added.unionByName(reversals), batch)
@@ -78,7 +80,8 @@ class BillingByMonth(RestatedTotals):
 
     def _value(self, latest: DataFrame, deliveries: DataFrame) -> DataFrame:
         facts = fct_invoices(latest, self._history, "loaded_at", skewed_like=deliveries)
-        return facts.withColumns({"invoices": F.lit(1).cast("long"), "total_amount": or_zero("amount")})
+        one = F.lit(1).cast("long")
+        return facts.withColumns({"invoices": one, "total_amount": or_zero("amount")})
 
 
 class DailyBookings(RestatedTotals):

@@ -91,11 +91,12 @@ def tidy_book() -> dict[str, list[tuple]]:
         for due in (start + relativedelta(months=cycle) for cycle in range(6)):
             if due < (end or TIDY_WINDOW.as_of):
                 price = TIDY_PLANS[plan - 1][2]
-                invoices.append((f"{version}-{due}", version, due, price, "USD", "paid", _noon(due)))
+                invoice = f"{version}-{due}"
+                invoices.append((invoice, version, due, price, "USD", "paid", _noon(due)))
     sources = dict(zip(SOURCE_SCHEMAS, [customers, TIDY_PLANS, versions, events, invoices]))
     return {f"raw_{name}": list(rows) for name, rows in sources.items()} | {
         "plan_changes": changes,
-        "source_files": uploaded([(name, as_json(name, rows, 2)) for name, rows in sources.items()]),
+        "source_files": uploaded([(name, as_json(name, sources[name], 2)) for name in sources]),
     }
 
 
@@ -154,7 +155,8 @@ def odd_book(seed: int) -> dict[str, list[tuple]]:
         start = some_day()
         end = pick([None, some_day(), start + timedelta(days=pick([-3, 0, 1, 31, 200, 400]))])
         status = pick(["active", "active", "canceled", "Cancelled", None])
-        versions.append((f"S{number}", key("C", 120), plan(), status, start, end, pick([True, False])))
+        row = (f"S{number}", key("C", 120), plan(), status, start, end, pick([True, False]))
+        versions.append(row)
     change_days = [some_day() for _ in range(400)]
     changes = [
         (number, key("A", 40, nullable=False), dated, plan(), arrival(dated))

@@ -92,7 +92,8 @@ def test_billing_returns_to_the_31st_after_a_short_month(spark, tidy_data):
 
 
 def test_a_cancel_on_day_ninety_is_early(spark, tidy_data):
-    assert retention.early_churn_hazard(spark, tidy_data, TIDY_WINDOW).first()[:4] == (3, 1, 540, 198)
+    hazard = retention.early_churn_hazard(spark, tidy_data, TIDY_WINDOW)
+    assert hazard.first()[:4] == (3, 1, 540, 198)
 
 
 def test_gross_retention_leaves_out_expansion(spark, tidy_data):
@@ -115,7 +116,8 @@ def test_prices_with_cents_stay_exact(spark, tidy_data):
     priced = history.with_plan(data.subscriptions, data.plans.withColumn("monthly_price", price))
     runs = timeline.revenue_runs(data.customers, priced, TIDY_WINDOW)
     tally = timeline.tally(runs, TIDY_WINDOW, "mrr", "prev_mrr")
-    assert max(operators.mrr_movements(tally, TIDY_WINDOW).collect()).ending_mrr == Decimal("159.97")
+    june = max(operators.mrr_movements(tally, TIDY_WINDOW).collect())
+    assert june.ending_mrr == Decimal("159.97")
 
 
 def test_runs_survive_unrolling_over_a_window_of_many_years(spark, odd_data):

@@ -171,7 +171,7 @@ def test_csv_keeps_text_for_spark_and_for_other_readers(spark, awkward, tmp_path
 def test_csv_files_are_in_order_by_name(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
-    rows = session.range(3000, numPartitions=6).select(F.greatest(F.hash("id"), F.lit(0)).alias("n"))
+    rows = session.range(3000, numPartitions=6).selectExpr("greatest(hash(id), 0) AS n")
     write_csv(rows, str(tmp_path), ["n"])
     numbers = [int(row["n"]) for row in csv_rows(tmp_path)]
     assert len(list(tmp_path.glob("*.csv"))) == 8

@@ -28,6 +28,10 @@ def test_ids_are_padded_but_never_cut(spark):
 
 
 def test_months_apart_counts_calendar_boundaries(spark):
-    spans = [("2024-01-31", "2024-02-01"), ("2024-01-01", "2024-01-31"), ("2024-01-01", "2022-12-31")]
+    spans = [
+        ("2024-01-31", "2024-02-01"),
+        ("2024-01-01", "2024-01-31"),
+        ("2024-01-01", "2022-12-31"),
+    ]
     apart = [months_apart(F.lit(day(one)), F.lit(day(other))) for one, other in spans]
     assert spark.range(1).select(apart).first() == (1, 0, -13)

@@ -63,7 +63,8 @@ def test_backdated_changes_split_revive_and_remove_versions(spark, tmp_path):
     jan, feb, mar = day("2024-01-01"), day("2024-02-01"), day("2024-03-01")
     columns = "change_id bigint, customer_id string, change_date date, plan_id bigint"
     history = VersionHistory(spark, str(tmp_path))
-    history.merge(small_table(spark, [(1, "A", jan, 1), (2, "A", mar, 1), (3, "B", jan, 1)], columns))
+    on_time = [(1, "A", jan, 1), (2, "A", mar, 1), (3, "B", jan, 1)]
+    history.merge(small_table(spark, on_time, columns))
     before = history.read()
     history.merge(small_table(spark, [(4, "A", feb, 2), (5, "B", jan, None)], columns))
     assert_rows(

@@ -49,12 +49,14 @@ def book_as_of(cutoff, tmp_path) -> str:
 
 
 def test_lifetime_value_is_the_limit_of_adding_month_after_month(spark, folder):
-    steps = Counter((row["prev_mrr"], row["mrr"]) for row in defined_rows(folder, "customer_mrr_changes"))
+    months = defined_rows(folder, "customer_mrr_changes")
+    steps = Counter((row["prev_mrr"], row["mrr"]) for row in months)
     levels = {level for _, level in steps if level}
-    seen = {level: sum(n for (origin, _), n in steps.items() if origin == level) for level in levels}
+    seen = Counter(row["prev_mrr"] for row in months)
     value = dict.fromkeys(levels, 0.0)
     for _ in range(4000):
-        value = {a: a + 0.99 * sum(steps[a, b] / seen[a] * value[b] for b in levels) for a in levels}
+        ahead = {a: sum(steps[a, b] / seen[a] * value[b] for b in levels) for a in levels}
+        value = {a: a + 0.99 * ahead[a] for a in levels}
     expected = [(a, seen[a], steps[a, 0] / seen[a], value[a]) for a in levels]
     assert_rows(predictions.plan_lifetime_value(spark, folder), expected)
 
@@ -78,7 +80,8 @@ def test_hazard_model_counts_every_month_and_maximises_the_likelihood(spark, fol
             observed[row["prev_mrr"], early, band] += 1
             churned[row["prev_mrr"], early, band] += row["mrr"] == 0
     result = predictions.churn_hazard_model(spark, folder)
-    assert_rows(result.drop("fitted_rate"), [(*key, n, churned[key]) for key, n in observed.items()])
+    expected = [(*key, count, churned[key]) for key, count in observed.items()]
+    assert_rows(result.drop("fitted_rate"), expected)
 
     # The optimum is the one additive model that reproduces the churn of every category.
     cells = as_frame(result)
@@ -92,13 +95,15 @@ def test_hazard_model_counts_every_month_and_maximises_the_likelihood(spark, fol
 def test_hazard_model_reaches_the_limit_where_a_category_never_or_always_churns(spark):
     cells = [(20, False, "a", 10**10, 10**8), (20, False, "b", 2, 0), (20, False, None, 1, 1)]
     cells.append((75, True, "a", 8, 2))
-    columns = "prev_mrr long, early boolean, employee_size_band string, observations long, churned long"
+    features = "prev_mrr long, early boolean, employee_size_band string"
+    columns = f"{features}, observations long, churned long"
     fitted = hazard.churn_hazard_model(small_table(spark, cells, columns)).collect()
     assert [row.fitted_rate for row in fitted] == pytest.approx([0.01, 0, 1, 0.25], abs=1e-6)
 
 
 def test_weibull_parameters_maximise_each_plans_likelihood(spark, folder):
-    plan_of = {row["customer_id"]: row["plan_id"] for row in defined_rows(folder, "parts/first_versions")}
+    first_versions = defined_rows(folder, "parts/first_versions")
+    plan_of = {row["customer_id"]: row["plan_id"] for row in first_versions}
     lives = pd.DataFrame(defined_rows(folder, "parts/tenures")).query("tenure > 0")
     lives["plan_id"] = lives.customer_id.map(plan_of)
     known = {row["plan_id"] for row in defined_rows(folder, "stg_plans")}
@@ -133,7 +138,10 @@ def test_exactly_the_customers_at_risk_are_scored(spark, odd_data):
         for row in defined_rows(odd_data, "stg_subscriptions")
         if row["valid_from"] <= SCORING_DAY < (row["valid_to"] or day("9999-12-31"))
     } & {row["customer_id"] for row in defined_rows(odd_data, "stg_customers")}
-    waits = [(row["customer_id"], (row["cancel_date"] - SCORING_DAY).days) for row in defined_rows(odd_data, "cancellations")]
+    waits = [
+        (row["customer_id"], (row["cancel_date"] - SCORING_DAY).days)
+        for row in defined_rows(odd_data, "cancellations")
+    ]
     gone, going = ({key for key, days in waits if days <= limit} for limit in (0, 180))
     scores = predictions.churn_risk_scores(spark, odd_data).collect()
     assert_rows([row[:2] for row in scores], [(key, key in going) for key in live - gone])
@@ -182,8 +190,12 @@ def test_the_forecast_beats_a_flat_line_by_far(spark, large_data):
 
 def test_the_forecast_covers_every_region_and_cannot_see_the_future(spark, odd_data, tmp_path):
     result = predictions.mrr_forecast_backtest(spark, odd_data)
-    bridge = [row for row in defined_rows(odd_data, "segment_bridge") if row["dimension"] == "region"]
-    mrr, march = {(row["segment"], row["month"]): row["ending_mrr"] for row in bridge}, day("2026-03-01")
+    march = day("2026-03-01")
+    mrr = {
+        (row["segment"], row["month"]): row["ending_mrr"]
+        for row in defined_rows(odd_data, "segment_bridge")
+        if row["dimension"] == "region"
+    }
     expected = [(*key, actual, mrr[key[0], march]) for key, actual in mrr.items() if key[1] > march]
     assert_rows(result.where("forecast_mrr BETWEEN 0 AND 1e9").drop("forecast_mrr"), expected)
 

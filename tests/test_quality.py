@@ -76,7 +76,9 @@ def test_a_suite_can_be_made_of_your_own_tests(spark):
         "parents": small_table(spark, [("a",), (None,)], "code string"),
         "children": small_table(spark, zip(["a", "a", "b", "b", "", None, None]), "code string"),
     }
-    expect = Expect("children", "code", unique=True, not_null=True, found_in="parents", one_of=["a"])
+    expect = Expect(
+        "children", "code", unique=True, not_null=True, found_in="parents", one_of=["a"]
+    )
     blanks = check_suite({"blank_codes": tables["children"].where("code = ''")})
     verdict = Verdict.of(column_tests(tables, [expect]).unionByName(blanks))
     assert not verdict.passed
@@ -100,7 +102,8 @@ def test_clean_tables_and_quarantine_add_up_to_the_input(spark, odd_data, tidy_d
     for name, stored in quarantine.quarantine(data.source_tables(), str(tmp_path)).items():
         clean = spark.read.parquet(f"{tmp_path}/{name}/outcome=kept")
         assert_rows(clean, clean.dropDuplicates(clean.columns[:1]))
-        assert_rows(clean.union(quarantine.quarantined_rows(stored).drop("outcome")), data.table(name))
+        set_aside = quarantine.quarantined_rows(stored).drop("outcome")
+        assert_rows(clean.union(set_aside), data.table(name))
     rerun = quarantine.quarantine(Dataset(spark, tidy_data).source_tables(), str(tmp_path))
     counts = quarantine.outcome_counts(rerun).drop("table_name")
     assert_rows(counts, [("kept", 11), ("kept", 15), ("kept", 29)])

@@ -37,7 +37,8 @@ def test_every_stored_model_matches_its_definition(spark, odd_data, tmp_path):
     session = spark.newSession()
     jobs.build_warehouse(session, odd_data, out=str(tmp_path))
     for model, definition in DEFINITIONS.items():
-        assert_matches_sql(session.read.parquet(f"{tmp_path}/{model}.parquet"), odd_data, definition)
+        stored = session.read.parquet(f"{tmp_path}/{model}.parquet")
+        assert_matches_sql(stored, odd_data, definition)
     for view in warehouse.VIEWS:
         assert_matches_sql(session.table(view), odd_data, view)
 
@@ -58,7 +59,7 @@ def test_one_failing_test_leaves_the_earlier_extracts_alone(spark, tidy_data, tm
     assert spark.read.parquet(f"{out}/warehouse/fct_invoices.parquet").count() == 30
 
 
-def test_a_restart_redoes_a_broken_step_but_no_finished_one(spark, tidy_data, tmp_path, monkeypatch):
+def test_a_restart_redoes_only_unfinished_steps(spark, tidy_data, tmp_path, monkeypatch):
     def attempt(window=TIDY_WINDOW):
         return Refresh(Dataset(spark, tidy_data).source_files, str(tmp_path), window)
 
@@ -102,7 +103,8 @@ def test_the_command_line_stops_at_failing_tests(tmp_path, capsys):
     for name in ("customers", "plans", "subscriptions", "subscription_events"):
         (uploads / f"{name}.json").write_text(books.as_json(name, book[f"raw_{name}"], indent=2))
     for copy in ("first", "again"):
-        (uploads / f"invoices/{copy}.json").write_text(books.as_json("invoices", book["raw_invoices"]))
+        body = books.as_json("invoices", book["raw_invoices"])
+        (uploads / f"invoices/{copy}.json").write_text(body)
 
     assert main(["refresh", str(uploads), str(tmp_path / "out")]) == 1
     lines = [line.split()[:3] for line in capsys.readouterr().out.splitlines()]

@@ -79,7 +79,9 @@ def test_the_result_is_consistent_fully_logged_and_stable(crowded, request, fold
 
     before = {row[0]: row for row in data.subscriptions.collect()}
     after = {row[0]: row for row in corrected.collect()}
-    changed = [(key, name) for key in after for name in FIELDS if before[key][name] != after[key][name]]
+    changed = [
+        (key, name) for key in after for name in FIELDS if before[key][name] != after[key][name]
+    ]
     changed += [(key, "subscription_id") for key in before.keys() - after.keys()]
     log = repair.repair_log(result).where("reason IS NOT NULL")
     assert_rows(log.select("subscription_id", "field"), changed)

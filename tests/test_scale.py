@@ -51,13 +51,14 @@ def plan_of(rows) -> str:
 
 
 def largest_share(rows) -> float:
-    sizes = [row[1] for row in rows.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+    by_task = rows.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    sizes = [size for _, size in by_task.collect()]
     return max(sizes) / sum(sizes)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_spreads_hot_and_null_keys(wide, facts, how):
-    dimension = wide.range(900).select(F.col("id").cast("int").alias("key"), F.lit("x").alias("tag"))
+    dimension = wide.range(900).selectExpr("CAST(id AS int) AS key", "'x' AS tag")
     plain, salted = facts.join(dimension, "key", how), skew.lookup(facts, dimension, "key", how)
     assert_rows(salted, plain)
     assert largest_share(plain) > 0.3
@@ -82,7 +83,7 @@ def test_numbering_and_running_totals_cross_range_boundaries(facts):
     result = numbered(facts, [F.asc_nulls_last("key"), "id"], "place", {"earlier": "id"})
     in_order = sorted(facts.collect(), key=lambda row: (row.key is None, row.key, row.id))
     earlier = accumulate((row.id for row in in_order), initial=0)
-    expected = [(*row, place, before) for place, (row, before) in enumerate(zip(in_order, earlier), 1)]
+    expected = [(*row, place, next(earlier)) for place, row in enumerate(in_order, start=1)]
     assert_rows(result, expected)
 
 
