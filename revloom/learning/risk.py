@@ -12,47 +12,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.functions.dates import live_on, loaded_before
-from revloom.functions.measures import total
+from revloom.functions.measures import or_zero, total
 from revloom.operators.billing import has_status
 from revloom.operators.customers import SEGMENT_COLUMNS, with_first_cancel
 from revloom.operators.staging import latest_deliveries
 
-# Churn is highest in a customer's first months, and shortly after a failed payment.
+# Churn is highest in a customer's first months, and has settled after about this many days.
 _SETTLING_DAYS = 120
-_RECENT_DAYS = 90
 # A short payment record is blended with this many invoices that fail at the usual rate.
-_PRIOR_INVOICES, _USUAL_FAILURE_RATE = 5, 0.05
+_PRIOR_INVOICES, _USUAL_FAILURE_RATE = 10, 0.05
 # The ridge penalty, as a weight against the summed loss, so that it fades as data grows.
-_PENALTY = 50.0
+_PENALTY = 10.0
 # Each iteration is a pass over the customers, and the scores settle within this many.
-_ITERATIONS = 15
+_ITERATIONS = 20
 
 
 def _payment_record(invoices: DataFrame, day: date) -> DataFrame:
     known = invoices.where(loaded_before(day) & (F.col("invoice_date") <= day))
-    recent = (F.col("invoice_date") > day - timedelta(days=_RECENT_DAYS)).alias("recent")
     return (
-        latest_deliveries(known, "invoice_id", "subscription_id", has_status("failed"), recent)
+        latest_deliveries(known, "invoice_id", "subscription_id", has_status("failed"))
         .groupBy("subscription_id")
-        .agg(
-            F.count("*").alias("invoices"),
-            F.count_if("failed").alias("failures"),
-            F.count_if(F.col("failed") & F.col("recent")).alias("recent_failures"),
-        )
+        .agg(F.count("*").alias("invoices"), F.count_if("failed").alias("failures"))
     )
 
 
 def _features() -> dict[str, Column]:
-    age = F.col("age_days")
+    """Price and size are trends as well as categories, so rare levels borrow from the others."""
+    categories = [*SEGMENT_COLUMNS, "price"]
+    employees = F.regexp_extract("employee_size_band", "[0-9]{1,9}", 0).try_cast("double")
     failures = F.col("failures") + _PRIOR_INVOICES * _USUAL_FAILURE_RATE
+    failure_rate = failures / (F.col("invoices") + _PRIOR_INVOICES)
     return {
-        **{name: F.col(name) for name in SEGMENT_COLUMNS},
-        "price_level": F.col("price").cast("string"),
-        "newness": F.greatest(1 - age / _SETTLING_DAYS, F.lit(0.0)),
-        "log_age": F.log1p(age),
-        "log_versions": F.log("versions"),
-        "log_failure_rate": F.log(failures / (F.col("invoices") + _PRIOR_INVOICES)),
-        "failed_recently": F.least("recent_failures", F.lit(3)).cast("double"),
+        **{name: F.coalesce(F.col(name).cast("string"), F.lit("<null>")) for name in categories},
+        "log_price": F.log1p(or_zero("price") / 10),
+        "log_employees": F.log1p(or_zero(employees)),
+        "months_to_settle": F.greatest(_SETTLING_DAYS - F.col("age_days"), F.lit(0)) / 30,
+        "failure_multiple": failure_rate / _USUAL_FAILURE_RATE,
     }
 
 
@@ -78,8 +73,7 @@ def customers_at_risk(
             F.bool_or(live).alias("is_live"),
             F.max(F.when(live, F.col("monthly_price"))).alias("price"),
             F.datediff(F.lit(day), F.min("valid_from")).alias("age_days"),
-            F.count("*").alias("versions"),
-            *[total(name).alias(name) for name in ("invoices", "failures", "recent_failures")],
+            *[total(name).alias(name) for name in ("invoices", "failures")],
         )
     )
     subscribed = customers.join(facts.where("is_live"), "customer_id")
@@ -103,7 +97,9 @@ def score_churn_risk(training: DataFrame, scoring: DataFrame) -> DataFrame:
         if churn_rate in (None, 0.0, 1.0):
             return scoring.select("customer_id", "churned", F.lit(churn_rate or 0.0).alias("risk"))
         hasher = FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=2**13)
-        regression = LogisticRegression(regParam=_PENALTY / size, maxIter=_ITERATIONS)
+        regression = LogisticRegression(
+            regParam=_PENALTY / size, standardization=False, maxIter=_ITERATIONS
+        )
         model = Pipeline(stages=[hasher, regression]).fit(examples)
     finally:
         examples.unpersist()

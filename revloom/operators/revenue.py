@@ -25,11 +25,11 @@ def movement() -> Column:
     """The class of the step from ``prev_mrr`` to ``mrr``. A returning customer is new again."""
     now, before = F.col("mrr"), F.col("prev_mrr")
     return (
-        F.when(now == before, "none")
-        .when(before == 0, "new")
-        .when(now == 0, "churned")
-        .when(now > before, "expansion")
-        .otherwise("contraction")
+        F.when((before == 0) & (now > 0), "new")
+        .when((before > 0) & (now > before), "expansion")
+        .when((now > 0) & (now < before), "contraction")
+        .when((now == 0) & (before > 0), "churned")
+        .otherwise("none")
     )
 
 
@@ -148,6 +148,15 @@ def movement_series(bridge: DataFrame) -> DataFrame:
     return renamed.unpivot("month", list(MOVEMENTS), "movement", "amount")
 
 
+def compare_bridges(reported: DataFrame, restated: DataFrame) -> DataFrame:
+    """Each month's ending MRR and movements in two bridges, and how far the second moves them."""
+    measures = ["ending_mrr", *MOVEMENT_COLUMNS]
+    before = reported.unpivot("month", measures, "measure", "reported")
+    after = restated.unpivot("month", measures, "measure", "restated")
+    compared = before.join(after, ["month", "measure"], "full").fillna(0)
+    return compared.withColumn("difference", F.col("restated") - F.col("reported"))
+
+
 def revenue_retention(
     customers: DataFrame, history: DataFrame, window: ReportingWindow, months: int = 12
 ) -> DataFrame:

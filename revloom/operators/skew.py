@@ -19,6 +19,7 @@ _DEFAULTS = {SMALL_TABLE_BYTES: 20 * 2**20, HOT_KEY_ROWS: 100_000}
 _MOST_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MOST_TASKS_FOR_A_SMALL_TABLE = 32
+_LOG2_FILTER_WORDS = 21
 
 
 def setting(rows: DataFrame, name: str) -> int:
@@ -90,6 +91,25 @@ def lookup(
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
+def likely_among(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` of the keys in ``batch``, and of a few other keys, found without a shuffle.
+
+    This narrows a huge table to what a batch may touch, even if the batch's keys are too many to
+    broadcast. They are folded into a Bloom filter with a fixed number of words, which lets about
+    one in a hundred other keys through at ten million keys, and more as it fills.
+    """
+    digest, one = F.xxhash64(F.col(key).cast("string")), F.lit(1).cast("long")
+    word = F.shiftrightunsigned(digest, 64 - _LOG2_FILTER_WORDS)
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftright(digest, offset).bitwiseAND(63).cast("int"))
+        for offset in (0, 6, 12)
+    )
+    marks = first.bitwiseOR(second).bitwiseOR(third)
+    words = batch.groupBy(word.alias("word")).agg(F.bit_or(marks).alias("marked"))
+    present = (word == F.col("word")) & (F.col("marked").bitwiseAND(marks) == marks)
+    return rows.join(F.broadcast(words), present, "left_semi")
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Write each row out ``copies`` (1 or more) times, sharing a large count between tasks."""
     step = setting(rows, HOT_KEY_ROWS)

@@ -23,13 +23,14 @@ def load_raw(files: DataFrame, folder: str) -> dict[str, DataFrame]:
     """
     parsed = uploads.parse_files(files).persist()
     try:
+        # Written first and alone, this fills the cache that the other six then share.
+        receipts = materialize({"file_receipts": uploads.file_receipts(parsed)}, folder)
         tables = {
             f"raw_{name}": stage(uploads.table_records(parsed, name), name)
             for name in SOURCE_SCHEMAS
         }
         tables["rejected_files"] = uploads.rejected_files(parsed)
-        tables["file_receipts"] = uploads.file_receipts(parsed)
-        return materialize(tables, folder)
+        return receipts | materialize(tables, folder)
     finally:
         parsed.unpersist()
 

@@ -64,8 +64,8 @@ class VersionHistory:
         return opened_versions(self.table.read())
 
     def merge(self, changes: DataFrame) -> None:
-        """Derive anew the history of just the customers in ``changes``, and store what differs."""
-        held = self.table.read(matching=changes.select("customer_id").distinct())
+        """Derive anew the history of the customers in ``changes``, and store what differs."""
+        held = self.table.read(near=changes)
         log = union_all([held.withColumnRenamed("valid_from", "change_date"), changes])
         self.table.upsert(daily_decisions(log).subtract(held))
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revloom.operators.skew import lookup
+from revloom.operators.skew import likely_among, lookup
 from revloom.operators.staging import latest_deliveries
 from revloom.sources.committed import CommittedTable
 from revloom.sources.storage import pin
@@ -36,16 +36,21 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows``, at most one per key, the current rows of their keys."""
         if len(self.stored.folders()) >= self._compact_after:
-            self.stored.replace(self._stamped(self.read()))
+            self.compact()
         self.stored.append(self._stamped(rows), batch)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, which holds key columns, only those listed in it."""
-        rows = self.stored.read()
+    def compact(self) -> None:
+        """Rewrite the table with its current rows only, so that reading it is a plain scan."""
+        self.stored.replace(self._stamped(self.read()))
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``near``, little more than those that share its first key."""
+        folders = self.stored.folders()
+        rows = self.stored.read(folders)
         columns = rows.drop("commit_number").columns
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if self.stored.commits() > 1:
+        if near is not None:
+            rows = likely_among(rows, near, self._keys[0])
+        if len(folders) > 1:
             values = F.struct(*[name for name in columns if name not in self._keys])
             newest = rows.groupBy(*self._keys).agg(F.max_by(values, "commit_number").alias("row"))
             rows = newest.select(*self._keys, "row.*")
@@ -80,28 +85,32 @@ class DeliveryTable:
             self.stored.append(self._replacing_nothing(incoming), batch)
             return
         if len(self.stored.folders()) >= self._compact_after and not self.stored.holds(batch):
-            self.stored.replace(self._replacing_nothing(self.read()))
+            self.compact()
         held = (
-            self.stored.read()
-            .join(deliveries.select(key).distinct(), key, "left_semi")
+            likely_among(self.stored.read(), deliveries, key)
             .groupBy(key)
             .agg(F.max_by(self._values(incoming), "loaded_at").alias("replaces"))
         )
         is_news = F.isnull("replaces") | (F.col("loaded_at") > F.col("replaces.loaded_at"))
         self.stored.append(incoming.join(held, key, "left").where(is_news), batch)
 
+    def compact(self) -> None:
+        """Rewrite the table with its current rows only, so that reading it is a plain scan."""
+        self.stored.replace(self._replacing_nothing(self.read()))
+
     def read(self) -> DataFrame:
         """The current rows."""
-        rows = self.stored.read()
+        folders = self.stored.folders()
+        rows = self.stored.read(folders)
         current = rows.drop("replaces")
-        if self.stored.commits() == 1:
+        if len(folders) == 1:
             return current
         superseded = pin(rows.select(self._key, "replaces.loaded_at").dropna())
         return lookup(current, superseded, superseded.columns, "left_anti").select(*current.columns)
 
     def last_change(self) -> tuple[DataFrame, DataFrame]:
         """The rows that the last upsert added, and the rows that they replaced."""
-        rows = self.stored.read(last_change_only=True)
+        rows = self.stored.last_written()
         replaced = rows.where(F.isnotnull("replaces")).select(self._key, "replaces.*")
         return rows.drop("replaces"), replaced
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revloom.functions.dates import live_on, loaded_before
 from revloom.functions.measures import total
 from revloom.operators.history import VERSION_ORDER, billing_schedule, ends_in_cancel
-from revloom.operators.skew import lookup
+from revloom.operators.skew import likely_among, lookup
 from revloom.operators.staging import latest_deliveries
 from revloom.operators.tables import labelled_union, table_diff, union_all
 from revloom.sources.schemas import OPENING_EVENT_TYPES
@@ -116,11 +116,10 @@ def changes_since(feed: DataFrame, key: str, day: date) -> DataFrame:
     """The difference between a feed's state just before ``day`` and its state now.
 
     A state holds each key's last delivery, with its exact repeats. Only keys delivered since
-    ``day`` can differ, so the rest of the feed is dropped before anything is compared.
+    ``day`` can differ, so most of the feed is dropped before anything is compared.
     """
-    touched = pin(feed.where(~loaded_before(day)).select(key).distinct())
-    deliveries = lookup(feed, touched, key, "left_semi").groupBy(*feed.columns).count()
-    deliveries = pin(deliveries)
+    touched = likely_among(feed, feed.where(~loaded_before(day)), key)
+    deliveries = pin(touched.groupBy(*feed.columns).count())
     before = latest_deliveries(deliveries.where(loaded_before(day)), key).drop("loaded_at")
     after = latest_deliveries(deliveries, key).drop("loaded_at")
     return table_diff(before, after, weight="count")

@@ -131,6 +131,21 @@ def check_customer_months(
     return marts.check_customer_months(panel, customers, cancels, window)
 
 
+def check_single_live_version(
+    spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """The customer-months whose plan and MRR had to be chosen from several live versions."""
+    return marts.check_single_live_version(models.customer_months(spark, data_dir, window))
+
+
+def check_inactive_after_cancel(
+    spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """The months in which a customer counts as active although they had already cancelled."""
+    panel = models.customer_months(spark, data_dir, window)
+    return marts.check_inactive_after_cancel(panel, models.cancellations(spark, data_dir), window)
+
+
 def check_mrr_reconciles(
     spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW
 ) -> DataFrame:

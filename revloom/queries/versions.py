@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revloom.operators import history
+from revloom.operators import history, revenue, timeline
 from revloom.quality import repair
+from revloom.queries.revenue import mrr_movements
 from revloom.sources.dataset import Dataset
+from revloom.sources.storage import pin
 from revloom.window import DEFAULT_WINDOW, ReportingWindow
 
 
@@ -42,3 +44,18 @@ def subscription_repair_log(
 ) -> DataFrame:
     """One row per change that the history repair makes, with old value, new value and reason."""
     return repair.repair_log(_repaired(Dataset(spark, data_dir), window))
+
+
+def repair_mrr_impact(
+    spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """How the MRR bridge would be restated if the repaired history replaced the raw one.
+
+    A false gap over a month end shows up as churn followed by new business, so a repair can
+    shrink both movements by much more than it changes the balance.
+    """
+    data = Dataset(spark, data_dir)
+    corrected = pin(repair.corrected_versions(_repaired(data, window)))
+    runs = timeline.revenue_runs(data.customers, history.with_plan(corrected, data.plans), window)
+    restated = revenue.mrr_movements(timeline.tally(runs, window, "mrr", "prev_mrr"), window)
+    return revenue.compare_bridges(mrr_movements(spark, data_dir, window), restated)

@@ -6,6 +6,7 @@ to a new folder, and counts only once a journal record lists that folder as part
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,14 +52,18 @@ class CommittedTable:
         present = (f"{self._data}/{name}" for name in names_in(self._spark, self._data))
         return sorted(set(present) - set(self.folders()))
 
-    def read(self, last_change_only: bool = False) -> DataFrame:
-        """The table as of now. Later commits do not alter the result."""
-        commit = self._latest()
-        schema = StructType.fromJson(commit["schema"]) if commit["schema"] else self._schema
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The table as of now, or some of its ``folders``. Later commits leave it unchanged."""
+        committed = self._latest()["schema"]
+        schema = StructType.fromJson(committed) if committed else self._schema
         if schema is None:
             raise FileNotFoundError(f"Nothing has been committed to {self._data}")
-        names = commit["folders"][-1:] if last_change_only else commit["folders"]
-        return self._spark.read.schema(schema).parquet(*[f"{self._data}/{name}" for name in names])
+        paths = self.folders() if folders is None else folders
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def last_written(self) -> DataFrame:
+        """The rows of the latest commit."""
+        return self.read(self.folders()[-1:])
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` to the table."""

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import tempfile
+from bisect import bisect_left
 from collections.abc import Mapping
 from functools import partial
 from uuid import uuid4
@@ -83,8 +84,15 @@ class Journal:
         self._folder = folder
 
     def __len__(self) -> int:
-        filesystem, pattern = _locate(self._spark, f"{self._folder}/*.json")
-        return len(filesystem.globStatus(pattern) or [])
+        """Records are numbered without gaps, so a few probes count them without a listing."""
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._lacks)
+
+    def _lacks(self, number: int) -> bool:
+        filesystem, location = _locate(self._spark, self._path(number))
+        return not filesystem.exists(location)
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"

@@ -43,8 +43,9 @@ class JsonIngest(StreamJob):
                 name: partial(self.tables[name].append, output, batch)
                 for name, output in _outputs(parsed).items()
             }
-            # A file gets its receipt only once its records are in place.
-            acknowledge = appends.pop("file_receipts")
+            # The first write fills the cache. A file gets its receipt once its records are stored.
+            set_aside, acknowledge = appends.pop("rejected_files"), appends.pop("file_receipts")
+            set_aside()
             concurrently(rows.sparkSession, appends)
             acknowledge()
         finally:

@@ -6,7 +6,6 @@ import csv
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from revloom import Dataset
 from revloom.operators.tables import small_table

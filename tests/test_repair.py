@@ -6,6 +6,7 @@ import pytest
 
 from revloom import DEFAULT_WINDOW, Dataset
 from revloom.quality import repair, versions
+from revloom.queries.versions import repair_mrr_impact
 from revloom.sources.schemas import SOURCE_SCHEMAS
 from revloom.sources.storage import pin
 from tests import books
@@ -65,6 +66,25 @@ def test_planted_damage_is_undone_for_the_stated_reasons(spark, tmp_path):
     )
 
 
+def test_closing_a_false_gap_takes_back_the_churn_and_return_it_caused(spark, tmp_path):
+    book = books.tidy_book()
+    book["raw_subscriptions"] = [
+        (*row[:5], day("2024-02-20"), False) if row[0] == "V02" else row
+        for row in book["raw_subscriptions"]
+    ]
+    impact = repair_mrr_impact(spark, books.write_tables(tmp_path, book), TIDY_WINDOW).collect()
+    assert len(impact) == 6 * 5
+    assert_rows(
+        [row for row in impact if row.difference],
+        [
+            (day("2024-02-01"), "churned_mrr", -29, 0, 29),
+            (day("2024-02-01"), "ending_mrr", 326, 355, 29),
+            (day("2024-03-01"), "new_mrr", 128, 29, -99),
+            (day("2024-03-01"), "expansion_mrr", 0, 70, 70),
+        ],
+    )
+
+
 @pytest.mark.parametrize("folder", ["odd_data", "sample_data"])
 def test_the_result_is_consistent_fully_logged_and_stable(crowded, request, folder):
     data = Dataset(crowded, request.getfixturevalue(folder))

@@ -87,6 +87,13 @@ def test_numbering_and_running_totals_cross_range_boundaries(facts):
     assert_rows(result, expected)
 
 
+def test_narrowing_to_a_batch_misses_no_key_and_keeps_few_others(wide):
+    table, batch = wide.range(300_000), wide.range(0, 300_000, 3)
+    kept = skew.likely_among(table, batch, "id")
+    assert kept.where("id % 3 = 0").count() == 100_000
+    assert kept.count() < 101_000
+
+
 def test_a_large_number_of_copies_is_written_by_many_tasks(wide):
     counted = wide.range(2).withColumn("copies", F.col("id") * ROWS + 1)
     repeated = skew.repeat_rows(counted, "copies")
