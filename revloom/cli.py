@@ -8,7 +8,9 @@ import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
+from revloom.plans.load import load_json_lines
 from revloom.plans.refresh import STEPS, Refresh, StepError
 from revloom.quality.suite import Verdict
 from revloom.queries.catalog import all_queries
@@ -53,11 +55,17 @@ def _test(options: argparse.Namespace) -> int:
     return 0 if verdict.passed else 1
 
 
-def _refresh(options: argparse.Namespace) -> int:
-    spark, uploads = build_session(), options.uploads.rstrip("/")
+def _attempt(options: argparse.Namespace) -> Refresh:
+    spark, uploads, window = build_session(), options.uploads.rstrip("/"), _window(options)
+    if options.lines:
+        return Refresh(spark, partial(load_json_lines, spark, uploads), options.out, window)
     is_table = uploads.endswith(".parquet")
     files = spark.read.parquet(uploads) if is_table else read_upload_folder(spark, uploads)
-    refresh = Refresh(files, options.out, _window(options))
+    return Refresh.of_uploads(files, options.out, window)
+
+
+def _refresh(options: argparse.Namespace) -> int:
+    refresh = _attempt(options)
     try:
         if options.only:
             refresh.run_step(options.only)
@@ -100,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", parents=[period], help="load, build, test and export")
     refresh.add_argument("uploads", help="folder of JSON files, or a .parquet table of them")
     refresh.add_argument("out", help="folder for the raw tables, the warehouse and the extracts")
+    refresh.add_argument("--lines", action="store_true", help="the files hold one object per line")
     refresh.add_argument("--until", choices=STEPS, default=STEPS[-1], help="last step to run")
     mode = refresh.add_mutually_exclusive_group()
     mode.add_argument("--resume", action="store_true", help="skip the steps already done")

@@ -9,16 +9,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from revloom.functions.dates import months_apart
 from revloom.functions.measures import total
-from revloom.operators.tables import collect_summary, small_table
+from revloom.operators.tables import small_table
+from revloom.sources.storage import pin
 
 FEATURES = ("prev_mrr", "early", "employee_size_band")
 
-_MOST_COMBINATIONS = 10_000
 _MOST_ITERATIONS = 200
 _SETTLED = 1e-8
 
@@ -70,9 +74,33 @@ def _fit_rates(design: np.ndarray, trials: np.ndarray, hits: np.ndarray) -> np.n
     return rates
 
 
-def churn_hazard_model(counts: DataFrame) -> DataFrame:
-    """Add ``fitted_rate`` to :func:`hazard_counts`, from an unpenalised additive logistic model."""
-    rows = collect_summary(counts, _MOST_COMBINATIONS, f"combinations of {FEATURES}")
+def _fit_on_cluster(counts: DataFrame) -> DataFrame:
+    """The same model by MLlib, for features with too many values to solve in one place."""
+    texts, places, flags = ([f"{name}_{stage}" for name in FEATURES] for stage in range(3))
+    encoded = counts.withColumns(
+        {text: F.to_json(F.struct(name)) for name, text in zip(FEATURES, texts)}
+    )
+    outcomes = F.array(F.col("observations") - F.col("churned"), "churned")
+    stages = [
+        StringIndexer(inputCols=texts, outputCols=places),
+        OneHotEncoder(inputCols=places, outputCols=flags, handleInvalid="keep"),
+        VectorAssembler(inputCols=flags, outputCol="features"),
+        LogisticRegression(family="binomial", weightCol="weight", maxIter=1000, tol=1e-12),
+    ]
+    examples = encoded.select("*", F.posexplode(outcomes).alias("label", "weight"))
+    scored = Pipeline(stages=stages).fit(examples).transform(encoded)
+    rate = vector_to_array(F.col("probability"))[1]
+    return scored.select(*counts.columns, rate.alias("fitted_rate"))
+
+
+def churn_hazard_model(counts: DataFrame, direct_limit: int = 2000) -> DataFrame:
+    """Add ``fitted_rate`` to :func:`hazard_counts`, from an unpenalised additive logistic model.
+
+    Up to ``direct_limit`` combinations are solved directly, which takes no job per iteration.
+    """
+    rows = counts.take(direct_limit + 1)
+    if len(rows) > direct_limit:
+        return _fit_on_cluster(pin(counts))
     trials = np.array([row.observations for row in rows], dtype=float)
     hits = np.array([row.churned for row in rows], dtype=float)
     rates = _fit_rates(_indicators(rows), trials, hits) if rows else []

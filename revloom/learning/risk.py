@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -16,6 +16,7 @@ from revloom.functions.measures import or_zero, total
 from revloom.operators.billing import has_status
 from revloom.operators.customers import SEGMENT_COLUMNS, with_first_cancel
 from revloom.operators.staging import latest_deliveries
+from revloom.sources.storage import pin
 
 # Churn is highest in a customer's first months, and has settled after about this many days.
 _SETTLING_DAYS = 120
@@ -91,17 +92,14 @@ def score_churn_risk(training: DataFrame, scoring: DataFrame) -> DataFrame:
 
     Categories are hashed, so null and unseen values need no vocabulary and no extra pass.
     """
-    examples = training.withColumn("label", F.col("churned").cast("double")).persist()
-    try:
-        size, churn_rate = examples.agg(F.count("*"), F.avg("label")).first()
-        if churn_rate in (None, 0.0, 1.0):
-            return scoring.select("customer_id", "churned", F.lit(churn_rate or 0.0).alias("risk"))
-        hasher = FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=2**13)
-        regression = LogisticRegression(
-            regParam=_PENALTY / size, standardization=False, maxIter=_ITERATIONS
-        )
-        model = Pipeline(stages=[hasher, regression]).fit(examples)
-    finally:
-        examples.unpersist()
+    examples = pin(training.withColumn("label", F.col("churned").cast("double")))
+    size, churn_rate = examples.agg(F.count("*"), F.avg("label")).first()
+    if churn_rate in (None, 0.0, 1.0):
+        return scoring.select("customer_id", "churned", F.lit(churn_rate or 0.0).alias("risk"))
+    hasher = FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=2**13)
+    regression = LogisticRegression(
+        regParam=_PENALTY / size, standardization=False, maxIter=_ITERATIONS
+    )
+    model = Pipeline(stages=[hasher, regression]).fit(examples)
     risk = vector_to_array(F.col("probability"))[1]
     return model.transform(scoring).select("customer_id", "churned", risk.alias("risk"))

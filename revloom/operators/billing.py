@@ -58,6 +58,7 @@ def billing_summary(invoices: DataFrame) -> DataFrame:
         .groupBy("is_total", F.when(~F.col("is_total"), F.col("status")).alias("status"))
         .agg(*[total(name).alias(name) for name in ("invoices", "total_amount")])
     )
+    # By now there is one row per status, so the window is tiny.
     everything = F.max("invoices").over(Window.partitionBy())
     return summary.withColumn("share_pct", percent("invoices", everything))
 

@@ -87,9 +87,9 @@ def customer_months(customers: DataFrame, history: DataFrame, window: ReportingW
         "is_active": F.size(spans_at(start, "active_stop")) > 0,
         "versions_live_at_month_end": live_versions,
     }
-    everyone = spread(customers.select("customer_id"), "customer_id")
-    runs = cut_into_runs(everyone, spans, window.months, [F.col("spans.active_stop")])
-    return unroll(runs.withColumns(state), window).select("customer_id", "month_start", *state)
+    runs = cut_into_runs(customers, spans, window.months, [F.col("spans.active_stop")])
+    runs = spread(runs.withColumns(state), "customer_id")
+    return unroll(runs, window).select("customer_id", "month_start", *state)
 
 
 def single_month(customers: DataFrame, history: DataFrame, month: date) -> DataFrame:

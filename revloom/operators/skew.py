@@ -32,19 +32,24 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` is read from fits in ``spark.revloom.smallTableBytes``.
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` is read from; huge where Spark cannot tell.
 
     Spark's own estimate multiplies the sizes of joined tables, so a table with its prices attached
-    would never pass. The sum of the inputs bounds any result that does not multiply rows.
+    would never count as small. The sum of the inputs bounds any result that does not multiply rows.
     """
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (inputs.apply(i).computeStats().sizeInBytes() for i in range(inputs.size()))
-    return sum(int(str(size)) for size in sizes) <= setting(rows, SMALL_TABLE_BYTES)
+    return sum(int(str(size)) for size in sizes)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the inputs of ``rows`` fit in ``spark.revloom.smallTableBytes``."""
+    return input_bytes(rows) <= setting(rows, SMALL_TABLE_BYTES)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a small table out by its unique ``key``, ahead of work that is heavy for each row.
+    """Deal a small table out by an evenly used ``key``, ahead of work that is heavy per row.
 
     A small table is read by one or two tasks. A large one has splits enough and is left as it is.
     """
@@ -75,12 +80,16 @@ def lookup(
     """Join ``facts`` to a table with about one row per key, as an inner, left, semi or anti join.
 
     A dimension that is proven small is broadcast. Otherwise the hot keys of ``facts`` are salted
-    and their dimension rows repeated once per salt. When ``facts`` is costly to compute, name a
-    stored table with the same distribution of keys as ``skewed_like``.
+    and their dimension rows repeated once per salt. The facts are sorted only if even one
+    partition's share of the dimension is too large to hash. When ``facts`` is costly to compute,
+    name a stored table with the same distribution of keys as ``skewed_like``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(dimension):
+    size, limit = input_bytes(dimension), setting(facts, SMALL_TABLE_BYTES)
+    if size <= limit:
         return facts.join(F.broadcast(dimension), keys, how)
+    if size / shuffle_width(facts) <= limit / 2:
+        dimension = dimension.hint("shuffle_hash")
     hot = hot_key_test(facts if skewed_like is None else skewed_like, keys)
     if hot is None:
         return facts.join(dimension, keys, how)

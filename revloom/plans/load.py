@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom.functions.measures import total
 from revloom.operators.staging import stage
 from revloom.operators.tables import labelled_union, nulls_in_row, union_all
 from revloom.sources import uploads
+from revloom.sources.json_tables import read_json_tables
 from revloom.sources.schemas import SOURCE_SCHEMAS
 from revloom.sources.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 
 def load_raw(files: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Replace the ``raw_`` tables in ``folder`` with the records of the readable ``files``.
@@ -30,9 +34,21 @@ def load_raw(files: DataFrame, folder: str) -> dict[str, DataFrame]:
             for name in SOURCE_SCHEMAS
         }
         tables["rejected_files"] = uploads.rejected_files(parsed)
-        return receipts | materialize(tables, folder)
+        stored = receipts | materialize(tables, folder)
     finally:
         parsed.unpersist()
+    if not stored["rejected_files"].isEmpty():
+        logger.warning("Unreadable files were set aside in %s/rejected_files.parquet", folder)
+    return stored
+
+
+def load_json_lines(spark: SparkSession, source: str, folder: str) -> dict[str, DataFrame]:
+    """Replace the ``raw_`` tables in ``folder`` with the JSON Lines datasets in ``source``.
+
+    Use this for tables too large for array files, each of which has to fit in one task.
+    """
+    tables = read_json_tables(spark, source)
+    return materialize({f"raw_{name}": rows for name, rows in tables.items()}, folder)
 
 
 def load_report(stored: Mapping[str, DataFrame]) -> DataFrame:

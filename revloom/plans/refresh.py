@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from revloom.operators.tables import row_counts
-from revloom.plans import load, publish, warehouse
+from revloom.plans import publish, warehouse
+from revloom.plans.load import load_raw
 from revloom.sources.dataset import Dataset
 from revloom.sources.storage import Journal
 from revloom.window import DEFAULT_WINDOW, ReportingWindow
@@ -45,7 +47,7 @@ def total_rows(tables: Mapping[str, DataFrame]) -> int:
 
 
 class Refresh:
-    """One attempt at refreshing ``folder`` from uploaded ``files``.
+    """One attempt at refreshing ``folder``. ``load`` fills a given folder with the raw tables.
 
     Steps share nothing but what they store, so a new attempt in another process can carry on
     where this one stopped. A step is recorded as started before it writes, which also cancels the
@@ -53,10 +55,14 @@ class Refresh:
     """
 
     def __init__(
-        self, files: DataFrame, folder: str, window: ReportingWindow = DEFAULT_WINDOW
+        self,
+        spark: SparkSession,
+        load: Callable[[str], object],
+        folder: str,
+        window: ReportingWindow = DEFAULT_WINDOW,
     ) -> None:
-        self._spark = files.sparkSession
-        self._files = files
+        self._spark = spark
+        self._load_into = load
         self._window = window
         self._raw = Dataset(self._spark, f"{folder}/raw")
         self._warehouse = f"{folder}/warehouse"
@@ -65,6 +71,13 @@ class Refresh:
         self._journal = Journal(self._spark, f"{folder}/progress")
         self._attempt = 1 + max((step.attempt for step in self.progress().values()), default=0)
 
+    @classmethod
+    def of_uploads(
+        cls, files: DataFrame, folder: str, window: ReportingWindow = DEFAULT_WINDOW
+    ) -> Refresh:
+        """A refresh that loads uploaded JSON array ``files``."""
+        return cls(files.sparkSession, partial(load_raw, files), folder, window)
+
     def progress(self) -> dict[str, StepRecord]:
         """The stored record of each step reached. Under another window only the load counts."""
         latest = self._journal.latest()
@@ -127,7 +140,7 @@ class Refresh:
         return record
 
     def _load(self) -> int:
-        load.load_raw(self._files, self._raw.folder)
+        self._load_into(self._raw.folder)
         return total_rows(self._raw.source_tables())
 
     def _build(self) -> int:

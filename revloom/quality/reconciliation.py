@@ -74,15 +74,20 @@ def versions_as_of(days: DataFrame, history: DataFrame, day: str) -> DataFrame:
     """The version live for each ``customer_id`` and ``day`` in ``days``; of several, the newest.
 
     This is an as-of join in which no two rows of a customer are paired. The days are reduced to
-    one set per customer, bounded by the calendar, and each version lists those it covers.
+    one set per customer and the versions to one per period, so the calendar bounds both. Each
+    period then lists the days it covers.
     """
     asked = days.groupBy("customer_id").agg(F.collect_set(day).alias("days"))
-    newest = F.max(F.struct(*VERSION_ORDER, "monthly_price")).alias("live")
+    periods = (
+        likely_among(history, days, "customer_id")
+        .groupBy("customer_id", "valid_from", "valid_to")
+        .agg(F.max(F.struct(*VERSION_ORDER, "monthly_price")).alias("version"))
+    )
     return (
-        lookup(history, asked, "customer_id", "inner")
+        lookup(periods, asked, "customer_id", "inner", skewed_like=history)
         .withColumn(day, F.explode(F.filter("days", live_on)))
         .groupBy("customer_id", day)
-        .agg(newest)
+        .agg(F.max("version").alias("live"))
         .select(
             "customer_id",
             day,

@@ -124,7 +124,7 @@ def full_refresh_run(
 ) -> DataFrame:
     """Load the uploaded files, build and test the models, and export them if all tests pass."""
     files = Dataset(spark, data_dir).source_files
-    refresh = Refresh(files, out or scratch_folder(spark, "refresh"), window)
+    refresh = Refresh.of_uploads(files, out or scratch_folder(spark, "refresh"), window)
     published = refresh.run()["export"].state == "done"
     failed_tests = len(Verdict.of(refresh.test_results()).failed_tests)
     return publish.control_totals(publish.extract_contents(refresh.models())).withColumns(
@@ -141,8 +141,8 @@ def resume_refresh(
 ) -> DataFrame:
     """Run the refresh in two attempts, the second continuing from what the first one stored."""
     files, folder = Dataset(spark, data_dir).source_files, out or scratch_folder(spark, "refresh")
-    Refresh(files, folder, window).resume(until=pause_after)
-    progress = Refresh(files, folder, window).resume()
+    Refresh.of_uploads(files, folder, window).resume(until=pause_after)
+    progress = Refresh.of_uploads(files, folder, window).resume()
     return small_table(
         spark,
         [(step, done.attempt, done.state, done.row_count) for step, done in progress.items()],

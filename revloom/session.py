@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Hash a join's smaller side, rather than sort both, when its partitions turn out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A refresh compiles several hundred stages, more than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression costs several JVM calls each.
@@ -31,7 +33,11 @@ def build_session(
     builder = SparkSession.builder.appName("revloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    context, width = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(width, None) is None:
+        spark.conf.set(width, context.defaultParallelism)
+    return spark
 
 
 def concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from revloom.session import concurrently
+from revloom.sources.schemas import SOURCE_SCHEMAS
 
 
 def read_json_table(
@@ -22,6 +23,14 @@ def read_json_table(
     return spark.read.json(path, schema=schema, multiLine=not lines, mode="FAILFAST")
 
 
+def read_json_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The five source tables from the datasets ``<folder>/<name>``, with one object per line."""
+    return {
+        name: read_json_table(spark, f"{folder}/{name}", schema, lines=True)
+        for name, schema in SOURCE_SCHEMAS.items()
+    }
+
+
 def write_json_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the dataset at ``path``, with ISO dates and explicit nulls, and return it as read.
 

@@ -101,6 +101,13 @@ def test_hazard_model_reaches_the_limit_where_a_category_never_or_always_churns(
     assert [row.fitted_rate for row in fitted] == pytest.approx([0.01, 0, 1, 0.25], abs=1e-6)
 
 
+def test_the_direct_and_the_distributed_hazard_fit_agree(spark, odd_data):
+    direct = predictions.churn_hazard_model(spark, odd_data)
+    distributed = hazard.churn_hazard_model(direct.drop("fitted_rate"), direct_limit=0)
+    one, other = ({row[:-1]: row[-1] for row in fit.collect()} for fit in (direct, distributed))
+    assert other == pytest.approx(one, abs=1e-4)
+
+
 def test_weibull_parameters_maximise_each_plans_likelihood(spark, folder):
     first_versions = defined_rows(folder, "parts/first_versions")
     plan_of = {row["customer_id"]: row["plan_id"] for row in first_versions}

@@ -61,7 +61,7 @@ def test_one_failing_test_leaves_the_earlier_extracts_alone(spark, tidy_data, tm
 
 def test_a_restart_redoes_only_unfinished_steps(spark, tidy_data, tmp_path, monkeypatch):
     def attempt(window=TIDY_WINDOW):
-        return Refresh(Dataset(spark, tidy_data).source_files, str(tmp_path), window)
+        return Refresh.of_uploads(Dataset(spark, tidy_data).source_files, str(tmp_path), window)
 
     def lose_the_cluster(*_):
         raise OSError("no executors left")
@@ -114,6 +114,14 @@ def test_the_command_line_stops_at_failing_tests(tmp_path, capsys):
     assert not (tmp_path / "out/extracts").exists()
 
 
+def test_written_json_datasets_load_back_as_the_raw_tables(spark, odd_data, tmp_path):
+    jobs.write_json_tables(spark, odd_data, out=f"{tmp_path}/json")
+    assert main(["refresh", f"{tmp_path}/json", str(tmp_path), "--lines", "--until", "load"]) == 0
+    for name, source in Dataset(spark, odd_data).source_tables().items():
+        loaded = spark.read.parquet(f"{tmp_path}/raw/raw_{name}.parquet")
+        assert_rows(loaded, source.drop("loaded_at"))
+
+
 def test_the_command_line_lists_and_saves_queries(spark, tidy_data, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "mrr_movements" in capsys.readouterr().out

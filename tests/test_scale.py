@@ -70,6 +70,19 @@ def test_only_a_dimension_within_the_size_limit_is_broadcast(spark, crowded, odd
     assert "Broadcast" not in plan_of(models.fct_invoices(crowded, odd_data))
 
 
+def test_a_dimension_is_hashed_only_while_each_partitions_share_is_small(spark, odd_data):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(skew.HOT_KEY_ROWS, 100)
+    data = Dataset(session, odd_data)
+    versions = data.subscriptions.drop("status")
+    for fraction, join in [(2, "ShuffledHashJoin"), (8, "SortMergeJoin")]:
+        session.conf.set(skew.SMALL_TABLE_BYTES, skew.input_bytes(versions) // fraction)
+        joined = skew.lookup(data.invoices, versions, "subscription_id")
+        assert join in plan_of(joined) and "salt" in plan_of(joined)
+        assert_rows(joined, data.invoices.join(versions, "subscription_id", "left"))
+
+
 @pytest.mark.parametrize("step", [-1, 1])
 def test_neighbours_in_a_hot_key_are_found_in_parallel(facts, step):
     keyed = facts.dropna()
