@@ -15,8 +15,10 @@ from revloom.operators.customers import owners
 from revloom.operators.ordering import with_neighbour
 from revloom.operators.skew import lookup, shuffle_width
 from revloom.operators.staging import latest_deliveries
+from revloom.operators.tables import union_all
 from revloom.operators.timeline import with_every_month
 from revloom.sources.schemas import INVOICE_STATUSES
+from revloom.sources.storage import pin
 from revloom.window import ReportingWindow
 
 
@@ -46,21 +48,17 @@ def fct_invoices(
 
 def billing_summary(invoices: DataFrame) -> DataFrame:
     """Invoice count, amount and share of the count by status, plus one row for all invoices."""
-    by_status = (
+    by_status = pin(
         latest_deliveries(invoices, "invoice_id", "status", "amount")
         .groupBy("status")
-        .agg(F.count("*").alias("invoices"), F.sum("amount").alias("total_amount"))
-        .withColumn("is_total", F.explode(F.lit([False, True])))
+        .agg(F.count("*").alias("invoices"), total("amount").alias("total_amount"))
     )
-    total_row = invoices.sparkSession.sql("SELECT true AS is_total")
-    summary = (
-        by_status.unionByName(total_row, allowMissingColumns=True)
-        .groupBy("is_total", F.when(~F.col("is_total"), F.col("status")).alias("status"))
-        .agg(*[total(name).alias(name) for name in ("invoices", "total_amount")])
+    overall = by_status.agg(*[total(name).alias(name) for name in ("invoices", "total_amount")])
+    summary = union_all(
+        rows.select(F.lit(is_total).alias("is_total"), "*")
+        for is_total, rows in [(False, by_status), (True, overall)]
     )
-    # By now there is one row per status, so the window is tiny.
-    everything = F.max("invoices").over(Window.partitionBy())
-    return summary.withColumn("share_pct", percent("invoices", everything))
+    return summary.withColumn("share_pct", percent("invoices", overall.select("invoices").scalar()))
 
 
 def payments_by_version(invoices: DataFrame) -> DataFrame:

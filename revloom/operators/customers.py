@@ -8,10 +8,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revloom.functions.dates import month_of
+from revloom.functions.measures import total
 from revloom.operators.history import VERSION_ORDER
 from revloom.operators.skew import lookup
 from revloom.operators.staging import stage
@@ -115,14 +116,13 @@ def signup_seasonality(
         )
     )
     ordinary = ~F.col("calendar_month").isin(*peaks)
-    usual_signups, usual_days = (
-        F.sum(F.when(ordinary, F.col(name))).over(Window.partitionBy())
-        for name in ("signups", "eligible_days")
+    baseline = F.try_divide(total("signups", ordinary), total("eligible_days", ordinary))
+    year = twelve_months.agg(
+        F.collect_list(F.struct(*twelve_months.columns)).alias("months"), baseline.alias("baseline")
     )
     per_day = F.col("signups") / F.col("eligible_days")
-    return twelve_months.withColumns(
-        {
-            "signups_per_day": per_day,
-            "baseline_multiple": F.try_divide(per_day, usual_signups / usual_days),
-        }
+    return year.select(F.inline("months"), "baseline").select(
+        *twelve_months.columns,
+        per_day.alias("signups_per_day"),
+        F.try_divide(per_day, F.col("baseline")).alias("baseline_multiple"),
     )

@@ -9,12 +9,22 @@ from pyspark.sql import functions as F
 
 from revloom.functions.identifiers import padded_id
 from revloom.operators.skew import hot_key_test, is_small
+from revloom.operators.tables import small_table
 from revloom.sources.storage import pin
 
 # monotonically_increasing_id keeps the partition above this bit and the row's place in it below.
 _PLACE_BITS = 33
 
 
+def _sums_of_earlier_ranges(sizes: DataFrame) -> DataFrame:
+    """For each (range, *amounts) row, of which there is one per partition, the sums before it."""
+    so_far, offsets = [0] * (len(sizes.columns) - 1), []
+    for number, *amounts in sorted(sizes.collect()):
+        offsets.append((number, *so_far))
+        so_far = [before + amount for before, amount in zip(so_far, amounts)]
+    return small_table(sizes.sparkSession, offsets, sizes.schema.toDDL())
+
+
 def numbered(
     rows: DataFrame,
     order: Sequence[Column | str],
@@ -23,9 +33,9 @@ def numbered(
 ) -> DataFrame:
     """Add column ``name``, each row's gap-free place in ``order`` counted from 1.
 
-    ``totals_before`` maps further new columns to a column to sum over all earlier rows. Rows are
-    sorted into ranges, which are pinned because Spark would draw new bounds for every read. Only
-    one summary row per range, so at most one per shuffle partition, is brought together.
+    ``totals_before`` maps further new columns to a column without nulls to sum over all earlier
+    rows. Rows are sorted into ranges, which are pinned because Spark would draw new bounds for
+    every read. Only one summary row per range is brought together.
     """
     sums = dict(totals_before or {})
     ranges = pin(
@@ -38,10 +48,7 @@ def numbered(
     sizes = ranges.groupBy("range").agg(
         F.count("*").alias(name), *[F.sum(source).alias(new) for new, source in sums.items()]
     )
-    so_far = Window.orderBy("range")
-    earlier = [(F.sum(new).over(so_far) - F.col(new)).alias(new) for new in [name, *sums]]
-    offsets = sizes.select("range", F.struct(*earlier).alias("offset"))
-
+    offsets = _sums_of_earlier_ranges(sizes).select("range", F.struct(name, *sums).alias("offset"))
     offset, in_range = F.col("offset"), Window.partitionBy("range").orderBy("slot")
     return ranges.join(F.broadcast(offsets), "range").select(
         *rows.columns,

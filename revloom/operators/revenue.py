@@ -125,7 +125,8 @@ def run_rate(bridge: DataFrame) -> DataFrame:
 
 def mrr_growth(bridge: DataFrame, months: int = 12) -> DataFrame:
     """Each month's MRR against that of ``months`` earlier. The bridge has one row per month."""
-    earlier = F.lag("ending_mrr", months).over(Window.orderBy("month"))
+    phase = (F.year("month") * 12 + F.month("month")) % months
+    earlier = F.lag("ending_mrr").over(Window.partitionBy(phase).orderBy("month"))
     paired = bridge.select("month", "ending_mrr", earlier.alias("prior_year_mrr"))
     gain = F.col("ending_mrr") - F.col("prior_year_mrr")
     return paired.withColumn("growth_pct", percent(gain, "prior_year_mrr"))
@@ -185,26 +186,27 @@ def revenue_retention(
 def daily_mrr(customers: DataFrame, history: DataFrame, window: ReportingWindow) -> DataFrame:
     """MRR and paying customers on each day of the window, and the change from the day before.
 
-    Only the days on which a customer's MRR changes are shuffled. The running totals are then
-    taken over one row per day.
+    Only the days on which a customer's MRR changes are listed. They are summed to one row per day,
+    and each of those few rows is then carried forward to the days after it.
     """
     padded = ReportingWindow(window.start - timedelta(days=1), window.end)
     now, before = F.col("mrr"), F.col("prev_mrr")
     steps = timeline.daily_runs(customers, history, padded).select(
         "start",
-        (now - before).alias("mrr_change"),
+        (now - before).alias("change"),
         ((now > 0).cast("int") - (before > 0).cast("int")).alias("joined"),
     )
-    days = customers.sparkSession.range(padded.days, numPartitions=1)
-    by_day = (
-        steps.unionByName(days.select(F.col("id").cast("int").alias("start")), True)
+    day_zero = customers.sparkSession.sql("SELECT 0 AS start")
+    return (
+        steps.unionByName(day_zero, allowMissingColumns=True)
         .groupBy("start")
-        .agg(total("mrr_change").alias("mrr_change"), total("joined").alias("joined"))
+        .agg(total("change").alias("change"), total("joined").alias("joined"))
+        .withColumn("position", F.explode(F.sequence("start", F.lit(window.days))))
+        .where(F.col("position") > 0)
+        .groupBy(F.date_add(F.lit(padded.start), "position").alias("day"))
+        .agg(
+            total("change").alias("mrr"),
+            total("joined").alias("paying_customers"),
+            total("change", F.col("position") == F.col("start")).alias("mrr_change"),
+        )
     )
-    so_far = Window.orderBy("start")
-    return by_day.select(
-        F.date_add(F.lit(padded.start), "start").alias("day"),
-        F.sum("mrr_change").over(so_far).alias("mrr"),
-        F.sum("joined").over(so_far).alias("paying_customers"),
-        "mrr_change",
-    ).where(F.col("day") >= window.start)

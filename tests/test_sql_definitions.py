@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -12,6 +13,7 @@ from tests.comparison import assert_matches_sql
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if has_sql(name)]
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)")
 
 
 def _side_by_side(check, names):
@@ -26,6 +28,7 @@ def _compare(session, folder, name):
     assert_matches_sql(result, folder, name)
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert not UNPARTITIONED_WINDOW.search(plan)
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +72,7 @@ FIXED_SIZES = {
     "check_mrr_reconciles",
     59: "data_test_suite",
     148: "movement_series",
+    185: "repair_mrr_impact",
     1097: "daily_mrr",
 }
 
