@@ -24,6 +24,11 @@ def live_on(day: Column | date) -> Column:
     return (F.col("valid_from") <= day) & (valid_to.isNull() | (valid_to > day))
 
 
+def arrival(loaded_at: str = "loaded_at") -> Column:
+    """A row's arrival time. Tables loaded in one piece have none, and count as the oldest."""
+    return F.coalesce(loaded_at, F.lit("0001-01-01").cast("timestamp_ntz")).alias("arrival")
+
+
 def loaded_before(day: date) -> Column:
     """Whether a row arrived before ``day`` began. One without an arrival time always has."""
     return F.isnull("loaded_at") | (F.col("loaded_at") < F.lit(day).cast("timestamp_ntz"))

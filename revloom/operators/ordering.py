@@ -83,9 +83,12 @@ def with_neighbour(
         return rows.withColumns(windowed)
     crowd = numbered(rows.where(hot), [key, *order], "place")
     neighbours = crowd.select(
-        key,
+        F.col(key).alias("neighbour_key"),
         (F.col("place") - step).alias("place"),
         *[F.col(source).alias(new) for new, source in values.items()],
     )
-    joined = crowd.join(neighbours, [key, "place"], "left").drop("place")
+    same_key = F.col(key).eqNullSafe(F.col("neighbour_key"))
+    joined = crowd.join(neighbours, "place", "left").select(
+        *rows.columns, *[F.when(same_key, F.col(new)).alias(new) for new in values]
+    )
     return rows.where(~hot).withColumns(windowed).unionByName(joined)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from revloom.functions.dates import arrival
 from revloom.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -22,9 +23,7 @@ def latest_deliveries(feed: DataFrame, key: str, *columns: Column | str) -> Data
     ``status == 'paid'`` rather than the text itself where that is all you need.
     """
     wanted = columns or [name for name in feed.columns if name != key]
-    # Tables loaded in one piece have no arrival times; their rows count as the oldest.
-    arrival = F.coalesce("loaded_at", F.lit("0001-01-01").cast("timestamp_ntz"))
-    rows = feed.select(key, arrival.alias("arrival"), *wanted)
+    rows = feed.select(key, arrival(), *wanted)
     fields = rows.schema[2:]
     if any(isinstance(field.dataType, StringType) for field in fields):
         latest = F.max_by(F.struct(*fields.names), "arrival").alias("latest")

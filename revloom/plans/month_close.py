@@ -72,7 +72,8 @@ class MonthlyBooks:
         Later months are not restated; close them again in turn if this one's figures change.
         """
         month, previous = shift_month(month, 0), shift_month(month, -1)
-        if not self.bridge.has(previous):
+        has_balances = self.months.has(previous) or self._customers.isEmpty()
+        if not (has_balances and self.bridge.has(previous)):
             raise ValueError(f"Close {previous:%Y-%m} before {month:%Y-%m}")
         window = ReportingWindow(month, month)
         closing = panel.single_month(self._customers, self._history, month)

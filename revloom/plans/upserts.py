@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revloom.functions.dates import arrival
 from revloom.operators.skew import likely_among, lookup
 from revloom.operators.staging import latest_deliveries
 from revloom.sources.committed import CommittedTable
@@ -89,9 +90,9 @@ class DeliveryTable:
         held = (
             likely_among(self.stored.read(), deliveries, key)
             .groupBy(key)
-            .agg(F.max_by(self._values(incoming), "loaded_at").alias("replaces"))
+            .agg(F.max_by(self._values(incoming), arrival()).alias("replaces"))
         )
-        is_news = F.isnull("replaces") | (F.col("loaded_at") > F.col("replaces.loaded_at"))
+        is_news = F.isnull("replaces") | (arrival() > arrival("replaces.loaded_at"))
         self.stored.append(incoming.join(held, key, "left").where(is_news), batch)
 
     def compact(self) -> None:
@@ -101,12 +102,13 @@ class DeliveryTable:
     def read(self) -> DataFrame:
         """The current rows."""
         folders = self.stored.folders()
-        rows = self.stored.read(folders)
-        current = rows.drop("replaces")
+        rows = self.stored.read(folders).drop("replaces")
         if len(folders) == 1:
-            return current
-        superseded = pin(rows.select(self._key, "replaces.loaded_at").dropna())
-        return lookup(current, superseded, superseded.columns, "left_anti").select(*current.columns)
+            return rows
+        corrections = self.stored.read(folders[1:]).where(F.isnotnull("replaces"))
+        superseded = pin(corrections.select(self._key, arrival("replaces.loaded_at")))
+        current = lookup(rows.select("*", arrival()), superseded, superseded.columns, "left_anti")
+        return current.select(*rows.columns)
 
     def last_change(self) -> tuple[DataFrame, DataFrame]:
         """The rows that the last upsert added, and the rows that they replaced."""

@@ -35,6 +35,14 @@ def test_invoice_batches_may_come_in_any_order_and_twice(spark, odd_data, tmp_pa
     assert fact.table.stored.last_written().isEmpty()
 
 
+def test_any_delivery_replaces_a_row_loaded_without_an_arrival_time(spark, odd_data, tmp_path):
+    data, fact = Dataset(spark, odd_data), InvoiceFact(spark, str(tmp_path))
+    undated = data.invoices.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz"))
+    for batch in (undated, undated, data.invoices):
+        fact.upsert(batch, priced_versions(data))
+    assert_matches_sql(fact.read(), odd_data, "invoice_fact_upsert")
+
+
 def test_a_stopped_upsert_leaves_the_last_table_readable(spark, odd_data, tmp_path, monkeypatch):
     def lose_the_cluster(*_):
         raise OSError("no executors left")

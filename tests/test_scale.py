@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, islice
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -85,10 +86,9 @@ def test_a_dimension_is_hashed_only_while_each_partitions_share_is_small(spark,
 
 @pytest.mark.parametrize("step", [-1, 1])
 def test_neighbours_in_a_hot_key_are_found_in_parallel(facts, step):
-    keyed = facts.dropna()
-    found = with_neighbour(keyed, "key", ["id"], step, {"beside": "id"})
+    found = with_neighbour(facts, "key", ["id"], step, {"beside": "id"})
     window = Window.partitionBy("key").orderBy("id")
-    assert_rows(found, keyed.withColumn("beside", F.lead("id", step).over(window)))
+    assert_rows(found, facts.withColumn("beside", F.lead("id", step).over(window)))
     assert largest_share(found) < 0.2
 
 
@@ -100,6 +100,20 @@ def test_numbering_and_running_totals_cross_range_boundaries(facts):
     assert_rows(result, expected)
 
 
+def test_losing_all_shuffle_output_halfway_changes_no_result(wide, facts):
+    dimension = wide.range(900).withColumn("key", F.col("id")).withColumnRenamed("id", "tag")
+    reshuffled = facts.repartition("id")
+    for result in (
+        skew.lookup(reshuffled, dimension, "key"),
+        with_neighbour(reshuffled, "key", ["id"], 1, {"beside": "id"}),
+    ):
+        expected, task_by_task = result.collect(), result.toLocalIterator()
+        first_half = list(islice(task_by_task, len(expected) // 2))
+        environment = wide.sparkContext._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert_rows([*first_half, *task_by_task], expected)
+
+
 def test_narrowing_to_a_batch_misses_no_key_and_keeps_few_others(wide):
     table, batch = wide.range(300_000), wide.range(0, 300_000, 3)
     kept = skew.likely_among(table, batch, "id")
@@ -142,7 +156,8 @@ def test_the_cancel_filter_reaches_the_scan(spark, sample_data):
 
 def test_pinned_rows_live_in_the_shared_checkpoint_folder(spark):
     files = pin(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert files and all(urlparse(shared).path in path for path in files)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
