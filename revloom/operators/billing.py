@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revloom.functions.dates import month_of
+from revloom.functions.dates import arrival, month_of
 from revloom.functions.measures import percent, total
 from revloom.operators.customers import owners
-from revloom.operators.ordering import with_neighbour
 from revloom.operators.skew import lookup, shuffle_width
-from revloom.operators.staging import latest_deliveries
+from revloom.operators.staging import latest_deliveries, with_replacement_time
 from revloom.operators.tables import union_all
 from revloom.operators.timeline import with_every_month
 from revloom.sources.schemas import INVOICE_STATUSES
@@ -118,10 +117,10 @@ def billing_restatement(invoices: DataFrame, window: ReportingWindow) -> DataFra
         month_of("invoice_date").alias("month_start"),
         F.when(F.col("status") == "paid", F.col("amount")).alias("paid"),
     )
-    spans = with_neighbour(deliveries, "invoice_id", ["loaded_at"], 1, {"replaced_at": "loaded_at"})
+    spans = with_replacement_time(deliveries, "invoice_id")
     closed_at = F.add_months("month_start", 1).cast("timestamp_ntz")
     final = F.col("invoice_id").isNotNull() & F.col("replaced_at").isNull()
-    closing = (F.col("loaded_at") < closed_at) & (final | (F.col("replaced_at") >= closed_at))
+    closing = (arrival() < closed_at) & (final | (F.col("replaced_at") >= closed_at))
     by_month = (
         with_every_month(spans.where(window.covers("month_start")), window)
         .groupBy(F.col("month_start").alias("month"))

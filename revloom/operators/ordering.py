@@ -68,17 +68,23 @@ def sequential_ids(
 
 
 def with_neighbour(
-    rows: DataFrame, key: str, order: Sequence[str], step: int, values: Mapping[str, str]
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    step: int,
+    values: Mapping[str, str],
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add columns from the row ``step`` places on (-1 is the previous row) within each ``key``.
 
     ``values`` maps each new column to the one it copies. Ordinary keys use a window. A window
     would put all rows of a hot key in one task, so those are numbered in parallel and joined to
-    their neighbour by number.
+    their neighbour by number. ``skewed_like`` is as for :func:`.skew.lookup`.
     """
     window = Window.partitionBy(key).orderBy(*order)
     windowed = {new: F.lead(source, step).over(window) for new, source in values.items()}
-    hot = None if is_small(rows) else hot_key_test(rows, [key])
+    profiled = rows if skewed_like is None else skewed_like
+    hot = None if is_small(profiled) else hot_key_test(profiled, [key])
     if hot is None:
         return rows.withColumns(windowed)
     crowd = numbered(rows.where(hot), [key, *order], "place")

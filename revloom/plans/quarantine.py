@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revloom.operators.ordering import with_neighbour
 from revloom.operators.skew import lookup
+from revloom.operators.staging import with_replacement_time
 from revloom.operators.tables import labelled_union
 from revloom.quality.checks import counted
 from revloom.session import concurrently
@@ -43,14 +43,13 @@ def triage_feed(
     and have a ``category`` that is null or ``accepted``.
     """
     outcome = (
-        F.when(F.isnotnull("delivered_again"), "duplicate")
+        F.when(F.isnotnull("replaced_at"), "duplicate")
         .when(F.isnull("known_version"), "bad_subscription")
         .when(~F.col(category).isin(*accepted), "bad_value")
         .otherwise("kept")
     )
-    in_order = with_neighbour(feed, key, ["loaded_at"], 1, {"delivered_again": key})
     known = _keys(versions, "subscription_id", "known_version")
-    checked = lookup(in_order, known, "subscription_id", skewed_like=feed)
+    checked = lookup(with_replacement_time(feed, key), known, "subscription_id", skewed_like=feed)
     return checked.select(*feed.columns, outcome.alias("outcome"))
 
 
