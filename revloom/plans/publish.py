@@ -30,6 +30,7 @@ class Extract:
     control: str
 
 
+# The extracts that the dashboard reads, under the names it knows them by.
 EXTRACTS = {
     "mrr_by_month": Extract("mart_mrr", ("month", "plan_name", "region"), "total_mrr"),
     "mrr_movements": Extract("mart_mrr_movements", ("month",), "net_new_mrr"),

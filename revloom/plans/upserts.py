@@ -111,7 +111,7 @@ class DeliveryTable:
         return current.select(*rows.columns)
 
     def last_change(self) -> tuple[DataFrame, DataFrame]:
-        """The rows that the last upsert added, and the rows that they replaced."""
+        """The rows that the last commit added, and the rows that they replaced."""
         rows = self.stored.last_written()
         replaced = rows.where(F.isnotnull("replaces")).select(self._key, "replaces.*")
         return rows.drop("replaces"), replaced

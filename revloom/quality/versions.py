@@ -17,23 +17,26 @@ def _owned(subscriptions: DataFrame) -> DataFrame:
     return subscriptions.where(F.col("customer_id").isNotNull())
 
 
-def _with_starts(subscriptions: DataFrame) -> DataFrame:
-    """The versions of customers who have several, each with the array of the customer's ``starts``.
-
-    Of two overlapping versions, one starts inside the other. A start is a day, the number of
-    versions beginning on it, and their ``reach``: the next day, or their end if they are empty or
-    reversed. The calendar therefore bounds the array, whatever the number of versions.
-    """
+def _periods(subscriptions: DataFrame) -> DataFrame:
+    """Versions with a definite end and a ``reach``: the day after the start, or an earlier end."""
     end = F.coalesce("valid_to", F.lit(date.max))
-    versions = _owned(subscriptions).select(
+    return _owned(subscriptions).select(
         "customer_id",
         "subscription_id",
         "valid_from",
         end.alias("valid_to"),
         F.least(end, F.date_add("valid_from", 1)).alias("reach"),
     )
-    starts = (
-        versions.groupBy("customer_id", F.col("valid_from").alias("day"), "reach")
+
+
+def _starts(periods: DataFrame) -> DataFrame:
+    """The array of ``starts`` of each customer who has several versions.
+
+    Of two overlapping versions, one starts inside the other. A start is a day, a reach and the
+    number of versions that share them, so the calendar bounds the array, not the versions.
+    """
+    return (
+        periods.groupBy("customer_id", F.col("valid_from").alias("day"), "reach")
         .agg(F.count("*").alias("versions"))
         .groupBy("customer_id")
         .agg(
@@ -43,7 +46,6 @@ def _with_starts(subscriptions: DataFrame) -> DataFrame:
         .where(F.col("versions") > 1)
         .drop("versions")
     )
-    return lookup(versions, starts, "customer_id", "inner")
 
 
 def _others_at(start: Column) -> Column:
@@ -60,7 +62,8 @@ def check_no_overlap(subscriptions: DataFrame, block_size: int = 100) -> DataFra
     overlaps and not the square of a customer's versions. Versions that share a start are split
     into blocks of about ``block_size``, which spreads their pairs over tasks.
     """
-    versions = _with_starts(subscriptions)
+    periods = _periods(subscriptions)
+    versions = lookup(periods, _starts(periods), "customer_id", "inner")
     blocks = F.ceil(F.col("start.versions") / block_size)
     overlapped = F.filter("starts", lambda start: _others_at(start) > 0)
     earlier = versions.withColumn("start", F.explode(overlapped)).select(
@@ -96,7 +99,8 @@ def check_no_overlap(subscriptions: DataFrame, block_size: int = 100) -> DataFra
 def count_overlaps(subscriptions: DataFrame) -> DataFrame:
     """One row with the number of pairs that :func:`check_no_overlap` lists, as ``failures``.
 
-    No pair is formed, so this stays cheap when a runaway account makes the list enormous.
+    No pair is formed and equal periods are counted together, so the calendar bounds the work on
+    a runaway account whose list would be enormous.
     """
 
     def add_halves(halves: Column, start: Column) -> Column:
@@ -104,7 +108,10 @@ def count_overlaps(subscriptions: DataFrame) -> DataFrame:
         return halves + _others_at(start) * F.when(seen_from_both_sides, 1).otherwise(2)
 
     halves = F.aggregate("starts", F.lit(0).cast("long"), add_halves)
-    return _with_starts(subscriptions).agg(F.shiftright(total(halves), 1).alias("failures"))
+    periods = _periods(subscriptions)
+    distinct = periods.groupBy("customer_id", "valid_from", "valid_to").count()
+    probes = lookup(distinct, _starts(periods), "customer_id", "inner", skewed_like=periods)
+    return probes.agg(F.shiftright(total(halves * F.col("count")), 1).alias("failures"))
 
 
 def check_scd2_contiguous(subscriptions: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ class CommittedTable:
         return self.read(self.folders()[-1:])
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to the table. Outside a stream, adding none commits nothing."""
         self._commit(rows, batch, keep_earlier=True)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -77,7 +77,11 @@ class CommittedTable:
         if self.holds(batch):
             return
         earlier, name = self._latest(), uuid4().hex
-        rows.write.parquet(f"{self._data}/{name}")
+        folder = f"{self._data}/{name}"
+        rows.write.parquet(folder)
+        only_adds_rows = keep_earlier and earlier["folders"] and batch is None
+        if only_adds_rows and self.read([folder]).isEmpty():
+            return
         self._journal.append(
             {
                 "schema": rows.schema.jsonValue(),

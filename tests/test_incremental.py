@@ -32,7 +32,7 @@ def test_invoice_batches_may_come_in_any_order_and_twice(spark, odd_data, tmp_pa
         InvoiceFact(spark, str(tmp_path)).upsert(batch, priced_versions(data))
     fact = InvoiceFact(spark, str(tmp_path))
     assert_matches_sql(fact.read(), odd_data, "invoice_fact_upsert")
-    assert fact.table.stored.last_written().isEmpty()
+    assert fact.table.stored.commits() == 3
 
 
 def test_any_delivery_replaces_a_row_loaded_without_an_arrival_time(spark, odd_data, tmp_path):
@@ -64,7 +64,7 @@ def test_change_batches_may_come_in_any_order_and_twice(spark, odd_data, tmp_pat
     for batch in scattered(Dataset(spark, odd_data).plan_changes):
         history.merge(batch)
     assert_matches_sql(history.read(), odd_data, "scd2_versions")
-    assert history.table.stored.last_written().isEmpty()
+    assert history.table.stored.commits() == 3
 
 
 def test_backdated_changes_split_revive_and_remove_versions(spark, tmp_path):
