@@ -7,9 +7,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from revloom import Dataset, ReportingWindow
+from revloom import DEFAULT_WINDOW, Dataset, ReportingWindow
 from revloom.operators import history, panel, timeline
 from revloom.operators import revenue as operators
+from revloom.quality import versions as version_checks
 from revloom.queries import billing, inputs, models, retention, revenue, versions
 from tests.books import TIDY_WINDOW, day
 from tests.comparison import assert_rows
@@ -120,6 +121,34 @@ def test_prices_with_cents_stay_exact(spark, tidy_data):
     assert june.ending_mrr == Decimal("159.97")
 
 
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        (models.customer_months, "month_start"),
+        (revenue.mrr_snapshot, "month"),
+        (revenue.daily_mrr, "day"),
+        (retention.cohort_retention, "active_month"),
+        (billing.billing_restatement, "month"),
+    ],
+)
+def test_a_shorter_window_shows_a_slice_of_the_longer_one(spark, odd_data, query, column):
+    window = ReportingWindow(day("2024-02-01"), day("2025-03-31"))
+    assert_rows(query(spark, odd_data, window), query(spark, odd_data).where(window.covers(column)))
+
+
+def test_any_change_log_gives_sound_versions_with_the_same_bridge(spark, odd_data):
+    derived = versions.scd2_versions(spark, odd_data)
+    derived = derived.withColumn("subscription_id", F.col("change_id").cast("string"))
+    assert_rows(version_checks.check_no_overlap(derived), [])
+    assert_rows(version_checks.check_scd2_current(derived), [])
+
+    priced = history.with_plan(derived, Dataset(spark, odd_data).plans)
+    runs = timeline.revenue_runs(derived.select("customer_id").distinct(), priced, DEFAULT_WINDOW)
+    tally = timeline.tally(runs, DEFAULT_WINDOW, "mrr", "prev_mrr")
+    bridge = operators.mrr_movements(tally, DEFAULT_WINDOW)
+    assert_rows(bridge, revenue.change_log_bridge(spark, odd_data))
+
+
 def test_runs_survive_unrolling_over_a_window_of_many_years(spark, odd_data):
     window = ReportingWindow(day("2014-03-01"), day("2030-02-01"))
     months = models.customer_months(spark, odd_data, window).where("is_active")

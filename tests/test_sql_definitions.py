@@ -16,8 +16,10 @@ SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "
 UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)")
 
 
-def _side_by_side(check, names):
-    """Tiny queries spend their time in planning, so several are checked at once."""
+def _side_by_side(request, check):
+    """Tiny queries spend their time in planning, so those selected are checked several at once."""
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {name: pool.submit(check, name) for name in names}
     pool.shutdown(cancel_futures=True)
@@ -32,18 +34,18 @@ def _compare(session, folder, name):
 
 
 @pytest.fixture(scope="module")
-def sample_checks(spark, sample_data):
-    yield from _side_by_side(lambda name: _compare(spark, sample_data, name), DEFINED)
+def sample_checks(request, spark, sample_data):
+    yield from _side_by_side(request, lambda name: _compare(spark, sample_data, name))
 
 
 @pytest.fixture(scope="module")
-def odd_checks(crowded, odd_data):
-    yield from _side_by_side(lambda name: _compare(crowded, odd_data, name), DEFINED)
+def odd_checks(request, crowded, odd_data):
+    yield from _side_by_side(request, lambda name: _compare(crowded, odd_data, name))
 
 
 @pytest.fixture(scope="module")
-def empty_results(spark, empty_data):
-    yield from _side_by_side(lambda name: QUERIES[name](spark, empty_data).collect(), QUERIES)
+def empty_results(request, spark, empty_data):
+    yield from _side_by_side(request, lambda name: QUERIES[name](spark, empty_data).collect())
 
 
 @pytest.mark.parametrize("name", DEFINED)
