@@ -15,7 +15,7 @@ from revloom.operators import skew
 from revloom.operators.ordering import numbered, with_neighbour
 from revloom.operators.tables import collect_summary
 from revloom.quality.versions import check_no_overlap, count_overlaps
-from revloom.queries import billing, models, revenue
+from revloom.queries import billing, models, quality, revenue
 from revloom.sources.storage import pin, scratch_folder
 from tests.books import day
 from tests.comparison import assert_matches_sql, assert_rows
@@ -129,7 +129,7 @@ def test_sifting_out_single_deliveries_is_exact_even_with_a_full_filter(
     session = spark.newSession()
     session.conf.set(skew.SMALL_TABLE_BYTES, 1000)
     session.conf.set(skew.HOT_KEY_ROWS, 100)
-    for query in (billing.billing_reconciliation, billing.billing_restatement):
+    for query in (quality.billing_reconciliation, billing.billing_restatement):
         result = query(session, odd_data)
         assert "LeftAnti" in plan_of(result)
         assert_matches_sql(result, odd_data, query.__name__)
