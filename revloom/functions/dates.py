@@ -13,9 +13,14 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def month_number(day: Column | str) -> Column:
+    """A number for ``day``'s month that goes up by one with each calendar month."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def months_apart(earlier: Column | str, later: Column | str) -> Column:
     """Calendar months between two dates, so 31 January to 1 February is one month."""
-    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+    return month_number(later) - month_number(earlier)
 
 
 def live_on(day: Column | date) -> Column:

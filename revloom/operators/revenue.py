@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revloom.functions.dates import periods_of
+from revloom.functions.dates import month_number, periods_of
 from revloom.functions.measures import percent, rounded_ratio, total
 from revloom.operators import timeline
 from revloom.window import ReportingWindow, shift_month
@@ -125,7 +125,7 @@ def run_rate(bridge: DataFrame) -> DataFrame:
 
 def mrr_growth(bridge: DataFrame, months: int = 12) -> DataFrame:
     """Each month's MRR against that of ``months`` earlier. The bridge has one row per month."""
-    phase = (F.year("month") * 12 + F.month("month")) % months
+    phase = month_number("month") % months
     earlier = F.lag("ending_mrr").over(Window.partitionBy(phase).orderBy("month"))
     paired = bridge.select("month", "ending_mrr", earlier.alias("prior_year_mrr"))
     gain = F.col("ending_mrr") - F.col("prior_year_mrr")

@@ -27,14 +27,14 @@ def load_raw(files: DataFrame, folder: str) -> dict[str, DataFrame]:
     """
     parsed = uploads.parse_files(files).persist()
     try:
-        # Written first and alone, this fills the cache that the other six then share.
-        receipts = materialize({"file_receipts": uploads.file_receipts(parsed)}, folder)
+        # The first write fills the cache. A file gets its receipt once its records are stored.
+        stored = materialize({"rejected_files": uploads.rejected_files(parsed)}, folder)
         tables = {
             f"raw_{name}": stage(uploads.table_records(parsed, name), name)
             for name in SOURCE_SCHEMAS
         }
-        tables["rejected_files"] = uploads.rejected_files(parsed)
-        stored = receipts | materialize(tables, folder)
+        stored |= materialize(tables, folder)
+        stored |= materialize({"file_receipts": uploads.file_receipts(parsed)}, folder)
     finally:
         parsed.unpersist()
     if not stored["rejected_files"].isEmpty():

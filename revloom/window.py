@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from revloom.functions.dates import months_apart
+from revloom.functions.dates import month_number
 
 
 def shift_month(day: date, months: int) -> date:
@@ -60,7 +60,7 @@ class ReportingWindow:
 
     def position(self, day: Column | str) -> Column:
         """The number of ``day``'s month, counting the window's first month as 0."""
-        return months_apart(F.lit(self.first_month), day)
+        return month_number(day) - (self.start.year * 12 + self.start.month)
 
     def month_at(self, position: Column | str) -> Column:
         """The first day of the month with the given number."""
