@@ -6,7 +6,7 @@ Paths go through Hadoop's file system layer, so they may be local, HDFS or objec
 from __future__ import annotations
 
 import json
-import tempfile
+import os
 from bisect import bisect_left
 from collections.abc import Mapping
 from functools import partial
@@ -16,12 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revloom.session import concurrently
 
+LOCAL_SCRATCH_DIR = "REVLOOM_LOCAL_SCRATCH_DIR"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme that Spark would assume, for code that opens it by other means."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     filesystem, location = _locate(spark, path)
@@ -43,8 +51,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="revloom-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_SCRATCH_DIR) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
