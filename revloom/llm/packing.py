@@ -184,11 +184,10 @@ def pack_documents(
             pools = _pools(pieces(own), pool_windows * capacity)
             yield from _place(pools, capacity, partition * _SEQUENCES_PER_PARTITION)
 
-    return docs.select(
-        F.col("doc_id").cast("long"),
-        F.col("text").cast("string"),
-        F.spark_partition_id().alias("partition"),
-    ).mapInArrow(run, PIECES)
+    # Without a generator below it, the partition number of an in-memory table is folded to 0.
+    doc_id = F.explode(F.array(F.col("doc_id").cast("long"))).alias("doc_id")
+    texts = docs.select(doc_id, F.col("text").cast("string"))
+    return texts.withColumn("partition", F.spark_partition_id()).mapInArrow(run, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
