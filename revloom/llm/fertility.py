@@ -29,7 +29,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_piece", "chars_per_byte_token", "fallback_share", "relative_entropy")
 
 # How byte-level vocabularies split text before they merge.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 # Scripts by the first UTF-8 byte of their letters.
 _SCRIPTS = {
@@ -118,7 +118,7 @@ class _Meter:
         lines = map(bytes.split, self._byte_ranks.splitlines())
         ranks = {b64decode(token): int(rank) for token, rank in lines}
         encode = tiktoken.Encoding(
-            "bytes", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+            "bytes", pat_str=_BYTE_SPLIT, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
         self._byte_tokens = WordTokenizer(lambda words: (encode(f" {word}") for word in words))
 

@@ -152,9 +152,10 @@ class VectorIndex:
                 "query_id long, vec_id long, score double",
             )
         )
-        rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(-F.col("score"), "vec_id"))
-        ranked = hits.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k).distinct()
+        # A row found in several tables has the same score and so the same rank each time.
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.dense_rank().over(nearest_first).alias("rank")
+        return hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
 def build_index(

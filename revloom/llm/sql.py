@@ -25,8 +25,8 @@ WITH parts AS (
             WHERE ends_with('.' || u.host, '.' || s.host) AND starts_with(u.path, s.path)) AS site,
            (SELECT max({'size': length(pattern), 'name': pattern})
             FROM patterns
-            WHERE regexp_replace(' ' || u.host || u.path || u.query || ' ', '[^A-Za-z0-9]', ' ', 'g')
-                  LIKE words) AS spam
+            WHERE regexp_replace(' ' || u.host || u.path || u.query || ' ',
+                                 '[^A-Za-z0-9]', ' ', 'g') LIKE words) AS spam
     FROM urls u
 )
 SELECT page_id, host, path, site.name AS rule,

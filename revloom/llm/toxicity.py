@@ -1,6 +1,6 @@
 """Find toxic sentences when only whole documents are labelled.
 
-A document is a bag of sentences. Each sentence has a logistic score over its *cues*, which are words
+A document is a bag of sentences. Each sentence has a logistic score over its *cues*: telling words
 and stems (``idiot-``), and the document is toxic unless every sentence is harmless (a noisy-or).
 Training on that rule pushes the blame onto the few sentences that explain the label, so one insult
 is not diluted by a long text. Scoring is one pass without a shuffle.
@@ -240,7 +240,7 @@ def fit_toxicity_model(
     marks = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     chosen = balanced_sample(marks, "toxic", F.xxhash64("doc_id", F.lit(seed)), max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    once = labelled.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
+    once = labelled.groupBy("doc_id").agg(F.min("text"), F.max("toxic")).toDF(*labelled.columns)
     examples = pin(_without_near_copies(pin(once)))
     cues = _candidate_cues(examples, max_cues)
     if not cues:
