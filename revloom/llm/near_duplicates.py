@@ -105,11 +105,16 @@ def _labels(sets: DataFrame, candidates: DataFrame, hashing: TensoredMinHash) ->
     return compared.union(candidates.where(~follows).select(*kept, "node"))
 
 
-def _cells(profiles: DataFrame, labels: DataFrame, block_shingles: int) -> DataFrame:
-    """The ``nodes`` of each bucket with different labels, by block.
+def _union(lists: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(lists))).alias(lists)
 
-    A cell ``dissents`` if one of its nodes lacks the label of the bucket's head. Nodes with one
-    leader are neighbours, the linked ones first, so that dissent is confined to few blocks.
+
+def _parties(profiles: DataFrame, labels: DataFrame, block_shingles: int) -> DataFrame:
+    """The ``nodes`` of buckets with different labels, by block and label.
+
+    A party has ``agreed`` with the buckets whose head has its label, and ``disputed`` the others.
+    Nodes with one leader are neighbours, the linked ones first, which confines dissent to few
+    blocks. The size of a block bounds every list.
     """
     members = _by_bucket(lookup(profiles, labels, "node", "inner"))
     unsettled = pin(
@@ -118,38 +123,49 @@ def _cells(profiles: DataFrame, labels: DataFrame, block_shingles: int) -> DataF
         .toDF("bucket", "head_label", "mixed")
         .where("mixed")
     )
-    stance = F.struct("bucket", (F.col("label") != F.col("head_label")).alias("dissents"))
+    agrees, bucket = F.col("label") == F.col("head_label"), F.col("bucket")
     involved = (
         lookup(members, unsettled, "bucket", "inner")
         .groupBy("node", "leader", "label", (F.col("n_shingles") + _NODE_WEIGHT).alias("weight"))
-        .agg(F.collect_list(stance).alias("stances"))
+        .agg(
+            F.collect_list(F.when(agrees, bucket)).alias("agreed"),
+            F.collect_list(F.when(~agrees, bucket)).alias("disputed"),
+        )
     )
     order = ["leader", F.col("label") != F.col("leader"), "node"]
     block = F.call_function("div", F.col("before"), F.lit(block_shingles)).alias("block")
     return (
         numbered(involved, order, "place", {"before": "weight"})
-        .select("node", block, F.inline("stances"))
-        .groupBy("bucket", "block")
-        .agg(F.array_sort(F.collect_list("node")), F.max("dissents"))
-        .toDF("bucket", "block", "nodes", "dissents")
+        .groupBy(block, "label")
+        .agg(F.collect_list("node").alias("nodes"), _union("agreed"), _union("disputed"))
     )
 
 
-def _visits(cells: DataFrame) -> DataFrame:
-    """Each node with its ``block`` and each block that it must ``meet``.
+def _visits(parties: DataFrame) -> DataFrame:
+    """Each node with its ``label``, its ``block`` and each block that it must ``meet``.
 
-    Cells of a bucket meet if either dissents. Those that agree are never paired with each other.
+    The parties of one block in one bucket are a cell. Cells of a bucket meet if either dissents,
+    so those that agree are never paired with each other.
     """
     dissents = F.col("dissents")
+    cells = pin(
+        parties.select("*", F.posexplode(F.array("agreed", "disputed")).alias("side", "buckets"))
+        .withColumn("bucket", F.explode("buckets"))
+        .groupBy("bucket", "block")
+        .agg(F.array_sort(F.collect_list("label")), F.max("side") == 1)
+        .toDF("bucket", "block", "labels", "dissents")
+    )
     hosts = cells.select("bucket", F.col("block").alias("meet"), dissents)
     to_dissent = cells.join(hosts.where(dissents).drop("dissents"), "bucket")
     from_dissent = cells.where(dissents).join(hosts.where(~dissents).drop("dissents"), "bucket")
-    return (
+    trips = (
         to_dissent.unionByName(from_dissent)
         .groupBy("block", "meet")
-        .agg(F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes"))
-        .select("block", "meet", F.explode("nodes").alias("node"))
+        .agg(_union("labels"))
+        .select("block", "meet", F.explode("labels").alias("label"))
     )
+    travellers = lookup(trips, parties.drop("agreed", "disputed"), ["block", "label"], "inner")
+    return travellers.select("block", "meet", "label", F.explode("nodes").alias("node"))
 
 
 def _links(
@@ -163,8 +179,7 @@ def _links(
     sets = pin(annotate(chosen, kept, "text", hashing.expand, expanded))
     labels = pin(_labels(sets, candidates, hashing))
 
-    visits = _visits(pin(_cells(profiles, labels, block_shingles)))
-    visits = pin(lookup(visits, labels.select("node", "label"), "node", "inner"))
+    visits = pin(_visits(pin(_parties(profiles, labels, block_shingles))))
     tile = F.least("block", "meet").alias("low"), F.greatest("block", "meet").alias("high")
     across = (
         lookup(sets, visits, "node", "inner")
