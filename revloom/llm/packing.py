@@ -7,8 +7,10 @@ no source or group of copies can crowd a task, and a lost task is simply run aga
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import groupby
 from pathlib import Path
@@ -30,7 +32,8 @@ PIECES = (
 
 _SEQUENCES_PER_PARTITION = 2**33
 _PUNCTUATION_AFTER_LETTER = r"(\pL)([!#$%&)*,.:;?])"
-_SPACING_PROBE = " One two,  it's\n3\tfour.\r\n\nA! b# c$ d% e& f) g* h: i; j? "
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PROBE = " OneÉß two,  it's\n3\tfour.\r\n\nA! b# c$ d% e& f) g* h: i; j? "
 
 
 @dataclass
@@ -86,23 +89,42 @@ def _loose_words(texts: pa.Array) -> Words:
     return Words.of(pc.replace_substring_regex(texts, _PUNCTUATION_AFTER_LETTER, r"\1 \2"))
 
 
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """A function from a word to its ids that takes plain Latin words straight to the model.
+
+    Normalising and splitting cost more than the merges, and for such words go letter by letter.
+    """
+    normalised, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    letters, merged = filter(_LATIN_WORD.match, map(chr, range(256))), tokenizer.model.tokenize
+    spelling = {ord(c): "".join(part for part, _ in split(normalised(c))) for c in letters}
+
+    def encode(word: str) -> list[int]:
+        if _LATIN_WORD.fullmatch(word):
+            return [token.id for token in merged(word.translate(spelling))]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return encode
+
+
 def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to their ids end to end and the offsets that delimit them.
 
     A tokenizer that drops white space and parts words from their punctuation gives the same ids
-    word by word, so it is asked only about words that are new.
+    word by word, so it is asked only about words that are new. A probe tells whether it does.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = pa.array(encode(texts.to_pylist()), pa.large_list(pa.uint32()))
+        encoded = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        ids = pa.array([each.ids for each in encoded], pa.large_list(pa.uint32()))
         return ids.values.to_numpy(), ids.offsets.to_numpy()
 
-    by_word, probe = WordTokenizer(encode), pa.array([_SPACING_PROBE])
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return whole
+    by_word = WordTokenizer(partial(map, _word_encoder(tokenizer)))
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = pa.array([_PROBE, *added])
     if not np.array_equal(by_word(_loose_words(probe))[0], whole(probe)[0]):
         return whole
     return lambda texts: by_word(_loose_words(texts))
