@@ -6,26 +6,20 @@ the customer-months to those counts in one pass, and the iterations never touch
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revloom.functions.dates import months_apart
 from revloom.functions.measures import total
-from revloom.operators.tables import small_table
+from revloom.learning.convergence import fit_to_tolerance
 from revloom.sources.storage import pin
 
 FEATURES = ("prev_mrr", "early", "employee_size_band")
 
-_MOST_ITERATIONS = 200
-_SETTLED = 1e-8
-
 
 def hazard_counts(tally: DataFrame, early_months: int = 3) -> DataFrame:
     """Customer-months that began with MRR, and how many ended without, per feature combination.
@@ -44,65 +38,34 @@ def hazard_counts(tally: DataFrame, early_months: int = 3) -> DataFrame:
     )
 
 
-def _indicators(rows: Sequence[Row]) -> np.ndarray:
-    """One 0/1 column per value of each feature. Each feature's columns add up to the intercept."""
-    values = dict.fromkeys((name, row[name]) for name in FEATURES for row in rows)
-    return np.array([[row[name] == value for name, value in values] for row in rows], dtype=float)
+def _limit(feature: str) -> Column:
+    """0 or 1 in a category that never or always churns, whose coefficient has no finite value."""
+    category = Window.partitionBy(feature)
+    churned, observations = (F.sum(name).over(category) for name in ("churned", "observations"))
+    return F.when(churned == 0, 0.0).when(churned == observations, 1.0)
 
 
-def _fit_rates(design: np.ndarray, trials: np.ndarray, hits: np.ndarray) -> np.ndarray:
-    """Maximum-likelihood rates by Newton's method with step halving.
+def churn_hazard_model(counts: DataFrame) -> DataFrame:
+    """Add ``fitted_rate`` to :func:`hazard_counts`, from an unpenalised additive logistic model.
 
-    Working on the log-odds, with least squares for each step, copes with redundant columns and
-    with categories whose coefficient has no finite value.
+    Combinations whose rate is a known limit say nothing about the others and stay out of the fit.
     """
-
-    def loss(log_odds: np.ndarray) -> float:
-        return hits @ np.logaddexp(0, -log_odds) + (trials - hits) @ np.logaddexp(0, log_odds)
-
-    log_odds, rates = np.zeros(len(trials)), np.full(len(trials), 0.5)
-    for _ in range(_MOST_ITERATIONS):
-        spread = np.sqrt(trials * np.maximum(rates * (1 - rates), 1e-12))
-        residuals = (hits - trials * rates) / spread
-        step = design @ np.linalg.lstsq(design * spread[:, None], residuals, rcond=None)[0]
-        while loss(log_odds + step) > loss(log_odds) * (1 + 1e-12):
-            step /= 2
-        log_odds += step
-        previous, rates = rates, np.exp(-np.logaddexp(0, -log_odds))
-        if np.abs(rates - previous).max() < _SETTLED:
-            break
-    return rates
-
-
-def _fit_on_cluster(counts: DataFrame) -> DataFrame:
-    """The same model by MLlib, for features with too many values to solve in one place."""
+    cells = pin(counts.withColumn("fitted_rate", F.coalesce(*map(_limit, FEATURES))))
+    if cells.where(F.isnull("fitted_rate")).isEmpty():
+        return cells
     texts, places, flags = ([f"{name}_{stage}" for name in FEATURES] for stage in range(3))
-    encoded = counts.withColumns(
+    named = cells.withColumns(
         {text: F.to_json(F.struct(name)) for name, text in zip(FEATURES, texts)}
     )
-    outcomes = F.array(F.col("observations") - F.col("churned"), "churned")
     stages = [
         StringIndexer(inputCols=texts, outputCols=places),
         OneHotEncoder(inputCols=places, outputCols=flags, handleInvalid="keep"),
         VectorAssembler(inputCols=flags, outputCol="features"),
-        LogisticRegression(family="binomial", weightCol="weight", maxIter=1000, tol=1e-12),
     ]
-    examples = encoded.select("*", F.posexplode(outcomes).alias("label", "weight"))
-    scored = Pipeline(stages=stages).fit(examples).transform(encoded)
-    rate = vector_to_array(F.col("probability"))[1]
+    encoded = Pipeline(stages=stages).fit(named).transform(named)
+    outcomes = F.posexplode(F.array(F.col("observations") - F.col("churned"), "churned"))
+    examples = encoded.where(F.isnull("fitted_rate")).select("*", outcomes.alias("label", "weight"))
+    regression = LogisticRegression(family="binomial", weightCol="weight", tol=1e-12)
+    scored = fit_to_tolerance(regression, examples).transform(encoded)
+    rate = F.coalesce("fitted_rate", vector_to_array(F.col("probability"))[1])
     return scored.select(*counts.columns, rate.alias("fitted_rate"))
-
-
-def churn_hazard_model(counts: DataFrame, direct_limit: int = 2000) -> DataFrame:
-    """Add ``fitted_rate`` to :func:`hazard_counts`, from an unpenalised additive logistic model.
-
-    Up to ``direct_limit`` combinations are solved directly, which takes no job per iteration.
-    """
-    rows = counts.take(direct_limit + 1)
-    if len(rows) > direct_limit:
-        return _fit_on_cluster(pin(counts))
-    trials = np.array([row.observations for row in rows], dtype=float)
-    hits = np.array([row.churned for row in rows], dtype=float)
-    rates = _fit_rates(_indicators(rows), trials, hits) if rows else []
-    fitted = [(*row, rate) for row, rate in zip(rows, rates)]
-    return small_table(counts.sparkSession, fitted, f"{counts.schema.toDDL()}, fitted_rate double")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from revloom.functions.dates import live_on, loaded_before
 from revloom.functions.measures import or_zero, total
+from revloom.learning.convergence import fit_to_tolerance
 from revloom.operators.billing import has_status
 from revloom.operators.customers import SEGMENT_COLUMNS, with_first_cancel
 from revloom.operators.staging import latest_deliveries
@@ -24,8 +24,6 @@ _SETTLING_DAYS = 120
 _PRIOR_INVOICES, _USUAL_FAILURE_RATE = 10, 0.05
 # The ridge penalty, as a weight against the summed loss, so that it fades as data grows.
 _PENALTY = 10.0
-# Each iteration is a pass over the customers, and the scores settle within this many.
-_ITERATIONS = 20
 
 
 def _payment_record(invoices: DataFrame, day: date) -> DataFrame:
@@ -97,9 +95,7 @@ def score_churn_risk(training: DataFrame, scoring: DataFrame) -> DataFrame:
     if churn_rate in (None, 0.0, 1.0):
         return scoring.select("customer_id", "churned", F.lit(churn_rate or 0.0).alias("risk"))
     hasher = FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=2**13)
-    regression = LogisticRegression(
-        regParam=_PENALTY / size, standardization=False, maxIter=_ITERATIONS
-    )
-    model = Pipeline(stages=[hasher, regression]).fit(examples)
-    risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(scoring).select("customer_id", "churned", risk.alias("risk"))
+    regression = LogisticRegression(regParam=_PENALTY / size, standardization=False)
+    model = fit_to_tolerance(regression, hasher.transform(examples))
+    risk = vector_to_array(F.col("probability"))[1].alias("risk")
+    return model.transform(hasher.transform(scoring)).select("customer_id", "churned", risk)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,9 +11,9 @@ from pyspark.sql import functions as F
 
 from revloom.sources.storage import pin
 
+logger = logging.getLogger(__name__)
+
 _ATTEMPTS = 8
-# With few points the parallel start can draw too few centres; a random start never does.
-_FEW_POINTS = 200
 
 
 def _features() -> list[Column]:
@@ -33,16 +35,12 @@ def _standardised(payments: DataFrame) -> tuple[Column, float]:
 
 
 def _fit(points: DataFrame, segments: int, scatter: float) -> KMeansModel:
-    """The first fit that uses every segment and explains half the variance, or else the best."""
-    size = points.count()
-    means = KMeans(
-        k=min(segments, size),
-        weightCol="count",
-        initMode="random" if size <= _FEW_POINTS else "k-means||",
-        initSteps=segments,
-        maxIter=200,
-        tol=1e-3,
-    )
+    """The first fit that uses every segment and explains half the variance.
+
+    Some data allows none. The best attempt is then returned, with a warning.
+    """
+    clusters = min(segments, points.count())
+    means = KMeans(k=clusters, weightCol="count", initSteps=segments, maxIter=200, tol=1e-3)
     attempts = []
     for seed in range(_ATTEMPTS):
         model = means.setSeed(seed).fit(points)
@@ -50,7 +48,10 @@ def _fit(points: DataFrame, segments: int, scatter: float) -> KMeansModel:
         if not unused and model.summary.trainingCost <= scatter / 2:
             return model
         attempts.append((unused, model.summary.trainingCost, seed, model))
-    return min(attempts)[-1]
+    unused, cost, _, model = min(attempts)
+    message = "The best of %d segmentations leaves %.0f%% of the variance and %d segments unused"
+    logger.warning(message, _ATTEMPTS, 100 * cost / scatter, unused)
+    return model
 
 
 def customer_segments(payments: DataFrame, segments: int = 5) -> DataFrame:

@@ -42,6 +42,8 @@ class PriceChain:
         )
         rows = collect_summary(routes, _MOST_LEVELS**2, "pairs of price levels")
         states = sorted({0} | {row.mrr for row in rows})
+        if len(states) > _MOST_LEVELS:
+            raise ValueError(f"Expected at most {_MOST_LEVELS} price levels")
         place = {level: index for index, level in enumerate(states)}
         taken = np.zeros((len(states), len(states)), dtype=np.int64)
         now = np.zeros(len(states))

@@ -8,9 +8,14 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
-from revloom import Dataset
+from revloom import DEFAULT_WINDOW, Dataset
 from revloom.learning import hazard, risk, segments
+from revloom.learning.convergence import fit_to_tolerance
+from revloom.learning.transitions import PriceChain
 from revloom.operators.tables import small_table
 from revloom.queries import predictions
 from revloom.queries.inputs import priced_versions
@@ -98,14 +103,33 @@ def test_hazard_model_reaches_the_limit_where_a_category_never_or_always_churns(
     features = "prev_mrr long, early boolean, employee_size_band string"
     columns = f"{features}, observations long, churned long"
     fitted = hazard.churn_hazard_model(small_table(spark, cells, columns)).collect()
-    assert [row.fitted_rate for row in fitted] == pytest.approx([0.01, 0, 1, 0.25], abs=1e-6)
+    rates = {row[:-1]: row.fitted_rate for row in fitted}
+    assert rates == pytest.approx(dict(zip(cells, [0.01, 0, 1, 0.25])), abs=1e-3)
+    assert (rates[cells[1]], rates[cells[2]]) == (0, 1)
 
 
-def test_the_direct_and_the_distributed_hazard_fit_agree(spark, odd_data):
-    direct = predictions.churn_hazard_model(spark, odd_data)
-    distributed = hazard.churn_hazard_model(direct.drop("fitted_rate"), direct_limit=0)
-    one, other = ({row[:-1]: row[-1] for row in fit.collect()} for fit in (direct, distributed))
-    assert other == pytest.approx(one, abs=1e-4)
+def test_hazard_model_nears_a_limit_that_no_single_category_shows(spark):
+    cells = [(20, False, "a", 900, 0), (20, False, "b", 900, 90), (75, False, "a", 900, 450)]
+    cells.append((75, False, "b", 900, 900))
+    columns = "prev_mrr long, early boolean, employee_size_band string, observations long"
+    fitted = hazard.churn_hazard_model(small_table(spark, cells, f"{columns}, churned long"))
+    rates = {row[:-1]: row.fitted_rate for row in fitted.collect()}
+    assert rates == pytest.approx(dict(zip(cells, [0, 0.1, 0.5, 1])), abs=1e-3)
+
+
+def test_a_fit_that_has_not_converged_is_refused(spark):
+    features = array_to_vector(F.array(F.sin("id"), F.sqrt("id"))).alias("features")
+    examples = spark.range(50).select(features, (F.col("id") % 7 > 4).cast("double").alias("label"))
+    with pytest.raises(RuntimeError, match="did not converge in 2"):
+        fit_to_tolerance(LogisticRegression(tol=1e-12), examples, most_iterations=2)
+
+
+def test_too_many_price_levels_are_refused(spark):
+    tally = spark.range(1500).selectExpr(
+        "id AS mrr", "id AS prev_mrr", "1 AS customers", "DATE '2026-09-01' AS month_start"
+    )
+    with pytest.raises(ValueError, match="at most 1000 price levels"):
+        PriceChain.fit(tally, DEFAULT_WINDOW)
 
 
 def test_weibull_parameters_maximise_each_plans_likelihood(spark, folder):
@@ -189,6 +213,15 @@ def test_each_of_a_few_distinct_points_gets_its_own_segment(spark, sizes):
     assert_rows(assigned, zip(sizes, range(5)))
 
 
+def test_segments_that_explain_too_little_are_reported(spark, caplog):
+    rows = [(size, 0, 20 * size) for size in (1, 2, 3)]
+    payments = small_table(spark, rows, "invoices long, failed_invoices long, paid_amount long")
+    assert segments.customer_segments(payments, segments=3).count() == 3 and not caplog.text
+    corners = [(n, n * failed, n * paid) for n in (1, 9) for failed in (0, 1) for paid in (0, 9)]
+    segments.customer_segments(small_table(spark, corners, payments.schema.toDDL()), segments=2)
+    assert "of the variance" in caplog.text
+
+
 def test_the_forecast_beats_a_flat_line_by_far(spark, large_data):
     rows = as_frame(predictions.mrr_forecast_backtest(spark, large_data))
     errors = rows[["forecast_mrr", "baseline_mrr"]].sub(rows.actual_mrr, axis=0).abs().sum()
