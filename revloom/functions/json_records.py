@@ -1,4 +1,9 @@
-"""Strict reading of JSON arrays of objects with Spark's own parser."""
+"""Strict reading of JSON arrays of objects with Spark's own parser.
+
+Every value is read as text, so that none can fail to fit. To keep their kinds apart and their
+spelling intact, tokens are *marked* first: the string ``"a"`` becomes ``"|a"``, keys included, and
+the number ``1.50`` becomes ``"1.50|"``.
+"""
 
 from __future__ import annotations
 
@@ -6,31 +11,40 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+ANY_RECORD = T.MapType(T.StringType(), T.StringType())
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_READ_AS_TEXT = (T.StringType, T.DateType)
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_TOKEN = rf'"({_CHARACTERS})"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)'
+_MARKED_TOKEN = rf'(")\|({_CHARACTERS}")|"([^"|]++)\|"'
 
 
 def parse_upload(body: Column, record: T.DataType) -> Column:
     """Parse a file's text. Give the result a name, then pass it to :func:`records_of`.
 
     Spark's parser takes a lone object for an array and ignores whatever follows the first value.
-    Wrapping the text in an object that ends with the text's own hash closes both holes: the hash
-    is only reached when the text was exactly one complete value.
+    So the text is wrapped in an object that ends with the text's own hash. The text was exactly one
+    complete value if the hash is reached and the object has gained no other key.
     """
-    seal = F.xxhash64(body).cast("string")
-    wrapped = F.concat(F.lit('{"records":'), body, F.lit(',"seal":'), seal, F.lit("}"))
+
+    def wrapped(text: Column) -> Column:
+        seal = F.xxhash64(body).cast("string")
+        return F.concat(F.lit('{"records":'), text, F.lit(',"seal":'), seal, F.lit("}"))
+
     envelope = (
         T.StructType()
         .add("records", T.ArrayType(record))
         .add("seal", T.LongType())
         .add("unreadable", T.StringType())
     )
-    return F.from_json(wrapped, envelope, _STRICT)
+    alone = F.json_object_keys(wrapped(body)) == F.lit(["records", "seal"])
+    marked = F.regexp_replace(body, _TOKEN, '"$2|$1"')
+    return F.when(alone, F.from_json(wrapped(marked), envelope, _STRICT))
 
 
 def records_of(parsed: Column, body: Column) -> Column:
@@ -40,13 +54,14 @@ def records_of(parsed: Column, body: Column) -> Column:
     return F.when(whole & F.forall(records, lambda record: record.isNotNull()), records)
 
 
+def marked_key(name: str) -> str:
+    """The key under which a parsed record holds the field ``name``."""
+    return f"|{name}"
+
+
 def tolerant_type(schema: T.StructType) -> T.StructType:
     """A record type with ``schema``'s fields that no JSON value can fail to fit."""
-    record = T.StructType()
-    for field in schema:
-        as_text = isinstance(field.dataType, _READ_AS_TEXT)
-        record.add(field.name, T.StringType() if as_text else T.VariantType())
-    return record
+    return T.StructType([T.StructField(marked_key(name), T.StringType()) for name in schema.names])
 
 
 def iso_date(text: Column) -> Column:
@@ -54,26 +69,58 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
+def _string(value: Column) -> Column:
+    return F.when(value.startswith("|"), F.substr(value, F.lit(2)))
+
+
+def _number(value: Column) -> Column:
+    return F.when(~value.startswith("|") & value.endswith("|"), F.substring_index(value, "|", 1))
+
+
+def text_of(value: Column) -> Column:
+    """A parsed string or key as it is, and any other value as JSON with its numbers as written."""
+    nested = F.regexp_replace(value, _MARKED_TOKEN, "$1$2$3")
+    return F.coalesce(_string(value), _number(value), nested)
+
+
 def typed_value(value: Column, wanted: T.DataType) -> Column:
-    """Narrow a field of a :func:`tolerant_type` record. Misfits become null, never coerced."""
+    """Narrow a parsed value. Misfits become null, and are never coerced."""
     if isinstance(wanted, T.StringType):
-        return value
+        return text_of(value)
     if isinstance(wanted, T.DateType):
-        return iso_date(value)
-    fits = F.schema_of_variant(value) == wanted.simpleString().upper()
-    return F.when(fits, value.try_cast(wanted))
+        return iso_date(_string(value))
+    if isinstance(wanted, T.BooleanType):
+        return F.when(value.isin("true", "false"), value == "true")
+    if isinstance(wanted, T.NumericType):
+        return _number(value).try_cast(wanted)
+    members = F.from_json(value, wanted)
+    if isinstance(wanted, T.ArrayType):
+        return F.transform(members, text_of)
+    return F.map_from_entries(F.transform(fields_of(members), _plain_entry))
+
+
+def _plain_entry(entry: Column) -> Column:
+    return F.struct(text_of(entry["key"]), text_of(entry["value"]))
+
+
+def fields_of(record: Column) -> Column:
+    """An ``ANY_RECORD``'s (key, value) entries. Of a key written twice, the last value counts."""
+    keys, entries = F.map_keys(record), F.map_entries(record)
+    last_ones = F.filter(
+        entries,
+        lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]),
+    )
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_ones)
 
 
-def value_kind(value: Column, variant_type: Column) -> Column:
-    """The narrowest column type for a variant, given its ``schema_of_variant``; null for null."""
-    # Whole numbers too long for 64 bits are held as decimals of 19 or more digits.
-    whole = (variant_type == "BIGINT") | variant_type.rlike(r"\ADECIMAL\((19|[23][0-9]),0\)")
-    text = F.when(iso_date(value.try_cast("string")).isNull(), "string").otherwise("date")
+def value_kind(value: Column) -> Column:
+    """The narrowest column type for a parsed value, going by how it is written; null for null."""
+    text = F.when(iso_date(_string(value)).isNull(), "string").otherwise("date")
     return (
-        F.when(variant_type == "STRING", text)
-        .when(whole, "bigint")
-        .when(variant_type == "BOOLEAN", "boolean")
-        .when(variant_type.startswith("ARRAY"), "array")
-        .when(variant_type.startswith("OBJECT"), "struct")
-        .when(variant_type != "VOID", "double")
+        F.when(value.startswith("|"), text)
+        .when(value.startswith("["), "array")
+        .when(value.startswith("{"), "struct")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike("[.eE]"), "double")
+        .when(value.isNotNull(), "bigint")
     )

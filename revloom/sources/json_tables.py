@@ -6,21 +6,35 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from revloom.functions.json_records import iso_date
 from revloom.session import concurrently
 from revloom.sources.schemas import SOURCE_SCHEMAS
 
 
+def _with_dates(rows: DataFrame) -> DataFrame:
+    """Turn the text columns that hold nothing but yyyy-MM-dd dates into dates."""
+    plain = rows.toDF(*[f"c{place}" for place in range(len(rows.columns))])
+    dates = {name: iso_date(F.col(name)) for name, kind in plain.dtypes if kind == "string"}
+    if not dates:
+        return rows
+    fit = [F.bool_and(F.when(F.isnotnull(name), day.isNotNull())) for name, day in dates.items()]
+    dated = {name: dates[name] for name, fits in zip(dates, plain.agg(*fit).first()) if fits}
+    return plain.withColumns(dated).toDF(*rows.columns)
+
+
 def read_json_table(
     spark: SparkSession, path: str, schema: StructType | None = None, lines: bool = False
 ) -> DataFrame:
     """Read files that each hold one array of objects or, with ``lines``, one object per line.
 
-    Types are inferred if no schema is given. Malformed input fails the read; to set bad files
-    aside instead, use :mod:`revloom.sources.uploads`.
+    Types, dates included, are inferred from all values if no schema is given. Malformed input fails
+    the read; to set bad files aside instead, use :mod:`revloom.sources.uploads`.
     """
-    return spark.read.json(path, schema=schema, multiLine=not lines, mode="FAILFAST")
+    rows = spark.read.json(path, schema=schema, multiLine=not lines, mode="FAILFAST")
+    return _with_dates(rows) if schema is None else rows
 
 
 def read_json_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -8,13 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revloom.functions.json_records import (
+    ANY_RECORD,
+    fields_of,
+    marked_key,
     parse_upload,
     records_of,
+    text_of,
     tolerant_type,
     typed_value,
     value_kind,
@@ -73,7 +77,7 @@ def table_records(parsed: DataFrame, table: str) -> DataFrame:
     """The typed rows of one table, with ``file_id``, ``position`` in the file and ``loaded_at``."""
     records = parsed.select("file_id", "loaded_at", F.posexplode(table).alias("position", "record"))
     fields = [
-        typed_value(F.col("record")[field.name], field.dataType).alias(field.name)
+        typed_value(F.col("record")[marked_key(field.name)], field.dataType).alias(field.name)
         for field in SOURCE_SCHEMAS[table]
     ]
     return records.select("file_id", "position", *fields, "loaded_at")
@@ -96,39 +100,34 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
     return rejected.select("file_id", "table_name", "body", "loaded_at")
 
 
-def _fields(record: Column) -> Column:
-    """A record's (key, value) entries. Of a key that is written twice, the last value counts."""
-    keys, entries = F.map_keys(record), F.map_entries(record)
-    last_ones = F.filter(
-        entries,
-        lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]),
+def parse_untyped(files: DataFrame) -> DataFrame:
+    """As :func:`parse_files`, but for any table and with all fields, in the column ``records``."""
+    body, rejected = F.col("body"), F.isnull("records")
+    return (
+        spread(files, "file_id")
+        .withColumn("records", F.explode(F.array(parse_upload(body, ANY_RECORD))))
+        .withColumn("records", records_of(F.col("records"), body))
+        .withColumn("outcome", F.when(rejected, "rejected").otherwise("loaded"))
+        .withColumn("body", F.when(rejected, body))
     )
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_ones)
-
 
-def infer_json_schema(files: DataFrame) -> DataFrame:
-    """Each table's top-level fields with a type that fits all of their values, and how many exist.
 
-    Every value of every readable file is looked at, so one stray value shows up as drift.
-    """
-    body = F.col("body")
-    parsed = parse_upload(body, T.MapType(T.StringType(), T.VariantType()))
-    values = (
-        spread(files, "file_id")
-        .select("table_name", "body", F.explode(F.array(parsed)).alias("parsed"))
-        .select("table_name", F.explode(records_of(F.col("parsed"), body)).alias("record"))
-        .select("table_name", F.inline(_fields(F.col("record"))).alias("field_name", "value"))
-        .withColumn("variant_type", F.schema_of_variant("value"))
-        .withColumn("kind", value_kind(F.col("value"), F.col("variant_type")))
-    )
+def field_types(parsed: DataFrame) -> DataFrame:
+    """:func:`infer_json_schema` of untyped files, and whether an integer ``overflows`` 64 bits."""
+    value, kind = F.col("value"), F.col("kind")
+    overflows = (kind == "bigint") & typed_value(value, T.LongType()).isNull()
     by_field = (
-        values.groupBy("table_name", "field_name", "kind")
-        .count()
-        .groupBy("table_name", "field_name")
+        parsed.select("table_name", F.explode("records").alias("record"))
+        .select("table_name", F.inline(fields_of(F.col("record"))))
+        .withColumn("kind", value_kind(value))
+        .groupBy("table_name", "key", "kind")
+        .agg(F.count("*").alias("count"), F.bool_or(overflows).alias("overflows"))
+        .groupBy("table_name", text_of(F.col("key")).alias("field_name"))
         .agg(
             F.sort_array(F.collect_set("kind")).alias("kinds"),
             F.sum("count").alias("present_rows"),
-            F.sum(F.when(F.isnull("kind"), 0).otherwise(F.col("count"))).alias("filled_rows"),
+            F.sum(F.when(kind.isNull(), 0).otherwise(F.col("count"))).alias("filled_rows"),
+            F.bool_or("overflows").alias("overflows"),
         )
     )
     kinds = F.col("kinds")
@@ -138,6 +137,12 @@ def infer_json_schema(files: DataFrame) -> DataFrame:
         .when(kinds == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
-    return by_field.select(
-        "table_name", "field_name", inferred.alias("inferred_type"), "present_rows", "filled_rows"
-    )
+    return by_field.withColumn("kinds", inferred).withColumnRenamed("kinds", "inferred_type")
+
+
+def infer_json_schema(files: DataFrame) -> DataFrame:
+    """Each table's top-level fields with a type that fits all of their values, and how many exist.
+
+    Every value of every readable file is looked at, so one stray value shows up as drift.
+    """
+    return field_types(parse_untyped(files)).drop("overflows")
