@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revloom.functions.measures import total
 from revloom.operators.history import VERSION_ORDER
 from revloom.operators.ordering import with_neighbour
-from revloom.operators.skew import lookup
+from revloom.operators.skew import lookup, shuffle_width
+
+_LOG2_BUCKET_DAYS = 6
 
 
 def _owned(subscriptions: DataFrame) -> DataFrame:
@@ -18,100 +20,102 @@ def _owned(subscriptions: DataFrame) -> DataFrame:
 
 
 def _periods(subscriptions: DataFrame) -> DataFrame:
-    """Versions with a definite end and a ``reach``: the day after the start, or an earlier end."""
-    end = F.coalesce("valid_to", F.lit(date.max))
-    return _owned(subscriptions).select(
-        "customer_id",
-        "subscription_id",
-        "valid_from",
-        end.alias("valid_to"),
-        F.least(end, F.date_add("valid_from", 1)).alias("reach"),
-    )
+    """Versions as day numbers ``start`` and ``stop``. One that is not ``proper`` has no days.
 
-
-def _starts(periods: DataFrame) -> DataFrame:
-    """The array of ``starts`` of each customer who has several versions.
-
-    Of two overlapping versions, one starts inside the other. A start is a day, a reach and the
-    number of versions that share them, so the calendar bounds the array, not the versions.
+    An empty or reversed version overlaps only proper ones, which start before both of its dates.
     """
-    return (
-        periods.groupBy("customer_id", F.col("valid_from").alias("day"), "reach")
-        .agg(F.count("*").alias("versions"))
-        .groupBy("customer_id")
-        .agg(
-            F.collect_list(F.struct("day", "reach", "versions")).alias("starts"),
-            F.sum("versions").alias("versions"),
-        )
-        .where(F.col("versions") > 1)
-        .drop("versions")
-    )
+    start, stop = F.unix_date("valid_from"), F.unix_date(F.coalesce("valid_to", F.lit(date.max)))
+    days = start.alias("start"), stop.alias("stop"), (start < stop).alias("proper")
+    return _owned(subscriptions).select("customer_id", "subscription_id", *days)
 
 
-def _others_at(start: Column) -> Column:
-    """How many versions other than the row's own begin at ``start`` and overlap the row's."""
-    begins, ends = F.col("valid_from"), F.col("valid_to")
-    inside = (begins <= start["day"]) & (start["day"] < ends) & (begins < start["reach"])
-    return F.when(inside, start["versions"] - (start["day"] == begins).cast("long")).otherwise(0)
+def _bucket(day: Column | str) -> Column:
+    return F.shiftright(day, _LOG2_BUCKET_DAYS)
 
 
-def check_no_overlap(subscriptions: DataFrame, block_size: int = 100) -> DataFrame:
+def check_no_overlap(subscriptions: DataFrame, block_size: int = 1000) -> DataFrame:
     """Every pair of one customer's versions in which each starts before the other ends.
 
-    A version is joined only to those that start inside it, so the work follows the number of real
-    overlaps and not the square of a customer's versions. Versions that share a start are split
-    into blocks of about ``block_size``, which spreads their pairs over tasks.
+    Of two such versions one starts inside the other, so a version is joined only to those that
+    start in the 64-day buckets that it spans. A customer's starts are also split into blocks of
+    ``block_size`` or more, which spreads their pairs over tasks.
     """
     periods = _periods(subscriptions)
-    versions = lookup(periods, _starts(periods), "customer_id", "inner")
-    blocks = F.ceil(F.col("start.versions") / block_size)
-    overlapped = F.filter("starts", lambda start: _others_at(start) > 0)
-    earlier = versions.withColumn("start", F.explode(overlapped)).select(
-        "customer_id",
-        "start.day",
-        "start.reach",
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.col("subscription_id").alias("earlier"),
-        (F.col("start.day") == F.col("valid_from")).alias("same_day"),
+    customers = periods.groupBy("customer_id").agg(
+        F.count("*").alias("versions"), F.max("start").alias("last_start")
     )
-    own = F.filter(
-        "starts",
-        lambda start: (start["day"] == F.col("valid_from")) & (start["reach"] == F.col("reach")),
+    versions = lookup(periods, customers.where(F.col("versions") > 1), "customer_id", "inner")
+    blocks = F.least(F.ceil(F.col("versions") / block_size), F.lit(shuffle_width(periods)))
+    spanned = F.sequence(_bucket("start"), _bucket(F.least(F.col("stop") - 1, "last_start")))
+    version = F.struct("start", "subscription_id", "stop")
+    outer = (
+        versions.where("proper")
+        .withColumn("bucket", F.explode(spanned))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select("customer_id", "bucket", "block", version.alias("earlier"))
     )
-    later = versions.withColumn("start", F.explode(own)).select(
+    inner = versions.select(
         "customer_id",
-        "start.day",
-        "reach",
+        _bucket("start").alias("bucket"),
         F.pmod(F.xxhash64("subscription_id"), blocks).alias("block"),
-        F.col("subscription_id").alias("later"),
+        version.alias("later"),
     )
-    # Versions that start on the same day find each other; the smaller id reports the pair.
-    pairs = earlier.join(later, ["customer_id", "day", "reach", "block"]).where(
-        ~F.col("same_day") | (F.col("earlier") < F.col("later"))
+    earlier, later = F.col("earlier"), F.col("later")
+    pairs = outer.join(inner, ["customer_id", "bucket", "block"]).where(
+        (earlier < later) & (later["start"] < earlier["stop"]) & (earlier["start"] < later["stop"])
     )
-    return pairs.select(
-        "customer_id",
-        F.least("earlier", "later").alias("first_version"),
-        F.greatest("earlier", "later").alias("second_version"),
+    ids = earlier["subscription_id"], later["subscription_id"]
+    first, second = F.least(*ids).alias("first_version"), F.greatest(*ids).alias("second_version")
+    return pairs.select("customer_id", first, second)
+
+
+def _overlaps_among_proper(periods: DataFrame) -> DataFrame:
+    """Versions that start on a day overlap each other, and all that were live and stay so."""
+    days = F.posexplode(F.array("start", "stop")).alias("ending", "day")
+    starts, so_far = F.col("starts"), Window.partitionBy("customer_id").orderBy("day")
+    carried = F.sum(starts - F.col("stops")).over(so_far) - starts
+    return (
+        periods.where("proper")
+        .select("customer_id", days)
+        .groupBy("customer_id", "day")
+        .agg(F.sum(1 - F.col("ending")).alias("starts"), F.sum("ending").alias("stops"))
+        .select((starts * carried + F.shiftright(starts * (starts - 1), 1)).alias("failures"))
     )
 
 
-def count_overlaps(subscriptions: DataFrame) -> DataFrame:
-    """One row with the number of pairs that :func:`check_no_overlap` lists, as ``failures``.
+def _overlaps_with_improper(periods: DataFrame) -> DataFrame:
+    """Proper versions that start before an improper one stops, and stop after it starts.
 
-    No pair is formed and equal periods are counted together, so the calendar bounds the work on
-    a runaway account whose list would be enormous.
+    One day is before another if, at the highest bit where they differ, it has the 0. Grouping by
+    that bit and those above it meets the first condition, and a running sum counts the second.
     """
+    proper, start, stop = F.col("proper"), F.col("start"), F.col("stop")
+    reach = periods.where(~proper).groupBy("customer_id").agg(
+        (F.min(stop) - 1).alias("base"), (F.max(stop) - F.min(stop) + 1).alias("span")
+    )
+    offset = F.when(proper, start).otherwise(stop) - F.col("base")
+    higher_bits = F.call_function("shiftright", F.col("early"), F.col("bit") + 1).alias("prefix")
+    late = F.when(proper, stop - 1).otherwise(start).alias("late")
+    from_then_on = Window.partitionBy("customer_id", "bit", "prefix").orderBy(F.desc("late"))
+    return (
+        lookup(periods, reach, "customer_id", "inner")
+        .withColumn("early", F.greatest(F.least(offset, "span"), F.lit(0)))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.length(F.bin("span")) - 1)))
+        .where((F.getbit("early", "bit") == 0) == proper)
+        .groupBy("customer_id", "bit", higher_bits, late)
+        .agg(F.count_if(proper).alias("outer"), F.count_if(~proper).alias("inner"))
+        .select((F.col("inner") * F.sum("outer").over(from_then_on)).alias("failures"))
+    )
 
-    def add_halves(halves: Column, start: Column) -> Column:
-        seen_from_both_sides = start["day"] == F.col("valid_from")
-        return halves + _others_at(start) * F.when(seen_from_both_sides, 1).otherwise(2)
 
-    halves = F.aggregate("starts", F.lit(0).cast("long"), add_halves)
+def count_overlaps(subscriptions: DataFrame) -> DataFrame:
+    """One row with the number of pairs that :func:`check_no_overlap` lists, as ``failures``.
+
+    No pair is formed. The count is read off running sums with at most one row per day.
+    """
     periods = _periods(subscriptions)
-    distinct = periods.groupBy("customer_id", "valid_from", "valid_to").count()
-    probes = lookup(distinct, _starts(periods), "customer_id", "inner", skewed_like=periods)
-    return probes.agg(F.shiftright(total(halves * F.col("count")), 1).alias("failures"))
+    counts = _overlaps_among_proper(periods).union(_overlaps_with_improper(periods))
+    return counts.agg(total("failures").alias("failures"))
 
 
 def check_scd2_contiguous(subscriptions: DataFrame) -> DataFrame:
