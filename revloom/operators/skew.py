@@ -19,7 +19,6 @@ _DEFAULTS = {SMALL_TABLE_BYTES: 20 * 2**20, HOT_KEY_ROWS: 100_000}
 _MOST_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MOST_TASKS_FOR_A_SMALL_TABLE = 32
-_LOG2_FILTER_WORDS = 21
 
 
 def setting(rows: DataFrame, name: str) -> int:
@@ -100,31 +99,6 @@ def lookup(
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
-def sift(rows: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows``, without a shuffle, into those whose key may be in ``batch`` and the rest.
-
-    The batch's keys may be too many to broadcast, so they are folded into a Bloom filter with a
-    fixed number of words. It lets about one in a hundred other keys into the first part at ten
-    million keys, and more as it fills. All rows of a key stay together.
-    """
-    digest, one = F.xxhash64(F.col(key).cast(rows.schema[key].dataType)), F.lit(1).cast("long")
-    word = F.shiftrightunsigned(digest, 64 - _LOG2_FILTER_WORDS)
-    first, second, third = (
-        F.call_function("shiftleft", one, F.shiftright(digest, offset).bitwiseAND(63).cast("int"))
-        for offset in (0, 6, 12)
-    )
-    marks = first.bitwiseOR(second).bitwiseOR(third)
-    words = batch.groupBy(word.alias("word")).agg(F.bit_or(marks).alias("marked"))
-    present = (word == F.col("word")) & (F.col("marked").bitwiseAND(marks) == marks)
-    words = F.broadcast(words)
-    return rows.join(words, present, "left_semi"), rows.join(words, present, "left_anti")
-
-
-def likely_among(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Narrow a huge table to the keys in ``batch``, and a few others, ahead of any shuffle."""
-    return sift(rows, batch, key)[0]
-
-
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Write each row out ``copies`` (1 or more) times, sharing a large count between tasks."""
     step = setting(rows, HOT_KEY_ROWS)

@@ -12,34 +12,14 @@ from pyspark.sql.types import StringType
 
 from revloom.functions.dates import arrival
 from revloom.operators.ordering import with_neighbour
-from revloom.operators.skew import SMALL_TABLE_BYTES, input_bytes, setting, sift
-from revloom.operators.tables import union_all
 from revloom.sources.schemas import SOURCE_SCHEMAS
 
-# A feed over this many times the small-table limit has enough redeliveries to fill the filter.
-_MOST_SMALL_TABLES_TO_SIFT = 1000
-
 
 def stage(raw: DataFrame, table: str) -> DataFrame:
     """Every row of a raw table, with only the business columns of source table ``table``."""
     return raw.select(*SOURCE_SCHEMAS[table].names)
 
 
-def _split_off_singles(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` may repeat, and others that are sure to be alone and need no shuffle.
-
-    Most ids come once, and finding them shuffles only a hash of each. In a feed too small or too
-    large for that to pay, no rows are split off.
-    """
-    small = setting(rows, SMALL_TABLE_BYTES)
-    if not small < input_bytes(rows) <= small * _MOST_SMALL_TABLES_TO_SIFT:
-        return rows, rows.where(F.lit(False))
-    hashed = rows.withColumn("id_hash", F.xxhash64(key))
-    repeated = hashed.groupBy("id_hash").count().where(F.col("count") > 1)
-    contested, singles = sift(hashed, repeated, "id_hash")
-    return contested.drop("id_hash"), singles.drop("id_hash")
-
-
 def latest_deliveries(feed: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     """One row per ``key``, with ``columns`` (default: all) of its last row to arrive.
 
@@ -51,14 +31,11 @@ def latest_deliveries(feed: DataFrame, key: str, *columns: Column | str) -> Data
     names = rows.columns[2:]
     if not any(isinstance(rows.schema[name].dataType, StringType) for name in names):
         return rows.groupBy(key).agg(*[F.max_by(name, "arrival").alias(name) for name in names])
-    contested, singles = _split_off_singles(rows, key)
-    latest = contested.groupBy(key).agg(F.max_by(F.struct(*names), "arrival").alias("latest"))
-    return latest.select(key, "latest.*").unionByName(singles.drop("arrival"))
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*names), "arrival").alias("latest"))
+    return latest.select(key, "latest.*")
 
 
 def with_replacement_time(feed: DataFrame, key: str) -> DataFrame:
     """Add ``replaced_at``, when the id's next delivery arrived. It is null on one row per id."""
-    contested, singles = _split_off_singles(feed.select("*", arrival()), key)
-    following = {"replaced_at": "arrival"}
-    ordered = with_neighbour(contested, key, ["arrival"], 1, following, skewed_like=feed)
-    return union_all([ordered, singles]).drop("arrival")
+    dated, following = feed.select("*", arrival()), {"replaced_at": "arrival"}
+    return with_neighbour(dated, key, ["arrival"], 1, following, skewed_like=feed).drop("arrival")

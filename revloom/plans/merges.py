@@ -16,6 +16,7 @@ from revloom.operators.billing import fct_invoices
 from revloom.operators.history import daily_decisions, opened_versions
 from revloom.operators.tables import union_all
 from revloom.plans.upserts import DeliveryTable, KeyedTable
+from revloom.sources.storage import pin, temporary_scratch
 
 
 def arrival_batches(feed: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]:
@@ -65,9 +66,10 @@ class VersionHistory:
 
     def merge(self, changes: DataFrame) -> None:
         """Derive anew the history of the customers in ``changes``, and store what differs."""
-        held = self.table.read(near=changes)
-        log = union_all([held.withColumnRenamed("valid_from", "change_date"), changes])
-        self.table.upsert(daily_decisions(log).subtract(held))
+        with temporary_scratch():
+            held = pin(self.table.read(near=changes))
+            log = union_all([held.withColumnRenamed("valid_from", "change_date"), changes])
+            self.table.upsert(daily_decisions(log).subtract(held))
 
 
 def history_changes(before: DataFrame, after: DataFrame) -> DataFrame:

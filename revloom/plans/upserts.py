@@ -2,7 +2,8 @@
 
 Corrections reach months back, so rewriting the partitions they touch would rewrite much of a table
 for every batch. Instead a batch is appended, readers leave out the rows it supersedes, and after
-``compact_after`` batches the table is rewritten once without them.
+``compact_after`` batches the table is rewritten once without them. Files hold ranges of the key, so
+a batch opens only those in which its own keys can lie.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revloom.functions.dates import arrival
-from revloom.operators.skew import likely_among, lookup
+from revloom.operators.skew import lookup
 from revloom.operators.staging import latest_deliveries
 from revloom.sources.committed import CommittedTable
-from revloom.sources.storage import pin
+from revloom.sources.storage import pin, temporary_scratch
 
 
 class KeyedTable:
@@ -30,7 +31,7 @@ class KeyedTable:
         keys: Sequence[str],
         compact_after: int = 30,
     ) -> None:
-        self.stored = CommittedTable(spark, path, f"{columns}, commit_number int")
+        self.stored = CommittedTable(spark, path, f"{columns}, commit_number int", keys[0])
         self._keys = list(keys)
         self._compact_after = compact_after
 
@@ -45,12 +46,10 @@ class KeyedTable:
         self.stored.replace(self._stamped(self.read()))
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``near``, little more than those that share its first key."""
+        """The current rows; with ``near``, only those whose first key occurs in it."""
         folders = self.stored.folders()
-        rows = self.stored.read(folders)
+        rows = self.stored.read(folders) if near is None else self.stored.read_keys(near)
         columns = rows.drop("commit_number").columns
-        if near is not None:
-            rows = likely_among(rows, near, self._keys[0])
         if len(folders) > 1:
             values = F.struct(*[name for name in columns if name not in self._keys])
             newest = rows.groupBy(*self._keys).agg(F.max_by(values, "commit_number").alias("row"))
@@ -69,7 +68,7 @@ class DeliveryTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, compact_after: int = 30) -> None:
-        self.stored = CommittedTable(spark, path)
+        self.stored = CommittedTable(spark, path, key=key)
         self._key = key
         self._compact_after = compact_after
 
@@ -87,13 +86,11 @@ class DeliveryTable:
             return
         if len(self.stored.folders()) >= self._compact_after and not self.stored.holds(batch):
             self.compact()
-        held = (
-            likely_among(self.stored.read(), deliveries, key)
-            .groupBy(key)
-            .agg(F.max_by(self._values(incoming), arrival()).alias("replaces"))
-        )
+        latest = F.max_by(self._values(incoming), arrival()).alias("replaces")
         is_news = F.isnull("replaces") | (arrival() > arrival("replaces.loaded_at"))
-        self.stored.append(incoming.join(held, key, "left").where(is_news), batch)
+        with temporary_scratch():
+            held = self.stored.read_keys(deliveries).groupBy(key).agg(latest)
+            self.stored.append(incoming.join(held, key, "left").where(is_news), batch)
 
     def compact(self) -> None:
         """Rewrite the table with its current rows only, so that reading it is a plain scan."""

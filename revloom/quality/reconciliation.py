@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from revloom.functions.dates import live_on, loaded_before
 from revloom.functions.measures import total
 from revloom.operators.history import VERSION_ORDER, billing_schedule, ends_in_cancel
-from revloom.operators.skew import likely_among, lookup
+from revloom.operators.skew import lookup
 from revloom.operators.staging import latest_deliveries
 from revloom.operators.tables import labelled_union, table_diff, union_all
 from revloom.sources.schemas import OPENING_EVENT_TYPES
@@ -78,10 +78,8 @@ def versions_as_of(days: DataFrame, history: DataFrame, day: str) -> DataFrame:
     period then lists the days it covers.
     """
     asked = days.groupBy("customer_id").agg(F.collect_set(day).alias("days"))
-    periods = (
-        likely_among(history, days, "customer_id")
-        .groupBy("customer_id", "valid_from", "valid_to")
-        .agg(F.max(F.struct(*VERSION_ORDER, "monthly_price")).alias("version"))
+    periods = history.groupBy("customer_id", "valid_from", "valid_to").agg(
+        F.max(F.struct(*VERSION_ORDER, "monthly_price")).alias("version")
     )
     return (
         lookup(periods, asked, "customer_id", "inner", skewed_like=history)
@@ -123,7 +121,8 @@ def changes_since(feed: DataFrame, key: str, day: date) -> DataFrame:
     A state holds each key's last delivery, with its exact repeats. Only keys delivered since
     ``day`` can differ, so most of the feed is dropped before anything is compared.
     """
-    touched = likely_among(feed, feed.where(~loaded_before(day)), key)
+    recent = pin(feed.where(~loaded_before(day)).select(key).distinct())
+    touched = lookup(feed, recent, key, "left_semi")
     deliveries = pin(touched.groupBy(*feed.columns).count())
     before = latest_deliveries(deliveries.where(loaded_before(day)), key).drop("loaded_at")
     after = latest_deliveries(deliveries, key).drop("loaded_at")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,6 +48,7 @@ def concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> di
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+            for name, job in jobs.items()
         }
     return {name: job.result() for name, job in running.items()}

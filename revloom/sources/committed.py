@@ -6,13 +6,17 @@ to a new folder, and counts only once a journal record lists that folder as part
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from revloom.sources.storage import Journal, names_in
+from revloom.operators.skew import lookup
+from revloom.sources.key_ranges import files_holding, write_ranged
+from revloom.sources.storage import Journal, OwnFolder, names_in, pin
+
+KEPT_VERSIONS = "spark.revloom.keptVersions"
 
 
 class CommittedTable:
@@ -20,16 +24,25 @@ class CommittedTable:
 
     A stream passes its micro-batch number as ``batch``. A batch that the table already holds is
     skipped, which makes the replay after a restart harmless. Given its ``schema``, a table can be
-    read before its first commit, as empty.
+    read before its first commit, as empty. Given a ``key``, its files hold ranges of that key.
+
+    A writer removes the folders that it wrote itself once they lie more than
+    ``spark.revloom.keptVersions`` replacements back. Appends never cost a reader anything.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        key: str | None = None,
     ) -> None:
         self._spark = spark
         self._data = f"{path}/data"
         self._schema = schema
         self._journal = Journal(spark, f"{path}/commits")
+        self._key = key
+        self._own_versions: deque[list[OwnFolder]] = deque([[]])
 
     def _latest(self) -> dict:
         return self._journal.latest() or {"schema": None, "folders": [], "batch": None}
@@ -61,6 +74,12 @@ class CommittedTable:
         paths = self.folders() if folders is None else folders
         return self._spark.read.schema(schema).parquet(*paths)
 
+    def read_keys(self, batch: DataFrame) -> DataFrame:
+        """The rows whose ``key`` occurs in ``batch``, from only the files that can hold them."""
+        keys = pin(batch.select(self._key).distinct())
+        files, in_reach = files_holding(keys, self.folders())
+        return lookup(self.read(files).where(in_reach), keys, self._key, "left_semi")
+
     def last_written(self) -> DataFrame:
         """The rows of the latest commit."""
         return self.read(self.folders()[-1:])
@@ -76,16 +95,28 @@ class CommittedTable:
     def _commit(self, rows: DataFrame, batch: int | None, keep_earlier: bool) -> None:
         if self.holds(batch):
             return
-        earlier, name = self._latest(), uuid4().hex
-        folder = f"{self._data}/{name}"
-        rows.write.parquet(folder)
+        earlier, folder = self._latest(), OwnFolder(self._spark, self._data)
+        if self._key:
+            write_ranged(rows, folder.path, self._key)
+        else:
+            rows.write.parquet(folder.path)
         only_adds_rows = keep_earlier and earlier["folders"] and batch is None
-        if only_adds_rows and self.read([folder]).isEmpty():
+        if only_adds_rows and self.read([folder.path]).isEmpty():
+            folder.remove()
             return
         self._journal.append(
             {
                 "schema": rows.schema.jsonValue(),
-                "folders": [*earlier["folders"], name] if keep_earlier else [name],
+                "folders": [*earlier["folders"], folder.name] if keep_earlier else [folder.name],
                 "batch": earlier["batch"] if batch is None else batch,
             }
         )
+        if not keep_earlier:
+            self._retire_version()
+        self._own_versions[-1].append(folder)
+
+    def _retire_version(self) -> None:
+        while len(self._own_versions) > int(self._spark.conf.get(KEPT_VERSIONS, "5")):
+            for folder in self._own_versions.popleft():
+                folder.remove()
+        self._own_versions.append([])

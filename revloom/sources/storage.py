@@ -8,7 +8,9 @@ from __future__ import annotations
 import json
 import os
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
@@ -18,6 +20,8 @@ from revloom.session import concurrently
 
 LOCAL_SCRATCH_DIR = "REVLOOM_LOCAL_SCRATCH_DIR"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -44,6 +48,33 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Make ``target`` a file with the contents of ``source``."""
+    if is_folder(spark, target):
+        raise IsADirectoryError(target)
+    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+    places = *_locate(spark, source), *_locate(spark, target)
+    copy(*places, False, True, spark._jsc.hadoopConfiguration())
+
+
+class OwnFolder:
+    """A folder under a name never used before. Only these are ever removed by the library."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
+        self.name = f"{prefix}{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._filesystem, self._location = _locate(spark, self.path)
+
+    def make_until_exit(self) -> None:
+        """Create the folder, to be removed at the latest when the application ends."""
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -55,12 +86,24 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir``. It is removed when the application ends."""
-    path = f"{_checkpoint_root(spark).rstrip('/')}/{label}-{uuid4().hex}"
-    filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It is removed when the enclosing :func:`temporary_scratch` or else the application ends. A local
+    session without that setting uses ``$REVLOOM_LOCAL_SCRATCH_DIR`` or Spark's warehouse folder.
+    """
+    folder = OwnFolder(spark, _checkpoint_root(spark), f"{label}-")
+    folder.make_until_exit()
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders and pins made inside the block when it ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from revloom.sources.storage import temporary_scratch
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State that never expires outgrows the heap. It goes on disk, and only its changes are uploaded.
 _STATE_SETTINGS = {
@@ -57,7 +59,7 @@ class StreamJob(ABC):
         writer = (
             self._rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self._folder}/checkpoint")
-            .foreachBatch(self.commit)
+            .foreachBatch(temporary_scratch()(self.commit))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         with _state_on_disk(self._rows.sparkSession):

@@ -1,6 +1,7 @@
 """Streams that follow subscriptions through Spark's state store.
 
 Each is a streaming aggregate, so the rows of a busy key are combined before they are shuffled.
+A batch is pinned first, even on a replay, because Spark commits its state as it is read.
 """
 
 from __future__ import annotations
@@ -18,14 +19,10 @@ from revloom.operators.tables import union_all
 from revloom.plans.upserts import KeyedTable
 from revloom.sources.committed import CommittedTable
 from revloom.sources.schemas import SOURCE_SCHEMAS
+from revloom.sources.storage import pin
 from revloom.streaming.job import StreamJob
 
 
-def _drain(rows: DataFrame) -> None:
-    """Compute a replayed batch without storing it: Spark commits its state only if it is read."""
-    rows.write.format("noop").mode("overwrite").save()
-
-
 class DistinctEvents(StreamJob):
     """Appends each distinct event once, with its customer. A correction is a further event."""
 
@@ -40,13 +37,8 @@ class DistinctEvents(StreamJob):
         self.table = CommittedTable(events.sparkSession, f"{folder}/events", columns)
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
-            _drain(rows)
-            owned = lookup(rows, self._owners, "subscription_id")
-            self.table.append(owned.select(*rows.columns, "customer_id"), batch)
-        finally:
-            rows.unpersist()
+        owned = lookup(pin(rows), self._owners, "subscription_id")
+        self.table.append(owned.select(*rows.columns, "customer_id"), batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -67,10 +59,7 @@ class CurrentPlans(StreamJob):
         self.table = KeyedTable(changes.sparkSession, f"{folder}/plans", columns, ["customer_id"])
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        if self.table.stored.holds(batch):
-            _drain(rows)
-            return
-        current = with_plan(rows, self._plans).select(
+        current = with_plan(pin(rows), self._plans).select(
             "customer_id",
             "change_id",
             "change_date",
@@ -118,10 +107,7 @@ class FirstPayments(StreamJob):
         self.table = KeyedTable(events.sparkSession, f"{folder}/signups", columns, keys)
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        if self.table.stored.holds(batch):
-            _drain(rows)
-        else:
-            self.table.upsert(rows, batch)
+        self.table.upsert(pin(rows), batch)
 
     def read(self) -> DataFrame:
         return self.table.read()

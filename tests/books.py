@@ -39,6 +39,17 @@ _TIDY_REGIONS = dict(C1="US", C2="EU", C3="US", C4="APAC", C5="EU", C6="LATAM",
 
 AWKWARD_TEXTS = [None, "", " ", " padded ", 'a "b", c', "back\\slash\\", "a\nb\r\nc\r", "é😀", "#x"]
 
+# Two invoice files with text after their array, and two sound ones with hard values.
+TRICKY_UPLOADS = [
+    '[{"invoice_id":"A"}], "x": 1',
+    '[{"invoice_id":"A"}], "records": [{"invoice_id":"EVIL"}]',
+    '[{"invoice_id":"A","amount":{"k":1,"k":2}},{"invoice_id":"B","amount":5}]',
+    '[{"invoice_id":1.50,"point":1234567890123456789.0},{"invoice_id":1e2,"long":' + "9" * 39 + "},"
+    '{"invoice_id":12345678901234567890.123}]',
+]
+TRICKY_INVOICES = [("A", None), ("B", 5), ("1.50", None), ("1e2", None)]
+TRICKY_INVOICES += [("12345678901234567890.123", None)]
+
 
 def add_file(folder: Path | str, table: str, rows: Sequence[tuple]) -> None:
     """Add one Parquet file with ``rows`` to a table."""

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from revloom.operators.skew import HOT_KEY_ROWS, SMALL_TABLE_BYTES
 from revloom.session import build_session
+from revloom.sources.committed import CommittedTable
+from revloom.sources.key_ranges import ROWS_PER_FILE
 from tests import books
 
 
@@ -32,6 +34,28 @@ def crowded(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def small_files(spark) -> SparkSession:
+    """A session whose keyed tables spread even a few rows over many files."""
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_FILE, 50)
+    return session
+
+
+@pytest.fixture
+def files_opened(monkeypatch) -> list[tuple[int, int]]:
+    """For each read by key, how many of the table's files it opened and how many there were."""
+    counts, read_keys = [], CommittedTable.read_keys
+
+    def counted(table, batch):
+        rows, stored = read_keys(table, batch), set(table.read().inputFiles())
+        counts.append((len(stored.intersection(rows.inputFiles())), len(stored)))
+        return rows
+
+    monkeypatch.setattr(CommittedTable, "read_keys", counted)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from revloom import Dataset
 from revloom.queries import streams
 from revloom.queries.inputs import priced_versions
-from revloom.sources.storage import Journal
+from revloom.sources.committed import KEPT_VERSIONS
+from revloom.sources.storage import Journal, scratch_folder
 from revloom.streaming.ingest import JsonIngest
-from revloom.streaming.totals import InvoiceQuality
+from revloom.streaming.totals import DailyBookings, InvoiceQuality
 from tests import books
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -65,6 +69,41 @@ def test_a_running_stream_keeps_its_result_current(spark, odd_data, tmp_path):
         query.stop()
 
 
+@pytest.mark.parametrize("name", ["stream_billing_by_month", "stream_daily_mrr_bookings"])
+def test_a_one_row_batch_opens_one_file_of_the_ledger(small_files, tmp_path, files_opened, name):
+    folder, (feed,) = books.write_tables(tmp_path / "data", BOOK), FEEDS[name]
+    getattr(streams, name)(small_files, folder, out=str(tmp_path / "out"))
+    *business, loaded_at = BOOK[feed][0]
+    books.add_file(folder, feed, [(*business, loaded_at.replace(year=2040))])
+    totals = getattr(streams, name)(small_files, folder, out=str(tmp_path / "out"))
+    assert_matches_sql(totals, folder, name)
+    ((opened, stored),) = files_opened
+    assert opened == 1 and stored >= 8
+
+
+def test_a_long_stream_leaves_few_folders_behind(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(KEPT_VERSIONS, 1)
+    data = Dataset(session, books.write_tables(tmp_path / "data", BOOK, files=5))
+    scratch = Path(urlparse(scratch_folder(session, "marker")).path).parent
+    before = set(scratch.iterdir())
+    events = data.stream("raw_subscription_events", batch_bytes=1)
+    job = DailyBookings(events, data.plans, str(tmp_path / "out"))
+    assert_matches_sql(job.catch_up(), data.folder, "stream_daily_mrr_bookings")
+    assert (job.totals.commits(), len(job.totals.unused_folders())) == (5, 1)
+    assert set(scratch.iterdir()) == before
+
+
+def test_the_stream_takes_and_rejects_tricky_files_like_the_load(spark, tmp_path):
+    files = books.uploaded([("invoices", body) for body in books.TRICKY_UPLOADS])
+    data = Dataset(spark, books.write_tables(tmp_path / "data", {"source_files": files}))
+    job = JsonIngest(data.stream("source_files"), str(tmp_path / "out"))
+    outcomes = [("rejected", 0), ("rejected", 0), ("loaded", 2), ("loaded", 3)]
+    assert_rows(job.catch_up().select("outcome", "row_count"), outcomes)
+    stored = job.tables["raw_invoices"].read()
+    assert_rows(stored.select("invoice_id", "amount"), books.TRICKY_INVOICES)
+
+
 def test_ingested_rows_are_typed_and_traceable(spark, odd_data, tmp_path):
     data = Dataset(spark, odd_data)
     job = JsonIngest(data.stream("source_files"), str(tmp_path))
