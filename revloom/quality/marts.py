@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revloom.functions.measures import or_zero, row_sum, total
 from revloom.operators.revenue import MOVEMENT_COLUMNS
 from revloom.operators.skew import repeat_rows
-from revloom.operators.tables import labelled_union
+from revloom.operators.tables import labelled_union, union_all
 from revloom.operators.timeline import roll_up, unroll
 from revloom.window import ReportingWindow
 
@@ -84,6 +84,44 @@ def panel_issues(
     return labelled_union(found, "issue").select(*_GRAIN, "issue", failures)
 
 
+def count_panel_issues(
+    panel: DataFrame, customers: DataFrame, cancellations: DataFrame, window: ReportingWindow
+) -> DataFrame:
+    """One row with the total ``failures`` of :func:`panel_issues`, from one scan of the table.
+
+    Each customer's year shrinks to one row before the shuffle, with its active months as bits.
+    """
+    month, active = F.month("month_start"), F.col("is_active")
+    repeats = [(F.count_if(month == number) > 1).cast("long") for number in range(1, 13)]
+    flags = [F.col("versions_live_at_month_end") > 1, (F.col("mrr") > 0) & ~active]
+    own_bit = F.call_function("shiftleft", F.lit(1), month - 1)
+    january = (window.position("month_start") - month + 1).alias("january")
+    years = panel.groupBy("customer_id", january).agg(
+        F.count("*").alias("rows"),
+        row_sum([*repeats, *map(F.count_if, flags)]).alias("failures"),
+        F.bit_or(F.when(active & window.covers("month_start"), own_bit)).alias("active_months"),
+    )
+    idle_from = (window.position(F.date_sub("cancel_date", 1)) + 1).alias("idle_from")
+    cancels = (
+        cancellations.groupBy("customer_id", idle_from)
+        .count()
+        .groupBy("customer_id")
+        .agg(F.collect_list(F.struct("idle_from", "count")).alias("cancels"))
+    )
+
+    def add_late_months(found: Column, cancel: Column) -> Column:
+        allowed = F.greatest(F.least(cancel["idle_from"] - F.col("january"), F.lit(12)), F.lit(0))
+        late = F.call_function("shiftright", F.col("active_months"), allowed)
+        return found + cancel["count"] * F.bit_count(late)
+
+    late_months = or_zero(F.aggregate("cancels", F.lit(0).cast("long"), add_late_months))
+    found = years.join(cancels, "customer_id", "left").select(
+        "rows", (F.col("failures") + late_months).alias("failures")
+    )
+    balanced = union_all([found, customers.select(F.lit(-window.months).alias("rows"))])
+    return balanced.agg((total("failures") + (total("rows") != 0).cast("long")).alias("failures"))
+
+
 def check_customer_months(
     panel: DataFrame, customers: DataFrame, cancellations: DataFrame, window: ReportingWindow
 ) -> DataFrame:

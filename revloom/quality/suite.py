@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from revloom.functions.measures import total
 from revloom.operators.customers import cancellations
 from revloom.operators.tables import labelled_union, union_all
-from revloom.quality.marts import check_mrr_reconciles, panel_issues
+from revloom.quality.marts import check_mrr_reconciles, count_panel_issues
 from revloom.quality.versions import count_overlaps
 from revloom.sources import schemas
 from revloom.window import ReportingWindow
@@ -32,6 +32,17 @@ class Expect:
     found_in: str | None = None
     one_of: Sequence[str] = ()
 
+    @property
+    def kinds(self) -> list[str]:
+        """The names of the tests that are set."""
+        options = {
+            "unique": self.unique,
+            "not_null": self.not_null,
+            "relationships": self.found_in,
+            "accepted_values": self.one_of,
+        }
+        return [kind for kind, wanted in options.items() if wanted]
+
 
 def _key(model: str, column: str, found_in: str | None = None) -> Expect:
     return Expect(model, column, unique=True, not_null=True, found_in=found_in)
@@ -79,42 +90,53 @@ EXPECTATIONS = (
     Expect("mart_cohort_retention", "retention_pct", not_null=True),
 )
 
-_CATEGORIES, _PRESENCE = "<categories>", "<presence>"
+_CATEGORIES = "<categories>"
 
 
-def _family(expect: Expect) -> str:
-    """Columns of one family are counted in one aggregation. Keys go by their shared name."""
-    if expect.unique or expect.found_in:
-        return expect.column
-    return _CATEGORIES if expect.one_of else _PRESENCE
+def _result(expect: Expect, kind: str, failures: Column) -> Column:
+    target = F.lit(f"{expect.model}.{expect.column}").alias("target")
+    return F.struct(target, F.lit(kind).alias("kind"), failures.alias("failures"))
 
 
-def _value(family: str, column: str) -> Column:
-    if family == _PRESENCE:
-        return F.when(F.col(column).isNotNull(), True)
-    return F.col(column).cast("string") if family == _CATEGORIES else F.col(column)
+def _report(rows: DataFrame, results: Sequence[Column]) -> DataFrame:
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def _test_family(
-    models: Mapping[str, DataFrame], family: str, expectations: Sequence[Expect]
+    models: Mapping[str, DataFrame],
+    family: str,
+    expectations: Sequence[Expect],
+    riders: Sequence[Expect],
 ) -> DataFrame:
     """Count how often each value occurs in each column, then read every test off those counts.
 
-    This needs no join, and a value on a third of the rows shrinks to one row per task.
+    This needs no join, and a value on a third of the rows shrinks to one row per task. ``riders``
+    are null tests on other columns of the same models, which are counted in the same scans.
     """
     tested = [(expect.model, expect.column) for expect in expectations]
     parents = [(expect.found_in, expect.column) for expect in expectations if expect.found_in]
     sources = list(dict.fromkeys(tested + parents))
-    values = union_all(
-        models[model].select(_value(family, column).alias("value"), F.lit(number).alias("source"))
-        for number, (model, column) in enumerate(sources)
-    )
+    nulls = {f"nulls_{number}": rider for number, rider in enumerate(riders)}
+    carriers = dict(sources)
+
+    def scan(number: int, model: str, column: str) -> DataFrame:
+        own = F.col(column).cast("string") if family == _CATEGORIES else F.col(column)
+        flags = [
+            F.isnull(rider.column).alias(name)
+            for name, rider in nulls.items()
+            if rider.model == model and carriers[model] == column
+        ]
+        return models[model].select(own.alias("value"), F.lit(number).alias("source"), *flags)
+
+    values = union_all(scan(number, *source) for number, source in enumerate(sources))
     census = values.groupBy("value").agg(
-        *[F.count_if(F.col("source") == n).alias(f"rows_{n}") for n in range(len(sources))]
+        *[F.count_if(F.col("source") == n).alias(f"rows_{n}") for n in range(len(sources))],
+        *[F.count_if(name).alias(name) for name in nulls],
     )
     rows_in = {source: F.col(f"rows_{number}") for number, source in enumerate(sources)}
 
-    value, results = F.col("value"), []
+    value = F.col("value")
+    results = [_result(rider, "not_null", total(name)) for name, rider in nulls.items()]
     for expect in expectations:
         rows, failures = rows_in[expect.model, expect.column], {}
         if expect.unique:
@@ -126,22 +148,33 @@ def _test_family(
             failures["relationships"] = total(rows, value.isNotNull() & unknown)
         if expect.one_of:
             failures["accepted_values"] = F.count_if((rows > 0) & ~value.isin(*expect.one_of))
-        target = F.lit(f"{expect.model}.{expect.column}").alias("target")
-        results += [
-            F.struct(target, F.lit(kind).alias("kind"), count.alias("failures"))
-            for kind, count in failures.items()
-        ]
-    return census.agg(F.array(*results).alias("results")).select(F.inline("results"))
+        results += [_result(expect, kind, count) for kind, count in failures.items()]
+    return _report(census, results)
 
 
 def column_tests(
     models: Mapping[str, DataFrame], expectations: Sequence[Expect] = EXPECTATIONS
 ) -> DataFrame:
-    """``target``, ``kind`` and ``failures`` for every test in ``expectations``."""
-    families = defaultdict(list)
+    """``target``, ``kind`` and ``failures`` for every test in ``expectations``.
+
+    Keys of one name form a family, as do all categories. Columns that are tested only for nulls
+    ride along with a family that scans their model, or else share one aggregate per model.
+    """
+    families, null_tests, reports = defaultdict(list), defaultdict(list), []
     for expect in expectations:
-        families[_family(expect)].append(expect)
-    return union_all(_test_family(models, name, members) for name, members in families.items())
+        if expect.unique or expect.found_in:
+            families[expect.column].append(expect)
+        elif expect.one_of:
+            families[_CATEGORIES].append(expect)
+        elif expect.not_null:
+            null_tests[expect.model].append(expect)
+    for family, members in families.items():
+        riders = [rider for member in members for rider in null_tests.pop(member.model, [])]
+        reports.append(_test_family(models, family, members, riders))
+    for model, tests in null_tests.items():
+        results = [_result(test, "not_null", F.count_if(F.isnull(test.column))) for test in tests]
+        reports.append(_report(models[model], results))
+    return union_all(reports)
 
 
 def check_suite(checks: Mapping[str, DataFrame], kind: str = "invariant") -> DataFrame:
@@ -163,7 +196,7 @@ def invariant_tests(models: Mapping[str, DataFrame], window: ReportingWindow) ->
     flags = reconciled.unpivot("month", ["sums_match", "snapshot_matches"], "flag", "holds")
     return check_suite(
         {
-            "check_customer_months": panel_issues(panel, customers, cancels, window),
+            "check_customer_months": count_panel_issues(panel, customers, cancels, window),
             "check_no_overlap": count_overlaps(models["int_subscriptions_history"]),
             "check_mrr_reconciles": flags.where(~F.col("holds")),
         }

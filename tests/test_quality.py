@@ -30,7 +30,14 @@ def panel(spark, tidy_data):
 @pytest.fixture(scope="module")
 def issues(spark, tidy_data):
     customers, cancels = Dataset(spark, tidy_data).customers, models.cancellations(spark, tidy_data)
-    return lambda panel: marts.check_customer_months(panel, customers, cancels, TIDY_WINDOW)
+
+    def listed_and_counted(panel):
+        listed = marts.check_customer_months(panel, customers, cancels, TIDY_WINDOW).collect()
+        counted = marts.count_panel_issues(panel, customers, cancels, TIDY_WINDOW)
+        assert counted.first().failures == len(listed)
+        return listed
+
+    return listed_and_counted
 
 
 def test_a_sound_table_has_no_issues(panel, issues):
@@ -91,6 +98,18 @@ def test_a_suite_can_be_made_of_your_own_tests(spark):
     }
 
 
+def test_null_tests_count_once_whether_or_not_they_share_a_scan(spark):
+    rows = small_table(spark, [("a", "b", None), ("a", "x", None)], "p string, q string, n int")
+    expectations = [Expect("shared", column, one_of=["a", "b"]) for column in "pq"]
+    expectations += [Expect(model, "n", not_null=True) for model in ("shared", "alone")]
+    assert Verdict.of(column_tests({"shared": rows, "alone": rows}, expectations)).failures == {
+        "shared.p accepted_values": 0,
+        "shared.q accepted_values": 1,
+        "shared.n not_null": 2,
+        "alone.n not_null": 2,
+    }
+
+
 def test_a_diff_counts_repeats_and_equates_nulls(spark):
     before = small_table(spark, zip([None, 1, 1, 1, 2]), "n int")
     after = small_table(spark, zip([None, 1, 2, 3]), "n int")
