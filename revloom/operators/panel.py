@@ -60,17 +60,8 @@ def _month_end_measures(live: Column) -> list[Column]:
     ]
 
 
-def month_end_state(version_months: DataFrame) -> DataFrame:
-    """Month-end plan, price and number of live versions for the active customer-months only."""
-    by_month = version_months.groupBy("customer_id", "month_start")
-    return by_month.agg(*_month_end_measures(F.col("live_at_month_end")))
-
-
-def customer_months(customers: DataFrame, history: DataFrame, window: ReportingWindow) -> DataFrame:
-    """One row per customer and month: month-end plan and MRR, activity and live versions.
-
-    The state is worked out once per run, and the months are unrolled after the last shuffle.
-    """
+def _state_runs(customers: DataFrame, history: DataFrame, window: ReportingWindow) -> DataFrame:
+    """Runs of month-end state, so that the months can be unrolled after the last shuffle."""
     spans = (
         history.withColumns(month_bounds(window))
         .where(F.col("start") < F.col("active_stop"))
@@ -83,13 +74,27 @@ def customer_months(customers: DataFrame, history: DataFrame, window: ReportingW
     )
     state = {
         "plan_name": plan_at(start),
-        "mrr": mrr_at(start),
+        "monthly_price": F.array_max(spans_at(start)["monthly_price"]),
         "is_active": F.size(spans_at(start, "active_stop")) > 0,
         "versions_live_at_month_end": live_versions,
     }
     runs = cut_into_runs(customers, spans, window.months, [F.col("spans.active_stop")])
-    runs = spread(runs.withColumns(state), "customer_id")
-    return unroll(runs, window).select("customer_id", "month_start", *state)
+    return spread(runs.withColumns(state), "customer_id")
+
+
+def month_end_state(customers: DataFrame, history: DataFrame, window: ReportingWindow) -> DataFrame:
+    """Month-end plan, price and number of live versions for the active customer-months only."""
+    return unroll(_state_runs(customers, history, window).where("is_active"), window).select(
+        "customer_id", "month_start", "plan_name", "monthly_price", "versions_live_at_month_end"
+    )
+
+
+def customer_months(customers: DataFrame, history: DataFrame, window: ReportingWindow) -> DataFrame:
+    """One row per customer and month: month-end plan and MRR, activity and live versions."""
+    mrr = or_zero("monthly_price").alias("mrr")
+    return unroll(_state_runs(customers, history, window), window).select(
+        "customer_id", "month_start", "plan_name", mrr, "is_active", "versions_live_at_month_end"
+    )
 
 
 def single_month(customers: DataFrame, history: DataFrame, month: date) -> DataFrame:

@@ -65,7 +65,8 @@ def month_end_state(
     spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Month-end plan and price for just the months in which a customer was active."""
-    return panel.month_end_state(versions_in_month(spark, data_dir, window))
+    versions = subscriptions_history(spark, data_dir)
+    return panel.month_end_state(Dataset(spark, data_dir).customers, versions, window)
 
 
 def customer_months(

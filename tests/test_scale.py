@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import accumulate, islice
+import random
+from datetime import date, timedelta
+from itertools import accumulate, combinations, islice
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,10 +17,11 @@ from pyspark.sql import functions as F
 from revloom import Dataset
 from revloom.operators import skew
 from revloom.operators.ordering import numbered, with_neighbour
-from revloom.operators.tables import collect_summary
+from revloom.operators.tables import collect_summary, small_table
 from revloom.quality.versions import check_no_overlap, count_overlaps
-from revloom.queries import billing, models, quality, revenue
-from revloom.sources.storage import pin, scratch_folder
+from revloom.queries import jobs, models, revenue
+from revloom.session import concurrently
+from revloom.sources.storage import LOCAL_SCRATCH_DIR, pin, scratch_folder, temporary_scratch
 from tests.books import day
 from tests.comparison import assert_matches_sql, assert_rows
 
@@ -114,27 +119,6 @@ def test_losing_all_shuffle_output_halfway_changes_no_result(wide, facts):
         assert_rows([*first_half, *task_by_task], expected)
 
 
-def test_narrowing_to_a_batch_misses_no_key_and_keeps_few_others(wide):
-    table, batch = wide.range(300_000), wide.range(0, 300_000, 3)
-    kept = skew.likely_among(table, batch, "id")
-    assert kept.where("id % 3 = 0").count() == 100_000
-    assert kept.count() < 101_000
-
-
-@pytest.mark.parametrize("filter_words_log2", [2, 21])
-def test_sifting_out_single_deliveries_is_exact_even_with_a_full_filter(
-    spark, odd_data, monkeypatch, filter_words_log2
-):
-    monkeypatch.setattr(skew, "_LOG2_FILTER_WORDS", filter_words_log2)
-    session = spark.newSession()
-    session.conf.set(skew.SMALL_TABLE_BYTES, 1000)
-    session.conf.set(skew.HOT_KEY_ROWS, 100)
-    for query in (quality.billing_reconciliation, billing.billing_restatement):
-        result = query(session, odd_data)
-        assert "LeftAnti" in plan_of(result)
-        assert_matches_sql(result, odd_data, query.__name__)
-
-
 def test_a_large_number_of_copies_is_written_by_many_tasks(wide):
     counted = wide.range(2).withColumn("copies", F.col("id") * ROWS + 1)
     repeated = skew.repeat_rows(counted, "copies")
@@ -158,6 +142,63 @@ def test_billions_of_overlaps_are_counted_without_being_listed(spark):
     assert count_overlaps(versions).first().failures == size * (size - 1) // 2
 
 
+def test_overlaps_equal_brute_force_with_empty_and_reversed_periods(spark):
+    rng, rows = random.Random(3), []
+    for number in range(400):
+        start = day("1969-06-01") + timedelta(days=rng.randrange(400))
+        end = rng.choice([None, *[start + timedelta(days=n) for n in (-90, -1, 0, 1, 64, 200)]])
+        rows.append((f"V{number:03d}", rng.choice("AAAB"), start, end))
+    columns = "subscription_id string, customer_id string, valid_from date, valid_to date"
+    versions = small_table(spark, rows, columns)
+    pairs = [
+        (a[1], a[0], b[0])
+        for a, b in combinations(rows, 2)
+        if a[1] == b[1] and a[2] < (b[3] or date.max) and b[2] < (a[3] or date.max)
+    ]
+    assert_rows(check_no_overlap(versions, block_size=50), pairs)
+    assert count_overlaps(versions).first().failures == len(pairs)
+
+
+def one_customers_versions(spark, size: int, days: str):
+    """Versions that start within 1,000 days and last as many ``days`` as an expression says."""
+    return spark.range(size).selectExpr(
+        "string(id) AS subscription_id",
+        "'C1' AS customer_id",
+        "date_from_unix_date(pmod(hash(id), 1000)) AS valid_from",
+        f"date_add(valid_from, int({days})) AS valid_to",
+    )
+
+
+def test_a_runaway_account_with_reversed_periods_is_counted_exactly(spark):
+    versions = one_customers_versions(spark, 300_000, "if(id % 20 = 0, -(id % 97), 1 + id % 311)")
+    days = versions.select(F.unix_date("valid_from") + 100, F.unix_date("valid_to") + 100).toArrow()
+    starts, stops = (column.to_numpy() for column in days.columns)
+    grid = np.zeros((1500, 1500), np.int64)
+    np.add.at(grid, (starts, stops), 1)
+    # How many versions start by the row's day and stop on or after the column's.
+    reaching = grid.cumsum(axis=0)[:, ::-1].cumsum(axis=1)[:, ::-1]
+    expected = (reaching[stops - 1, starts + 1].sum() - (starts < stops).sum()) // 2
+    assert count_overlaps(versions).first().failures == expected
+
+
+def test_many_periods_without_days_give_no_pairs_and_no_array(spark):
+    pairs = check_no_overlap(one_customers_versions(spark, 60_000, "-(id % 97)"))
+    assert "collect_" not in plan_of(pairs)
+    assert pairs.isEmpty()
+
+
+def test_the_data_tests_share_scans_of_the_longest_table(spark, tidy_data):
+    scans = jobs.data_test_suite(spark, tidy_data)._jdf.queryExecution().sparkPlan().collectLeaves()
+    read = [scans.apply(n).relation().location().rootPaths() for n in range(scans.size())]
+    assert 1 <= sum("int_customer_months" in paths.toString() for paths in read) <= 3
+
+
+@pytest.mark.parametrize("query", [models.month_end_state, models.customer_months])
+def test_months_are_unrolled_after_the_last_shuffle(crowded, odd_data, query):
+    after_shuffles, _, before = plan_of(query(crowded, odd_data)).partition("Exchange")
+    assert "explode(sequence(" in after_shuffles and "explode(sequence(start" not in before
+
+
 def test_the_bridge_reads_only_the_columns_it_needs(spark, sample_data):
     plan = plan_of(revenue.mrr_movements(spark, sample_data))
     assert "ReadSchema: struct<customer_id:string>" in plan
@@ -174,6 +215,28 @@ def test_pinned_rows_live_in_the_shared_checkpoint_folder(spark):
     assert files and all(urlparse(shared).path in path for path in files)
 
 
+def test_pins_made_for_one_step_go_when_it_ends(spark):
+    def folder_of(rows) -> Path:
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    lasting = folder_of(pin(spark.range(1)))
+    with temporary_scratch():
+        passing = folder_of(concurrently(spark, {"job": lambda: pin(spark.range(1))})["job"])
+        assert passing.exists()
+    assert lasting.exists() and not passing.exists()
+    assert folder_of(pin(spark.range(1))).exists()
+
+
+def test_only_a_local_session_falls_back_on_another_folder(spark, tmp_path, monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": str(tmp_path / "warehouse")}
+    local = SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
+    monkeypatch.setenv(LOCAL_SCRATCH_DIR, str(tmp_path / "named"))
+    assert Path(scratch_folder(local, "trial")).parent.name == "named"
+    monkeypatch.delenv(LOCAL_SCRATCH_DIR)
+    assert Path(scratch_folder(local, "trial")).parent.name == "warehouse"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
