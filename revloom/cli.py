@@ -8,9 +8,7 @@ import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
-from revloom.plans.load import load_json_lines
 from revloom.plans.refresh import STEPS, Refresh, StepError
 from revloom.quality.suite import Verdict
 from revloom.queries.catalog import all_queries
@@ -58,7 +56,7 @@ def _test(options: argparse.Namespace) -> int:
 def _attempt(options: argparse.Namespace) -> Refresh:
     spark, uploads, window = build_session(), options.uploads.rstrip("/"), _window(options)
     if options.lines:
-        return Refresh(spark, partial(load_json_lines, spark, uploads), options.out, window)
+        return Refresh.of_json_lines(spark, uploads, options.out, window)
     is_table = uploads.endswith(".parquet")
     files = spark.read.parquet(uploads) if is_table else read_upload_folder(spark, uploads)
     return Refresh.of_uploads(files, options.out, window)

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revloom.operators.skew import input_bytes
 from revloom.operators.tables import row_counts
 from revloom.plans import publish, warehouse
-from revloom.plans.load import load_raw
+from revloom.plans.load import load_json_lines, load_raw
 from revloom.sources.dataset import Dataset
+from revloom.sources.json_tables import read_json_tables
 from revloom.sources.storage import Journal
 from revloom.window import DEFAULT_WINDOW, ReportingWindow
 
@@ -46,12 +49,19 @@ def total_rows(tables: Mapping[str, DataFrame]) -> int:
     return sum(row.row_count for row in row_counts(tables).collect()) if tables else 0
 
 
+def _identity(inputs: Iterable[DataFrame]) -> str:
+    """A digest of the names and total size of the files behind ``inputs``, without reading them."""
+    listed = [(sorted(rows.inputFiles()), input_bytes(rows)) for rows in inputs]
+    return sha256(repr(listed).encode()).hexdigest()
+
+
 class Refresh:
     """One attempt at refreshing ``folder``. ``load`` fills a given folder with the raw tables.
 
     Steps share nothing but what they store, so a new attempt in another process can carry on
     where this one stopped. A step is recorded as started before it writes, which also cancels the
-    steps after it, and as done only afterwards.
+    steps after it, and as done only afterwards. ``source`` identifies the input: steps done on any
+    other input do not count.
     """
 
     def __init__(
@@ -60,10 +70,12 @@ class Refresh:
         load: Callable[[str], object],
         folder: str,
         window: ReportingWindow = DEFAULT_WINDOW,
+        source: str | None = None,
     ) -> None:
         self._spark = spark
         self._load_into = load
         self._window = window
+        self._source = source
         self._raw = Dataset(self._spark, f"{folder}/raw")
         self._warehouse = f"{folder}/warehouse"
         self._test_results = f"{folder}/test_results.parquet"
@@ -76,12 +88,20 @@ class Refresh:
         cls, files: DataFrame, folder: str, window: ReportingWindow = DEFAULT_WINDOW
     ) -> Refresh:
         """A refresh that loads uploaded JSON array ``files``."""
-        return cls(files.sparkSession, partial(load_raw, files), folder, window)
+        return cls(files.sparkSession, partial(load_raw, files), folder, window, _identity([files]))
+
+    @classmethod
+    def of_json_lines(
+        cls, spark: SparkSession, source: str, folder: str, window: ReportingWindow = DEFAULT_WINDOW
+    ) -> Refresh:
+        """A refresh that loads the JSON Lines datasets in ``source``."""
+        identity = _identity(read_json_tables(spark, source).values())
+        return cls(spark, partial(load_json_lines, spark, source), folder, window, identity)
 
     def progress(self) -> dict[str, StepRecord]:
         """The stored record of each step reached. Under another window only the load counts."""
         latest = self._journal.latest()
-        if latest is None:
+        if latest is None or latest.get("source") != self._source:
             return {}
         usable = STEPS if latest["window"] == self._period() else STEPS[:1]
         steps = latest["steps"]
@@ -96,7 +116,8 @@ class Refresh:
         return self._spark.read.parquet(self._test_results)
 
     def run(self, until: str = STEPS[-1]) -> dict[str, StepRecord]:
-        """Run the steps from the first through ``until``, whatever was done before."""
+        """Run all steps through ``until`` as attempt 1, whatever was done before."""
+        self._attempt = 1
         return self._run(STEPS[: STEPS.index(until) + 1])
 
     def resume(self, until: str = STEPS[-1]) -> dict[str, StepRecord]:
@@ -135,7 +156,8 @@ class Refresh:
     def _record(self, step: str, state: str, row_count: int = 0) -> StepRecord:
         progress, record = self.progress(), StepRecord(self._attempt, state, row_count)
         steps = {name: asdict(progress[name]) for name in STEPS[: STEPS.index(step)]}
-        self._journal.append({"window": self._period(), "steps": steps | {step: asdict(record)}})
+        steps[step] = asdict(record)
+        self._journal.append({"source": self._source, "window": self._period(), "steps": steps})
         logger.info("Step '%s' %s", step, state)
         return record
 
