@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -11,10 +12,13 @@ from revloom import DEFAULT_WINDOW, Dataset, ReportingWindow
 from revloom.operators import history, panel, timeline
 from revloom.operators import revenue as operators
 from revloom.quality import versions as version_checks
-from revloom.queries import billing, inputs, models, retention, revenue, versions
+from revloom.queries import billing, inputs, models, quality, retention, revenue, versions
+from tests import books
 from tests.books import TIDY_WINDOW, day
 from tests.comparison import assert_rows
 
+THIRTEEN_MONTHS = ReportingWindow(day("2024-03-01"), day("2025-03-16"))
+
 
 def test_month_end_mrr_and_activity(spark, tidy_data):
     shown = {}
@@ -103,6 +107,81 @@ def test_gross_retention_leaves_out_expansion(spark, tidy_data):
     assert min(kept.collect()) == (day("2024-01-01"), 5, 355, 326, 256, 91.8, 72.1)
 
 
+def test_growth_and_headlines_look_back_twelve_months(spark, tidy_data):
+    growth = revenue.mrr_growth(spark, tidy_data, THIRTEEN_MONTHS).dropna()
+    assert_rows(growth, [(day("2025-03-01"), 157, 454, -65.4)])
+    headlines = revenue.kpi_report(spark, tidy_data, THIRTEEN_MONTHS)
+    assert_rows(headlines, [(157, 1884, 3, -65.4, 57.1, 34.6, 34.6, 100.0)])
+
+
+def test_january_signups_are_set_against_the_quiet_months(spark, tidy_data):
+    # Of 1,066 eligible days, 93 are in January and 75 in September. Two signups fall in the rest.
+    months = {row[0]: row for row in retention.signup_seasonality(spark, tidy_data).collect()}
+    assert months[1] == pytest.approx((1, 5, 93, 5 / 93, 5 / 93 / (2 / 898)))
+    assert months[9] == (9, 0, 75, 0.0, 0.0)
+
+
+def test_regional_churn_has_wide_limits_in_small_groups(spark, tidy_data):
+    by_region = retention.churn_by_segment(spark, tidy_data).where("level = 3").collect()
+    assert {row.region: row[4:] for row in by_region} == {
+        "US": pytest.approx((3, 2, 0.6667, 0.2077, 0.9385), abs=1e-4),
+        "EU": pytest.approx((2, 1, 0.5, 0.0945, 0.9055), abs=1e-4),
+        "APAC": pytest.approx((1, 1, 1, 0.2065, 1), abs=1e-4),
+        "LATAM": pytest.approx((1, 0, 0, 0, 0.7935), abs=1e-4),
+    }
+
+
+def test_survival_counts_those_who_have_not_left_yet(spark, tidy_data):
+    assert_rows(
+        retention.churn_survival_curve(spark, tidy_data, TIDY_WINDOW),
+        [(1, 90, 3, 1, 2 / 3), (2, 75, 3, 1, 2 / 3), (2, 121, 2, 1, 1 / 3), (3, 15, 1, 1, 0.0)],
+    )
+
+
+def test_customers_are_ranked_by_what_they_paid_in_their_region(spark, tidy_data):
+    top = billing.top_paying_customers(spark, tidy_data).where("region = 'US'")
+    ranked = [(1, "C7", 396, 396 / 838), (2, "C3", 297, 297 / 838), (3, "C1", 145, 145 / 838)]
+    assert_rows(top.drop("invoice_year", "region"), ranked)
+
+
+def test_late_invoices_restate_their_month_and_find_their_true_version(spark, tmp_path):
+    book, may = books.tidy_book(), datetime(2024, 5, 1)
+    book["raw_invoices"] += [
+        ("V10-2024-03-16", "V10", day("2024-03-16"), 99, "USD", "refunded", may),
+        ("misbilled", "V02", day("2024-03-01"), 29, "USD", "paid", may),
+        ("after_cancel", "V05", day("2024-04-01"), 99, "USD", "failed", may),
+    ]
+    data = books.write_tables(tmp_path, book)
+    march = billing.billing_restatement(spark, data, TIDY_WINDOW).where("month = '2024-03-01'")
+    assert_rows(march.drop("month"), [(6, 7, 454, 384, -70)])
+    assert_rows(
+        quality.invoice_version_as_of(spark, data),
+        [
+            ("misbilled", day("2024-03-01"), "V02", "C2", "V03", 99),
+            ("after_cancel", day("2024-04-01"), "V05", "C3", None, None),
+        ],
+    )
+
+
+def test_the_repair_queries_report_a_swapped_period(spark, tmp_path):
+    book = books.tidy_book()
+    sound = book["raw_subscriptions"][5]
+    book["raw_subscriptions"][5] = (*sound[:4], sound[5], sound[4], sound[6])
+    data = books.write_tables(tmp_path, book)
+    repaired = versions.repair_subscription_history(spark, data, TIDY_WINDOW)
+    changed = repaired.where("changes LIKE '%dates_swapped%'")
+    assert repaired.count() == 11
+    assert_rows(changed.select(Dataset(spark, data).subscriptions.columns), [sound])
+    log = versions.subscription_repair_log(spark, data, TIDY_WINDOW)
+    assert_rows(
+        log.select("subscription_id", "old_value", "new_value", "reason"),
+        [
+            ("V06", "2024-02-20", "2024-02-05", "dates_swapped"),
+            ("V06", "2024-02-05", "2024-02-20", "dates_swapped"),
+        ],
+    )
+
+
 def test_change_log_versions_and_events_tell_one_story(spark, tidy_data):
     data = Dataset(spark, tidy_data)
     derived = versions.scd2_versions(spark, tidy_data).drop("change_id")
