@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +14,7 @@ from revloom.functions.measures import total
 from revloom.operators.tables import labelled_union
 from revloom.quality.suite import Verdict, data_tests
 from revloom.session import concurrently
-from revloom.sources.csv_tables import read_csv, write_csv
+from revloom.sources.csv_tables import read_csv, write_csv, write_csv_file
 from revloom.sources.storage import store
 from revloom.window import ReportingWindow
 
@@ -41,6 +41,8 @@ EXTRACTS = {
     "customers": Extract("dim_customers", (), "length(company_name)"),
     "invoices": Extract("fct_invoices", ("invoice_date",), "amount"),
 }
+# The aggregates, which are single files under fixed names. The other two are folders of files.
+DASHBOARD_FILES = ("mrr_by_month", "mrr_movements", "churn_by_month", "cohort_retention")
 
 
 def extract_contents(models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -48,16 +50,36 @@ def extract_contents(models: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {name: models[extract.mart] for name, extract in EXTRACTS.items()}
 
 
+def _path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.csv" if name in DASHBOARD_FILES else f"{folder}/{name}"
+
+
+def _file_writes(contents: Mapping[str, DataFrame], folder: str) -> dict[str, Callable[[], None]]:
+    return {
+        name: partial(write_csv_file, contents[name], _path(folder, name), EXTRACTS[name].order)
+        for name in DASHBOARD_FILES
+    }
+
+
+def export_dashboard_files(models: Mapping[str, DataFrame], folder: str) -> list[str]:
+    """Replace the four aggregate extracts in ``folder``, and return their paths."""
+    contents = extract_contents(models)
+    concurrently(contents["invoices"].sparkSession, _file_writes(contents, folder))
+    return [_path(folder, name) for name in DASHBOARD_FILES]
+
+
 def export_csv(models: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Replace the six extracts in ``folder``, and return them as read back from the files."""
+    """Replace the six extracts in ``folder``, and return them as read back from the files.
+
+    The invoice files' date ranges come from ``raw_invoices``, so the fact is computed only once.
+    """
     contents = extract_contents(models)
-    spark = contents["invoices"].sparkSession
-    writes = {
-        name: partial(write_csv, rows, f"{folder}/{name}", EXTRACTS[name].order)
-        for name, rows in contents.items()
-    }
+    spark, writes = contents["invoices"].sparkSession, _file_writes(contents, folder)
+    for name, ordered_like in {"customers": None, "invoices": models["raw_invoices"]}.items():
+        arguments = contents[name], _path(folder, name), *EXTRACTS[name].order
+        writes[name] = partial(write_csv, *arguments, ordered_like=ordered_like)
     concurrently(spark, writes)
-    return {name: read_csv(spark, f"{folder}/{name}", contents[name].schema) for name in contents}
+    return {name: read_csv(spark, _path(folder, name), contents[name].schema) for name in contents}
 
 
 def control_totals(extracts: Mapping[str, DataFrame]) -> DataFrame:

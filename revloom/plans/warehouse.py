@@ -12,6 +12,7 @@ from revloom.functions.measures import total
 from revloom.operators import billing, churn, cohorts, customers, history, panel, revenue, timeline
 from revloom.operators.staging import stage
 from revloom.operators.tables import labelled_union, nulls_in_row
+from revloom.plans.descriptions import described
 from revloom.session import concurrently
 from revloom.sources.schemas import SOURCE_SCHEMAS
 from revloom.sources.storage import materialize, pin
@@ -33,7 +34,7 @@ TABLES = (
 
 def _inputs(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     sources = {f"raw_{name}": raw[name] for name in SOURCE_SCHEMAS}
-    return sources | {f"stg_{name}": stage(raw[name], name) for name in SOURCE_SCHEMAS}
+    return sources | described({f"stg_{name}": stage(raw[name], name) for name in SOURCE_SCHEMAS})
 
 
 def _priced_versions(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -79,10 +80,10 @@ def _store_monthly_models(
 ) -> dict[str, DataFrame]:
     """Store the customer-month table, then derive the three monthly marts from one read of it."""
     months = panel.customer_months(raw["customers"], versions, window)
-    stored = materialize({"int_customer_months": months}, folder)
+    stored = materialize(described({"int_customer_months": months}), folder)
     runs = panel.stored_runs(stored["int_customer_months"], _attributes(raw), window)
     runs = pin(runs.drop("customer_id"))
-    return stored | materialize(_monthly_marts(runs, runs, window), folder)
+    return stored | materialize(described(_monthly_marts(runs, runs, window)), folder)
 
 
 def build_warehouse(
@@ -102,7 +103,7 @@ def build_warehouse(
         spark,
         {
             "monthly": partial(_store_monthly_models, raw, versions, folder, window),
-            "independent": partial(materialize, independent, folder),
+            "independent": partial(materialize, described(independent), folder),
         },
     )
     models = _inputs(raw) | built["independent"] | built["monthly"]

@@ -8,14 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revloom.operators.profiles import profile_columns
 from revloom.operators.staging import stage
-from revloom.operators.tables import small_table
-from revloom.plans import load, merges, publish, quarantine, source_tables, warehouse
+from revloom.operators.tables import small_table, union_all
+from revloom.plans import inferred_load, load, merges, publish, quarantine, source_tables, warehouse
+from revloom.plans.descriptions import data_dictionary
 from revloom.plans.month_close import MonthlyBooks
 from revloom.plans.refresh import Refresh, total_rows
+from revloom.plans.restatement import RESTATEMENT_COLUMNS, RestatedBooks
 from revloom.quality.suite import Verdict, data_tests
 from revloom.queries.inputs import priced_versions
 from revloom.sources import json_tables, uploads
+from revloom.sources.csv_tables import read_csv_records
 from revloom.sources.dataset import Dataset
 from revloom.sources.storage import scratch_folder
 from revloom.window import DEFAULT_WINDOW, ReportingWindow, shift_month
@@ -37,6 +41,12 @@ def load_raw_json(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return load.load_report(load.load_raw(files, out or scratch_folder(spark, "load")))
 
 
+def load_inferred_json(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Replace the five raw tables with the uploads, taking columns and types from the files."""
+    files, folder = Dataset(spark, data_dir).source_files, out or scratch_folder(spark, "load")
+    return inferred_load.column_report(inferred_load.load_inferred(files, folder))
+
+
 def write_json_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the five source tables as JSON, and confirm that they read back unchanged."""
     raw = Dataset(spark, data_dir).source_tables()
@@ -73,6 +83,25 @@ def build_warehouse(
     return warehouse.describe_warehouse(_build(Dataset(spark, data_dir), window, out))
 
 
+def warehouse_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    window: ReportingWindow = DEFAULT_WINDOW,
+    out: str | None = None,
+) -> DataFrame:
+    """Rebuild the models, and list each stored column with its type, tests and descriptions."""
+    data, folder = Dataset(spark, data_dir), out or scratch_folder(spark, "warehouse")
+    _build(data, window, folder)
+    return data_dictionary(warehouse.open_warehouse(spark, data.source_tables(), folder))
+
+
+def profile_marts(
+    spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Profile every column of the six marts, to spot results that are valid but implausible."""
+    return profile_columns(warehouse.marts(Dataset(spark, data_dir).source_tables(), window))
+
+
 def data_test_suite(
     spark: SparkSession,
     data_dir: str,
@@ -93,8 +122,21 @@ def export_csv_extracts(
     out: str | None = None,
 ) -> DataFrame:
     """Write the six marts as CSV extracts, untested, and total them from the files."""
+    raw, folder = Dataset(spark, data_dir).source_tables(), out or scratch_folder(spark, "csv")
+    models = warehouse.marts(raw, window) | {"raw_invoices": raw["invoices"]}
+    return publish.control_totals(publish.export_csv(models, folder))
+
+
+def dashboard_csv_files(
+    spark: SparkSession,
+    data_dir: str,
+    window: ReportingWindow = DEFAULT_WINDOW,
+    out: str | None = None,
+) -> DataFrame:
+    """Write the dashboard's four CSV files under their fixed names, and list their records."""
     marts = warehouse.marts(Dataset(spark, data_dir).source_tables(), window)
-    return publish.control_totals(publish.export_csv(marts, out or scratch_folder(spark, "csv")))
+    paths = publish.export_dashboard_files(marts, out or scratch_folder(spark, "csv"))
+    return read_csv_records(spark, paths)
 
 
 def publish_checked(
@@ -141,7 +183,7 @@ def resume_refresh(
 ) -> DataFrame:
     """Run the refresh in two attempts, the second continuing from what the first one stored."""
     files, folder = Dataset(spark, data_dir).source_files, out or scratch_folder(spark, "refresh")
-    Refresh.of_uploads(files, folder, window).resume(until=pause_after)
+    Refresh.of_uploads(files, folder, window).run(until=pause_after)
     progress = Refresh.of_uploads(files, folder, window).resume()
     return small_table(
         spark,
@@ -213,3 +255,25 @@ def month_close(
     for month in [*months, window.last_month]:
         books.close(month)
     return books.statement(months)
+
+
+def restate_closed_months(
+    spark: SparkSession,
+    data_dir: str,
+    window: ReportingWindow = DEFAULT_WINDOW,
+    out: str | None = None,
+) -> DataFrame:
+    """Carry the last nine months of plan changes into the months closed before, as revisions.
+
+    Revision 0 stores what had arrived at the close. The rest follow three months at a time.
+    """
+    data, folder = Dataset(spark, data_dir), out or scratch_folder(spark, "restated")
+    cutoffs = [shift_month(window.last_month, months) for months in (-8, -5, -2)]
+    closed = ReportingWindow(window.first_month, shift_month(cutoffs[0], -1))
+    books = RestatedBooks(data.plans, folder, closed)
+    opening, *later = map(books.apply, merges.arrival_batches(data.plan_changes, cutoffs))
+    opening = opening.withColumns(dict.fromkeys(RESTATEMENT_COLUMNS, F.lit(0)))
+    return union_all(
+        bridge.select(F.lit(revision).alias("revision"), "*")
+        for revision, bridge in enumerate([opening, *later])
+    )

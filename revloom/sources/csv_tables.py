@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from revloom.operators.skew import shuffle_width
+from revloom.operators.tables import collect_summary, small_table
+from revloom.sources.storage import copy_file, names_in, scratch_folder, temporary_scratch
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -17,24 +21,83 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+_MOST_SORT_VALUES = 1_000_000
+_FEWEST_FILES, _ROWS_PER_FILE = 8, 100_000
+
+
+def _in_ranges(rows: DataFrame, order: str, ordered_like: DataFrame) -> DataFrame:
+    """Deal rows over partitions by ascending ``order``, from a count of each of its values.
+
+    A very common value fills several partitions, and its rows choose one by where they come from.
+    """
+    counts = ordered_like.groupBy(order).count()
+    sizes = dict(collect_summary(counts, _MOST_SORT_VALUES, f"values of {order}"))
+    everything, before, routes = sum(sizes.values()), 0, []
+    files = min(shuffle_width(rows), max(everything // _ROWS_PER_FILE, _FEWEST_FILES))
+    for value in sorted(sizes, key=lambda value: (value is None, value)):
+        first, before = before * files // everything, before + sizes[value]
+        routes.append((value, first, (before - 1) * files // everything - first + 1))
+    columns = f"sort_value {dict(counts.dtypes)[order]}, first_file int, own_files int"
+    routing = F.broadcast(small_table(rows.sparkSession, routes, columns))
+    file = F.col("first_file") + F.spark_partition_id() % F.col("own_files")
+    routed = rows.join(routing, F.equal_null(order, "sort_value"), "left")
+    routed = routed.select(*rows.columns, file.alias("file_number"))
+    return routed.repartitionById(files, "file_number").drop("file_number")
 
 
-def write_csv(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
-    """Replace the extract at ``path``. Null is an empty field, and empty text a pair of quotes.
+def write_csv(
+    rows: DataFrame, path: str, order: str | None = None, ordered_like: DataFrame | None = None
+) -> None:
+    """Replace the folder at ``path``. Null is an empty field, and empty text a pair of quotes.
 
-    Taken by name, the files list the rows in ascending ``order`` with nulls last. Ties are split
-    by input partition, so one very common value still spreads over many files.
+    Taken by name, the files list the rows by ascending ``order``, a column with few values such as
+    a date, with nulls last. When ``rows`` is costly to compute, name a stored table with the same
+    values in that column as ``ordered_like``.
     """
     if order:
-        keys = [F.asc_nulls_last(name) for name in order]
-        ranges = rows.withColumn("origin", F.spark_partition_id())
-        ranges = ranges.repartitionByRange(*keys, "origin")
-        rows = ranges.drop("origin").sortWithinPartitions(*keys)
+        ranges = _in_ranges(rows, order, rows if ordered_like is None else ordered_like)
+        rows = ranges.sortWithinPartitions(F.asc_nulls_last(order))
     rows.write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
+def as_text(value: Column, kind: str) -> Column:
+    """A value as a report shows it: a double has one decimal, and no exponent or negative zero."""
+    return (value.cast("decimal(38,1)") if kind == "double" else value).cast("string")
+
+
+def _field(name: str, kind: str) -> Column:
+    text, quote = as_text(F.col(name), kind), F.lit('"')
+    quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    return F.coalesce(F.when(text.rlike(r'[,"\r\n]|\A\z'), quoted), text, F.lit(""))
+
+
+def write_csv_file(summary: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Make ``path`` one file with a small aggregate in ``order``, nulls last.
+
+    Equal rows give equal bytes. Text is quoted only if it is empty or would otherwise be misread.
+    """
+    spark, fields = summary.sparkSession, [_field(*column) for column in summary.dtypes]
+    header = small_table(spark, [(",".join(summary.columns), 0)], "record string, section int")
+    body = summary.select(*order, F.concat_ws(",", *fields).alias("record"))
+    records = body.withColumn("section", F.lit(1)).unionByName(header, allowMissingColumns=True)
+    ordered = records.repartition(1).sortWithinPartitions("section", *map(F.asc_nulls_last, order))
+    with temporary_scratch():
+        draft = f"{scratch_folder(spark, 'csv')}/draft"
+        ordered.select("record").write.text(draft, compression="none", lineSep="\n")
+        (part,) = (name for name in names_in(spark, draft) if name.startswith("part-"))
+        copy_file(spark, f"{draft}/{part}", path)
+
+
+def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The exact text of each ``record`` of some small files, numbered from the header's 0."""
+    records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD)))
+    files = spark.read.text(list(paths), wholetext=True)
+    return files.select("_metadata.file_name", records.alias("record_number", "record"))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an extract written by :func:`write_csv`."""
+    """Read an extract written by :func:`write_csv` or :func:`write_csv_file`."""
     # Spark turns quoted empty text into null unless its null marker is something that never occurs.
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid4().hex, mode="FAILFAST")
     return reader.schema(schema).csv(path)

@@ -6,18 +6,22 @@ import csv
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from revloom import Dataset
+from revloom import DEFAULT_WINDOW, Dataset
 from revloom.operators.tables import small_table
+from revloom.plans import publish, warehouse
+from revloom.plans.inferred_load import column_report, load_inferred
+from revloom.plans.load import load_raw
 from revloom.plans.source_tables import verify_copies
 from revloom.queries import jobs
 from revloom.sources import uploads
-from revloom.sources.csv_tables import read_csv, write_csv
+from revloom.sources.csv_tables import read_csv, read_csv_records, write_csv, write_csv_file
 from revloom.sources.json_tables import read_json_table, write_json_table
 from revloom.sources.schemas import SOURCE_SCHEMAS
 from tests import books
 from tests.books import AWKWARD_TEXTS, TIDY_WINDOW, day
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 
 UNREADABLE = [
     None,
@@ -38,6 +42,13 @@ UNREADABLE = [
     '[[{"invoice_id": "I1"}]]',
     '[{"extra": NaN}]',
     '[{"amount": 01}]',
+    '[{"amount": 1.}]',
+    '[{"amount": -}]',
+    "[{1: 2}]",
+    '[""]',
+    '[{"status": "a\nb"}]',
+    '[], "seal": 1',
+    '[], "unreadable": null',
 ]
 
 
@@ -72,7 +83,8 @@ def test_anything_but_one_whole_array_of_objects_is_rejected(spark, tmp_path):
             "invoices",
             "status",
             {'""': "", '" a\\u00e9\\n"': " aé\n", "7": "7", "false": "false", "null": None}
-            | {'{"b": [1, 2]}': '{"b":[1,2]}'},
+            | {'{"b": [1, 2]}': '{"b":[1,2]}', '"|7|"': "|7|", '"[\\"1|\\"]"': '["1|"]'}
+            | {'[1.50, "2|", "|\\"3", -0, {"": 1E+2}]': '[1.50,"2|","|\\"3",-0,{"":1E+2}]'},
         ),
         ("subscriptions", "is_current", {"true": True, '"true"': None, "1": None}),
     ],
@@ -109,6 +121,74 @@ def test_inferred_types_fit_every_value_of_every_file(spark, tmp_path):
     )
 
 
+def test_trailing_text_rejects_a_file_and_hard_values_do_not(spark, tmp_path):
+    files = files_of(spark, tmp_path / "in", "invoices", books.TRICKY_UPLOADS)
+    stored = load_raw(files, str(tmp_path / "out"))
+    assert_rows(stored["rejected_files"].select("file_id"), [(0,), (1,)])
+    assert_rows(stored["raw_invoices"].select("invoice_id", "amount"), books.TRICKY_INVOICES)
+    assert_rows(
+        uploads.infer_json_schema(files).select("field_name", "inferred_type", "filled_rows"),
+        [("invoice_id", "string", 5), ("amount", "string", 2)]
+        + [("point", "double", 1), ("long", "bigint", 1)],
+    )
+
+
+def test_a_very_long_text_full_of_escapes_is_read_whole(spark, tmp_path):
+    text = '1"\\' * 200_000
+    files = files_of(spark, tmp_path, "invoices", [json.dumps([{"status": text}])])
+    assert uploads.read_uploaded_table(files, "invoices").first().status == text
+
+
+def test_a_load_without_a_schema_widens_columns_and_loses_no_value(spark, tmp_path):
+    bodies = [
+        '[{"n": 1, "N": 1.50, "on": "2024-02-29", "a.b`": [1, "x"], "": null, "big": 1, "z": 0.0}]',
+        '[{"n": 2, "N": "1.50", "on": "2020-01-01", "o": {"k": 1, "k": [2]}, "z": -0.0},'
+        f'{{"n": "x", "n": 2, "big": {2**64}, "ok": true}}]',
+        '[{"unseen": 1}',
+    ]
+    out = str(tmp_path / "out")
+    stored = load_inferred(files_of(spark, tmp_path / "first", "plans", bodies), out)
+    assert_rows(
+        column_report(stored).drop("table_name", "row_count"),
+        [
+            ("", "string", 0, 0, None, None, None),
+            ("N", "string", 2, 1, None, None, None),
+            ("a.b`", "array", 1, None, None, None, None),
+            ("big", "double", 2, 2, None, None, 2.0**64),
+            ("n", "bigint", 3, 2, None, None, 5.0),
+            ("o", "struct", 1, None, None, None, None),
+            ("ok", "boolean", 1, 1, None, None, None),
+            ("on", "date", 2, 2, day("2020-01-01"), day("2024-02-29"), None),
+            ("z", "double", 2, 1, None, None, 0.0),
+        ],
+    )
+    assert_rows(stored["raw_plans"].select("o").dropna(), [({"k": "[2]"},)])
+    assert_rows(stored["rejected_files"].select("file_id"), [(2,)])
+
+    again = load_inferred(files_of(spark, tmp_path / "second", "invoices", ['[{"x": 1}, {}]']), out)
+    assert_rows(column_report(again), [("invoices", "x", "bigint", 2, 1, 1, None, None, 1.0)])
+    assert spark.read.parquet(f"{out}/raw_plans.parquet").isEmpty()
+
+
+def test_tidy_uploads_infer_the_declared_schemas(spark, tidy_data, tmp_path):
+    jobs.load_inferred_json(spark, tidy_data, out=str(tmp_path))
+    for name, source in Dataset(spark, tidy_data).source_tables().items():
+        source = source.drop("loaded_at")
+        stored = spark.read.parquet(f"{tmp_path}/raw_{name}.parquet").select(source.columns)
+        assert stored.dtypes == source.dtypes
+        assert_rows(stored, source)
+
+
+def test_a_read_without_a_schema_finds_the_dates(spark, tmp_path):
+    path, schema = tmp_path / "customers.json", SOURCE_SCHEMAS["customers"]
+    rows = [("C1", "2024-01-01", None, "2023-02-29", "1-9", day("2024-02-29"))]
+    rows.append(("C2", "Acme", None, None, "1-9", None))
+    path.write_text(books.as_json("customers", rows))
+    read = read_json_table(spark, str(path)).select(schema.names)
+    assert read.schema == schema
+    assert_rows(read, rows)
+
+
 def test_a_second_load_replaces_the_first(spark, odd_data, tidy_data, tmp_path):
     jobs.load_raw_json(spark, odd_data, out=str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/rejected_files.parquet").count() == 7
@@ -161,7 +241,7 @@ def csv_rows(folder) -> list[dict]:
 
 
 def test_csv_keeps_text_for_spark_and_for_other_readers(spark, awkward, tmp_path):
-    write_csv(awkward, str(tmp_path), ["text"])
+    write_csv(awkward, str(tmp_path), "text")
     assert_rows(read_csv(spark, str(tmp_path), awkward.schema), awkward)
     texts = sorted(text for text in AWKWARD_TEXTS if text is not None)
     assert [row["text"] for row in csv_rows(tmp_path)] == [*texts, ""]
@@ -171,12 +251,55 @@ def test_csv_files_are_in_order_by_name(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     rows = session.range(3000, numPartitions=6).selectExpr("greatest(hash(id), 0) AS n")
-    write_csv(rows, str(tmp_path), ["n"])
+    write_csv(rows, str(tmp_path), "n")
     numbers = [int(row["n"]) for row in csv_rows(tmp_path)]
     assert len(list(tmp_path.glob("*.csv"))) == 8
     assert numbers == sorted(row.n for row in rows.collect())
 
 
+def test_a_single_csv_file_has_the_same_bytes_whatever_the_row_order(spark, tmp_path):
+    rows = [(None, 1e10), ("", -0.0), (" a ", 0.1), ('b"\r\n', None), ("c,é", 2.0), ("d\n", 3.0)]
+    records = ["text,n", '"",0.0', " a ,0.1", '"b""\r\n",', '"c,é",2.0', '"d\n",3.0']
+    records.append(",10000000000.0")
+    path = tmp_path / "out.csv"
+    for given in (rows, rows[::-1]):
+        table = small_table(spark, given, "text string, n double")
+        write_csv_file(table, str(path), ["text"])
+        assert path.read_bytes() == "".join(f"{record}\n" for record in records).encode()
+    assert_rows(read_csv(spark, str(path), table.schema), rows)
+    assert_rows(read_csv_records(spark, [str(path)]).drop("file_name"), enumerate(records))
+    write_csv_file(table.limit(0), str(path), ["text"])
+    assert path.read_text() == "text,n\n"
+
+
+def test_the_dashboard_finds_its_files_under_fixed_names(spark, tidy_data, tmp_path):
+    records = jobs.dashboard_csv_files(spark, tidy_data, TIDY_WINDOW, out=str(tmp_path))
+    assert {path.stem for path in tmp_path.glob("[!.]*")} == set(publish.DASHBOARD_FILES)
+    assert_rows(
+        records.where("file_name = 'churn_by_month.csv'").drop("file_name"),
+        [
+            (0, "churn_month,plan_name,churned_subscriptions,avg_days_to_churn"),
+            (1, "2024-02-01,Enterprise,1,15.0"),
+            (2, "2024-04-01,Pro,1,75.0"),
+            (3, "2024-05-01,Pro,2,105.5"),
+        ],
+    )
+
+
+def test_the_export_computes_each_invoice_once(spark, odd_data, tmp_path):
+    raw, computed = Dataset(spark, odd_data).source_tables(), spark.sparkContext.accumulator(0)
+    models = warehouse.marts(raw, DEFAULT_WINDOW) | {"raw_invoices": raw["invoices"]}
+    counted = F.udf(lambda dated: computed.add(1) or dated, "date")("invoice_date")
+    models["fct_invoices"] = models["fct_invoices"].withColumn("invoice_date", counted)
+    extracts = publish.export_csv(models, str(tmp_path))
+    assert computed.value == raw["invoices"].count()
+    dates = [row["invoice_date"] for row in csv_rows(tmp_path / "invoices")]
+    assert dates == sorted(dates) and len(list(tmp_path.glob("invoices/*.csv"))) > 1
+    assert (tmp_path / "mrr_by_month.csv").is_file()
+    assert_matches_sql(extracts["invoices"], odd_data, "fct_invoices")
+    assert_matches_sql(extracts["mrr_by_month"], odd_data, "mrr_snapshot")
+
+
 def test_derived_source_tables_are_numbered_without_gaps(spark, tidy_data, tmp_path):
     jobs.build_source_tables(spark, tidy_data, TIDY_WINDOW, out=str(tmp_path))
     layouts = {

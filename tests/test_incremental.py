@@ -11,10 +11,12 @@ from revloom import Dataset, ReportingWindow
 from revloom.operators.tables import small_table
 from revloom.plans.merges import InvoiceFact, VersionHistory, history_changes
 from revloom.plans.month_close import MonthlyBooks
+from revloom.plans.restatement import RESTATEMENT_COLUMNS, RestatedBooks
 from revloom.plans.upserts import DeliveryTable, KeyedTable
 from revloom.queries import models, revenue
 from revloom.queries.inputs import priced_versions
-from revloom.sources.committed import CommittedTable
+from revloom.sources.committed import KEPT_VERSIONS, CommittedTable
+from revloom.sources.key_ranges import ROWS_PER_FILE
 from revloom.sources.storage import Journal
 from tests.books import TIDY_WINDOW, day
 from tests.comparison import assert_matches_sql, assert_rows
@@ -102,6 +104,67 @@ def test_compaction_keeps_the_last_row_written_for_each_key(spark, tmp_path):
     assert_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)])
 
 
+def test_a_one_row_batch_opens_one_of_many_files(small_files, sample_data, tmp_path, files_opened):
+    data = Dataset(small_files, sample_data)
+    fact = InvoiceFact(small_files, f"{tmp_path}/fact")
+    history = VersionHistory(small_files, f"{tmp_path}/history")
+    fact.upsert(data.invoices.limit(5000), priced_versions(data))
+    history.merge(data.plan_changes)
+    fact.upsert(data.invoices.limit(1), priced_versions(data))
+    history.merge(data.plan_changes.orderBy(F.desc("customer_id")).limit(1))
+    assert len(files_opened) == 2
+    assert all(1 <= opened <= 2 and stored > 40 for opened, stored in files_opened)
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_reading_by_key_misses_nothing_at_or_between_the_ends_of_files(spark, tmp_path, kind):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_FILE, 3)
+    table = CommittedTable(session, str(tmp_path), key="id")
+    for step in (2, 7):
+        table.append(session.range(0, 60, step).select(F.col("id").cast(kind)))
+    stored = [row.id for row in table.read().collect()]
+    for wanted in ([], [None], [-1, 99], [0, 58], [5, 6, 14, 15, 35], range(60)):
+        keys = [str(n) if kind == "string" and n is not None else n for n in wanted]
+        found = table.read_keys(small_table(session, zip(keys), f"id {kind}"))
+        assert_rows(found, [(key,) for key in stored if key in keys])
+
+
+def test_a_writer_keeps_a_few_of_its_own_versions_and_all_of_another_writers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(KEPT_VERSIONS, 2)
+    CommittedTable(session, str(tmp_path)).replace(session.range(100))
+    table, reads = CommittedTable(session, str(tmp_path)), []
+    for size in range(6):
+        reads.append(table.read())
+        table.replace(session.range(size))
+    assert len(table.unused_folders()) == 3
+    assert [rows.count() for rows in (reads[0], *reads[-2:], table.read())] == [100, 3, 4, 5]
+
+
+def test_restatements_end_at_a_rebuild_despite_order_replays_and_stops(
+    spark, odd_data, tmp_path, monkeypatch
+):
+    def lose_the_cluster(*_):
+        raise OSError("no executors left")
+
+    data, closed = Dataset(spark, odd_data), ReportingWindow(day("2024-01-01"), day("2025-06-30"))
+    books = RestatedBooks(data.plans, str(tmp_path), closed)
+    first, stopped, third, replayed = scattered(data.plan_changes)
+    books.apply(first)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(books.bridge, "replace", lose_the_cluster)
+        books.apply(stopped)
+    books.apply(third)
+    named = {row.customer_id for row in third.collect()}
+    assert {row.customer_id for row in books.months.stored.last_written().collect()} <= named
+    statement = books.apply(replayed)
+    assert books.months.stored.commits() == books.bridge.commits() == 3
+    assert_rows(statement.select(*RESTATEMENT_COLUMNS).distinct(), [(0, 0, 0)])
+    stored = statement.drop(*RESTATEMENT_COLUMNS)
+    assert_rows(stored, revenue.change_log_bridge(spark, odd_data, closed).select(stored.columns))
+
+
 def test_a_table_without_commits_needs_a_schema_to_be_read(spark, tmp_path):
     assert CommittedTable(spark, str(tmp_path), "id bigint").read().isEmpty()
     with pytest.raises(FileNotFoundError):

@@ -43,6 +43,28 @@ def test_every_stored_model_matches_its_definition(spark, odd_data, tmp_path):
         assert_matches_sql(session.table(view), odd_data, view)
 
 
+def test_stored_models_describe_themselves(spark, tidy_data, tmp_path):
+    listed = jobs.warehouse_catalog(spark.newSession(), tidy_data, TIDY_WINDOW, out=str(tmp_path))
+    entries = {(row.model, row.column_name): row for row in listed.collect()}
+    assert len(entries) == 87
+    assert all(row.model_description and row.column_description for row in entries.values())
+    assert sum(len(row.tests.split(",")) for row in entries.values() if row.tests) == 56
+    key = entries["dim_customers", "customer_id"]
+    assert key[2:6] == (1, "string", 7, "not_null,relationships,unique")
+    assert entries["int_customer_months", "plan_name"][2:6] == (3, "string", 42, None)
+    reopened = spark.newSession().read.parquet(f"{tmp_path}/mart_mrr.parquet")
+    assert "never sum across months" in reopened.schema["total_mrr"].metadata["model"]
+
+
+def test_new_uploads_into_a_finished_folder_are_loaded(spark, tidy_data, odd_data, tmp_path):
+    jobs.resume_refresh(spark, tidy_data, out=str(tmp_path))
+    other = Dataset(spark, odd_data)
+    assert Refresh.of_uploads(other.source_files, str(tmp_path)).progress() == {}
+    steps = jobs.resume_refresh(spark, odd_data, out=str(tmp_path))
+    assert_matches_sql(steps, odd_data, "resume_refresh")
+    assert_rows(Dataset(spark, f"{tmp_path}/raw").customers, other.customers)
+
+
 def test_one_failing_test_leaves_the_earlier_extracts_alone(spark, tidy_data, tmp_path, caplog):
     out = tmp_path / "out"
     passing = jobs.publish_checked(spark, tidy_data, out=str(out))
@@ -86,7 +108,8 @@ def test_a_restart_redoes_only_unfinished_steps(spark, tidy_data, tmp_path, monk
         (4, "done"),
     ]
     assert (files_in(tmp_path / "raw"), files_in(tmp_path / "warehouse")) == (loaded, built)
-    exported = spark.read.csv(f"{tmp_path}/extracts/mrr_movements", header=True, inferSchema=True)
+    bridge_file = f"{tmp_path}/extracts/mrr_movements.csv"
+    exported = spark.read.csv(bridge_file, header=True, inferSchema=True)
     assert_rows(exported, revenue.mrr_movements(spark, tidy_data, TIDY_WINDOW))
 
     other_window = ReportingWindow(day("2024-01-01"), day("2024-12-31"))

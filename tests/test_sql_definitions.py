@@ -72,7 +72,11 @@ FIXED_SIZES = {
     25: "revenue_retention",
     37: "mrr_movements change_log_bridge run_rate mrr_growth billed_vs_mrr billing_restatement "
     "check_mrr_reconciles",
+    41: "dashboard_csv_files",
+    42: "profile_marts",
     59: "data_test_suite",
+    87: "warehouse_catalog",
+    112: "restate_closed_months",
     148: "movement_series",
     185: "repair_mrr_impact",
     1097: "daily_mrr",
