@@ -251,6 +251,6 @@ def drop_near_duplicates(
         .where(~F.col("stays") | (F.col("rows") > 1))
     )
     rows = docs.select(_origin(), F.struct("*").alias("row"))
-    repeated = lookup(rows, surplus.where("stays"), "origin", "left_semi")
+    repeated = lookup(rows, pin(surplus.where("stays")), "origin", "left_semi")
     single = lookup(rows, surplus, "origin", "left_anti")
     return single.unionByName(repeated.dropDuplicates(["origin"])).select("row.*")

@@ -125,7 +125,8 @@ class VectorIndex:
         vectors, asker = np.unique(vectors, axis=0, return_inverse=True)
         homes, probes = np.array(pairs["buckets"].to_pylist())[:, :, None], 2
         while probes <= MOST_PROBES:
-            hits = (self.hashing.buckets(vectors, probes)[asker] == homes).any(axis=1)
+            probed = self.hashing.buckets(vectors, probes)
+            hits = np.stack([(probed[own] == home).any(axis=0) for own, home in zip(asker, homes)])
             reached = np.logical_or.accumulate(hits, axis=1).mean(axis=0) >= recall
             if reached.any():
                 return int(reached.argmax()) + 1
