@@ -110,6 +110,7 @@ def test_a_one_row_batch_opens_one_of_many_files(small_files, sample_data, tmp_p
     history = VersionHistory(small_files, f"{tmp_path}/history")
     fact.upsert(data.invoices.limit(5000), priced_versions(data))
     history.merge(data.plan_changes)
+    files_opened.clear()
     fact.upsert(data.invoices.limit(1), priced_versions(data))
     history.merge(data.plan_changes.orderBy(F.desc("customer_id")).limit(1))
     assert len(files_opened) == 2
