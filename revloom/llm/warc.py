@@ -233,13 +233,12 @@ def read_archives(archives: DataFrame, strict: bool = True) -> DataFrame:
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
     """Fill each revisit's ``columns`` from its response, and name that one's page ``refers_to``.
 
-    They stay null if the response is not among ``records``, which is read three times and so is
-    best stored first.
+    They stay null if the response is not among ``records``, which is read four times and so is best
+    stored first. Only the responses that are referred to take part in the join.
     """
-    revisit = F.col("record_type").eqNullSafe("revisit")
-    others = records.where(~revisit)
-    responses = others.select(
-        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *columns
-    ).dropDuplicates(["refers_to_record"])
-    resolved = lookup(records.where(revisit).drop(*columns), responses, "refers_to_record")
+    is_revisit, key = F.col("record_type").eqNullSafe("revisit"), "refers_to_record"
+    revisits, others = records.where(is_revisit), records.where(~is_revisit)
+    responses = others.select("record_id", "page_id", *columns).toDF(key, "refers_to", *columns)
+    wanted = lookup(responses, pin(revisits.select(key).distinct()), key, "left_semi")
+    resolved = lookup(revisits.drop(*columns), wanted.dropDuplicates([key]), key)
     return others.unionByName(resolved, allowMissingColumns=True)
