@@ -48,7 +48,8 @@ def test_stored_models_describe_themselves(spark, tidy_data, tmp_path):
     entries = {(row.model, row.column_name): row for row in listed.collect()}
     assert len(entries) == 87
     assert all(row.model_description and row.column_description for row in entries.values())
-    assert sum(len(row.tests.split(",")) for row in entries.values() if row.tests) == 56
+    # Four of the 56 column tests are on raw tables, which are not models.
+    assert sum(len(row.tests.split(",")) for row in entries.values() if row.tests) == 52
     key = entries["dim_customers", "customer_id"]
     assert key[2:6] == (1, "string", 7, "not_null,relationships,unique")
     assert entries["int_customer_months", "plan_name"][2:6] == (3, "string", 42, None)
