@@ -51,24 +51,36 @@ def check_billed_is_active(panel: DataFrame) -> DataFrame:
     return panel.where((F.col("mrr") > 0) & ~F.col("is_active"))
 
 
-def check_inactive_after_cancel(
-    panel: DataFrame, cancellations: DataFrame, window: ReportingWindow
+def _cancels_by_month(cancellations: DataFrame, window: ReportingWindow) -> DataFrame:
+    idle_from = (window.position(F.date_sub("cancel_date", 1)) + 1).alias("idle_from")
+    return cancellations.groupBy("customer_id", idle_from).count()
+
+
+def months_after_cancel(
+    runs: DataFrame, cancellations: DataFrame, window: ReportingWindow
 ) -> DataFrame:
-    """The active customer-months that begin on or after a cancel, and how many ``cancels`` do.
+    """The months of customers' ``runs`` that begin on or after a cancel, and how many ``cancels``.
 
-    The evidence is the event log, so an error in the table's own date rules cannot hide itself.
     Cancels are counted per customer and month first, which bounds both sides of the join.
     """
-    idle_from = (window.position(F.date_sub("cancel_date", 1)) + 1).alias("idle_from")
     too_long = (
-        roll_up(panel.where("is_active"), window)
-        .join(cancellations.groupBy("customer_id", idle_from).count(), "customer_id")
+        runs.join(_cancels_by_month(cancellations, window), "customer_id")
         .withColumn("start", F.greatest("start", "idle_from"))
         .where(F.col("start") < F.col("stop"))
     )
     return unroll(too_long, window).groupBy(*_GRAIN).agg(F.sum("count").alias("cancels"))
 
 
+def check_inactive_after_cancel(
+    panel: DataFrame, cancellations: DataFrame, window: ReportingWindow
+) -> DataFrame:
+    """The active customer-months that begin on or after a cancel, and how many ``cancels`` do.
+
+    The evidence is the event log, so an error in the table's own date rules cannot hide itself.
+    """
+    return months_after_cancel(roll_up(panel.where("is_active"), window), cancellations, window)
+
+
 def panel_issues(
     panel: DataFrame, customers: DataFrame, cancellations: DataFrame, window: ReportingWindow
 ) -> DataFrame:
@@ -101,10 +113,8 @@ def count_panel_issues(
         row_sum([*repeats, *map(F.count_if, flags)]).alias("failures"),
         F.bit_or(F.when(active & window.covers("month_start"), own_bit)).alias("active_months"),
     )
-    idle_from = (window.position(F.date_sub("cancel_date", 1)) + 1).alias("idle_from")
     cancels = (
-        cancellations.groupBy("customer_id", idle_from)
-        .count()
+        _cancels_by_month(cancellations, window)
         .groupBy("customer_id")
         .agg(F.collect_list(F.struct("idle_from", "count")).alias("cancels"))
     )

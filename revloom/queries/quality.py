@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from revloom.operators.customers import owners
 from revloom.operators.skew import lookup
 from revloom.operators.tables import labelled_union
+from revloom.operators.timeline import activity_runs
 from revloom.quality import checks, marts, reconciliation, versions
 from revloom.queries import models, revenue
 from revloom.queries.inputs import priced_versions
@@ -142,8 +143,9 @@ def check_inactive_after_cancel(
     spark: SparkSession, data_dir: str, window: ReportingWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """The months in which a customer counts as active although they had already cancelled."""
-    panel = models.customer_months(spark, data_dir, window)
-    return marts.check_inactive_after_cancel(panel, models.cancellations(spark, data_dir), window)
+    data = Dataset(spark, data_dir)
+    active = activity_runs(data.customers, data.subscriptions, window).where("is_active")
+    return marts.months_after_cancel(active, models.cancellations(spark, data_dir), window)
 
 
 def check_mrr_reconciles(
