@@ -6,8 +6,9 @@ No step lists the pairs of a bucket, and none caps a bucket:
 2. Half keys that several nodes share are paired into table keys, the *buckets*.
 3. Each node is compared with one *leader*, the most typical node of its buckets, and takes the
    leader's *label* if they are linked. That settles ordinary groups of any size in linear time.
-4. Nodes in buckets that still hold different labels are cut into bounded *blocks*. Blocks that
-   meet in such a bucket are compared in one task, which returns only the links that join labels.
+4. In buckets that still hold different labels, the remaining candidates are confirmed a pair of
+   bounded blocks at a time, and only where a link is possible (see :mod:`.meetings`). A task
+   returns just the links that join labels.
 5. The links are closed into connected components on the cluster.
 
 Every intermediate table lies in the shared checkpoint folder, so it outlives any executor.
@@ -20,16 +21,14 @@ from pyspark.sql import functions as F
 
 from revloom.llm.batches import annotate
 from revloom.llm.components import connected_components
+from revloom.llm.meetings import plan_meetings
 from revloom.llm.minhash import TensoredMinHash
-from revloom.operators.ordering import numbered
 from revloom.operators.skew import lookup, spread
 from revloom.sources.storage import pin
 
 DEFAULT_HASHING = TensoredMinHash()
 BLOCK_SHINGLES = 2**19
 
-# What a node weighs in a block besides its shingles. It bounds the nodes of a block.
-_NODE_WEIGHT = 128
 _TIE_BREAK_BITS = 20
 
 
@@ -100,72 +99,16 @@ def _labels(sets: DataFrame, candidates: DataFrame, hashing: TensoredMinHash) ->
     common = F.size(F.array_intersect("shingles", "model")).cast("long")
     linked = hashing.is_link(common, F.col("n_shingles") + F.size("model"))
     label = F.when(linked, F.col("leader")).otherwise(F.col("node")).alias("label")
-    kept = ["node", "leader", "n_shingles"]
-    compared = lookup(sets.where(follows), followed, "leader", "inner").select(*kept, label)
-    return compared.union(candidates.where(~follows).select(*kept, "node"))
+    compared = lookup(sets.where(follows), followed, "leader", "inner").select("node", label)
+    return compared.union(candidates.where(~follows).select("node", "leader"))
 
 
-def _union(lists: str) -> Column:
-    return F.array_distinct(F.flatten(F.collect_set(lists))).alias(lists)
-
-
-def _parties(profiles: DataFrame, labels: DataFrame, block_shingles: int) -> DataFrame:
-    """The ``nodes`` of buckets with different labels, by block and label.
-
-    A party has ``agreed`` with the buckets whose head has its label, and ``disputed`` the others.
-    Nodes with one leader are neighbours, the linked ones first, which confines dissent to few
-    blocks. The size of a block bounds every list.
-    """
+def _unsettled(profiles: DataFrame, labels: DataFrame) -> DataFrame:
+    """The nodes that share a bucket with one of another label."""
     members = _by_bucket(lookup(profiles, labels, "node", "inner"))
-    unsettled = pin(
-        members.groupBy("bucket")
-        .agg(F.max_by("label", "rank"), F.min("label") != F.max("label"))
-        .toDF("bucket", "head_label", "mixed")
-        .where("mixed")
-    )
-    agrees, bucket = F.col("label") == F.col("head_label"), F.col("bucket")
-    involved = (
-        lookup(members, unsettled, "bucket", "inner")
-        .groupBy("node", "leader", "label", (F.col("n_shingles") + _NODE_WEIGHT).alias("weight"))
-        .agg(
-            F.collect_list(F.when(agrees, bucket)).alias("agreed"),
-            F.collect_list(F.when(~agrees, bucket)).alias("disputed"),
-        )
-    )
-    order = ["leader", F.col("label") != F.col("leader"), "node"]
-    block = F.call_function("div", F.col("before"), F.lit(block_shingles)).alias("block")
-    return (
-        numbered(involved, order, "place", {"before": "weight"})
-        .groupBy(block, "label")
-        .agg(F.collect_list("node").alias("nodes"), _union("agreed"), _union("disputed"))
-    )
-
-
-def _visits(parties: DataFrame) -> DataFrame:
-    """Each node with its ``label``, its ``block`` and each block that it must ``meet``.
-
-    The parties of one block in one bucket are a cell. Cells of a bucket meet if either dissents,
-    so those that agree are never paired with each other.
-    """
-    dissents = F.col("dissents")
-    cells = pin(
-        parties.select("*", F.posexplode(F.array("agreed", "disputed")).alias("side", "buckets"))
-        .withColumn("bucket", F.explode("buckets"))
-        .groupBy("bucket", "block")
-        .agg(F.array_sort(F.collect_list("label")), F.max("side") == 1)
-        .toDF("bucket", "block", "labels", "dissents")
-    )
-    hosts = cells.select("bucket", F.col("block").alias("meet"), dissents)
-    to_dissent = cells.join(hosts.where(dissents).drop("dissents"), "bucket")
-    from_dissent = cells.where(dissents).join(hosts.where(~dissents).drop("dissents"), "bucket")
-    trips = (
-        to_dissent.unionByName(from_dissent)
-        .groupBy("block", "meet")
-        .agg(_union("labels"))
-        .select("block", "meet", F.explode("labels").alias("label"))
-    )
-    travellers = lookup(trips, parties.drop("agreed", "disputed"), ["block", "label"], "inner")
-    return travellers.select("block", "meet", "label", F.explode("nodes").alias("node"))
+    mixed = members.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("mixed"))
+    in_mixed = lookup(members, pin(mixed.where("mixed")), "bucket", "inner")
+    return in_mixed.select("node", "label", "rank").distinct()
 
 
 def _links(
@@ -179,7 +122,8 @@ def _links(
     sets = pin(annotate(chosen, kept, "text", hashing.expand, expanded))
     labels = pin(_labels(sets, candidates, hashing))
 
-    visits = pin(_visits(pin(_parties(profiles, labels, block_shingles))))
+    unsettled = lookup(sets, pin(_unsettled(profiles, labels)), "node", "inner")
+    visits = pin(plan_meetings(unsettled, hashing.percent, block_shingles))
     tile = F.least("block", "meet").alias("low"), F.greatest("block", "meet").alias("high")
     across = (
         lookup(sets, visits, "node", "inner")

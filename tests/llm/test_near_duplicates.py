@@ -6,9 +6,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from revloom.llm import queries, sql
 from revloom.llm.components import connected_components
+from revloom.llm.meetings import plan_meetings
 from revloom.llm.minhash import TensoredMinHash
 from revloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from revloom.operators.tables import small_table
@@ -56,6 +58,20 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_rows(result, documents(spark, staying))
 
 
+def test_a_crowd_that_only_shares_a_passage_never_meets(spark):
+    node = F.col("id")
+    own = F.when(node < 2, 9).otherwise(11 + node % 30)
+    shingles = F.concat(F.lit(list(range(-60, 0))), F.sequence(50 * node + 1, 50 * node + own))
+    sets = spark.range(10_000).select(
+        *[node.alias(name) for name in ("node", "leader", "label", "rank")],
+        shingles.alias("shingles"),
+        F.size(shingles).alias("n_shingles"),
+    )
+    meeting = plan_meetings(sets, 75, 2**19).select("node").distinct()
+    assert_rows(meeting, sets.where("n_shingles <= 80").select("node"))
+    assert plan_meetings(sets.where("node >= 2"), 75, 2**19).isEmpty()
+
+
 def test_no_rows_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
