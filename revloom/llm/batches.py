@@ -15,9 +15,11 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SLICES_PER_BATCH = 4
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows that hold about ``SLICE_BYTES`` of ``column`` each."""
+
+def _slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         stretches = offsets_of(sizes)[:-1] // SLICE_BYTES
@@ -25,6 +27,23 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
             yield batch.slice(start, stop - start)
 
 
+def map_slices(
+    rows: DataFrame,
+    column: str,
+    run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """As ``mapInArrow``, in runs of whole rows that hold about ``SLICE_BYTES`` of ``column`` each.
+
+    A session that has no limit of its own on the bytes of an Arrow batch is given a small one,
+    since both the JVM and the worker hold several batches at once.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, _SLICES_PER_BATCH * SLICE_BYTES)
+    return rows.mapInArrow(lambda batches: run(_slices(batches, column)), schema)
+
+
 def annotate(
     rows: DataFrame,
     keep: Sequence[str],
@@ -40,11 +59,11 @@ def annotate(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, column):
+        for batch in batches:
             computed = compute(texts_of(batch, column))
             yield pa.record_batch([*batch.select(keep).columns, *computed], schema=arrow_schema)
 
-    return rows.select(*keep, F.col(column).cast("string")).mapInArrow(run, schema)
+    return map_slices(rows.select(*keep, F.col(column).cast("string")), column, run, schema)
 
 
 def keep_texts(docs: DataFrame, accept: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -54,10 +73,10 @@ def keep_texts(docs: DataFrame, accept: Callable[[pa.Array], np.ndarray]) -> Dat
     column = plain.columns[docs.columns.index("text")]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, column):
+        for batch in batches:
             yield batch.filter(accept(texts_of(batch, column)))
 
-    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)
+    return map_slices(plain, column, run, plain.schema).toDF(*docs.columns)
 
 
 def texts_of(batch: pa.RecordBatch, column: str) -> pa.Array:

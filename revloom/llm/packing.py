@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from revloom.llm.batches import offsets_of, owners_of, ranges, slices, texts_of
+from revloom.llm.batches import map_slices, offsets_of, owners_of, ranges, texts_of
 from revloom.llm.words import TOKEN_ID, Words, WordTokenizer
 
 PIECES = (
@@ -202,14 +202,14 @@ def pack_documents(
             yield _cut(batch["doc_id"], ended, np.diff(offsets) + 1, capacity)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for partition, own in groupby(slices(batches, "text"), lambda b: b["partition"][0].as_py()):
+        for partition, own in groupby(batches, lambda batch: batch["partition"][0].as_py()):
             pools = _pools(pieces(own), pool_windows * capacity)
             yield from _place(pools, capacity, partition * _SEQUENCES_PER_PARTITION)
 
     # Without a generator below it, the partition number of an in-memory table is folded to 0.
     doc_id = F.explode(F.array(F.col("doc_id").cast("long"))).alias("doc_id")
     texts = docs.select(doc_id, F.col("text").cast("string"))
-    return texts.withColumn("partition", F.spark_partition_id()).mapInArrow(run, PIECES)
+    return map_slices(texts.withColumn("partition", F.spark_partition_id()), "text", run, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from revloom.llm.batches import (
     annotate,
     keep_texts,
+    map_slices,
     offsets_of,
     owners_of,
     raw_bytes,
     run_bounds,
     run_sums,
-    slices,
     texts_of,
 )
 from revloom.llm.minhash import TensoredMinHash
@@ -128,7 +128,7 @@ class ToxicityModel:
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice and term, the toxic and the clean documents that hold it."""
-    for batch in slices(batches, "text"):
+    for batch in batches:
         bags = _Bags.of(texts_of(batch, "text"))
         size, toxic = len(bags.terms.vocabulary), batch["toxic"].to_numpy(zero_copy_only=False)
         uses = np.sort(owners_of(bags.terms.offsets[bags.offsets]) * (size + 1) + bags.terms.codes)
@@ -160,8 +160,8 @@ def _candidate_cues(examples: DataFrame, max_cues: int) -> dict[str, bool]:
     """
     term, toxic, clean = F.col("term"), F.col("toxic"), F.col("clean")
     sums = F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")
-    partial_counts = examples.mapInArrow(_count_terms, "term string, toxic long, clean long")
-    words = pin(partial_counts.groupBy("term").agg(*sums))
+    counts = map_slices(examples, "text", _count_terms, "term string, toxic long, clean long")
+    words = pin(counts.groupBy("term").agg(*sums))
     vocabulary, all_toxic, all_clean = words.select(F.count("*"), *sums).first()
     if not (all_toxic and all_clean):
         return {}

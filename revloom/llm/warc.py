@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from revloom.llm.batches import SLICE_BYTES, slices
+from revloom.llm.batches import SLICE_BYTES, map_slices
 from revloom.operators.skew import lookup, spread
 from revloom.sources.storage import full_uri, is_folder, pin
 
@@ -177,7 +177,7 @@ def write_archives(
     planned = planned.withColumn("original", F.nullif("original", "page_id"))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in slices(batches, "payload"))
+        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
         for first in rows:
             archive, records, size = f"{root}/{uuid4().hex}.warc.gz", 0, 0
             with _new_file(archive) as stream:
@@ -187,7 +187,7 @@ def write_archives(
                         break
             yield pa.record_batch({"archive": [archive], "records": [records]})
 
-    planned.mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
+    map_slices(planned, "payload", write, MANIFEST).write.parquet(f"{folder}/manifest")
     return list_archives(spark, folder)
 
 
