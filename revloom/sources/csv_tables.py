@@ -93,7 +93,8 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The exact text of each ``record`` of some small files, numbered from the header's 0."""
     records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD)))
     files = spark.read.text(list(paths), wholetext=True)
-    return files.select("_metadata.file_name", records.alias("record_number", "record"))
+    numbered = files.select("_metadata.file_name", records.alias("record_number", "record"))
+    return numbered.withColumn("record_number", F.col("record_number").cast("long"))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
