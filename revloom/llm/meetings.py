@@ -30,7 +30,7 @@ def _union(lists: str) -> Column:
 def _claims(sets: DataFrame, percent: int) -> DataFrame:
     """The sets that could be linked with another label, and their ``claims`` on rare shingles."""
     uses = sets.withColumn("shingle", F.explode("shingles"))
-    # Left unpinned, so that it is broadcast only if the sets are small: it is far larger in memory.
+    # Unpinned, it is broadcast only if the sets are small. Its files would understate its memory.
     contested = (
         uses.groupBy("shingle")
         .agg(F.count("*"), F.max_by("label", "rank"), F.min("label") != F.max("label"))
