@@ -3,7 +3,8 @@
 A document is a bag of sentences. Each sentence has a logistic score over its *cues*: telling words
 and stems (``idiot-``), and the document is toxic unless every sentence is harmless (a noisy-or).
 Training on that rule pushes the blame onto the few sentences that explain the label, so one insult
-is not diluted by a long text. Scoring is one pass without a shuffle.
+is not diluted by a long text. A sentence without a cue is harmless for certain: any chance at all,
+taken often enough, would condemn a clean book. Scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -27,7 +28,6 @@ from revloom.llm.batches import (
     owners_of,
     raw_bytes,
     run_bounds,
-    run_sums,
     texts_of,
 )
 from revloom.llm.minhash import TensoredMinHash
@@ -75,10 +75,6 @@ class _Bags:
         terms = Words.of(_strings(_WITHOUT_PUNCTUATION.take(letters), lowered_cuts))
         return cls(sentences, np.searchsorted(cuts, bounds), terms)
 
-    def worded(self) -> np.ndarray:
-        """Which sentences have a term. The others take no part."""
-        return np.diff(self.terms.offsets) > 0
-
     def hits(self, cues: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each (sentence, cue) where the sentence holds the cue, once, in order of sentences."""
         words, codes = self.terms.vocabulary, self.terms.codes
@@ -100,7 +96,7 @@ def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds are ``bias`` plus the weight of each cue that it holds."""
+    """The log-odds of a sentence with cues are ``bias`` plus the weight of each of them."""
 
     cues: dict[str, float]
     bias: float
@@ -111,7 +107,8 @@ class ToxicityModel:
         sentences, cues = bags.hits(pa.array(list(self.cues), pa.string()))
         weights = np.array(list(self.cues.values()))[cues]
         odds = self.bias + np.bincount(sentences, weights, len(bags.sentences))
-        hazards, owners = np.logaddexp(0, odds) * bags.worded(), owners_of(bags.offsets)
+        cued = np.bincount(sentences, minlength=len(odds)) > 0
+        hazards, owners = np.logaddexp(0, odds) * cued, owners_of(bags.offsets)
         blamed = np.flatnonzero(odds >= 0)
         before = offsets_of(pc.utf8_length(bags.sentences).to_numpy())
         found = {
@@ -181,15 +178,14 @@ def _candidate_cues(examples: DataFrame, max_cues: int) -> dict[str, bool]:
     return dict(leaning.orderBy(evidence.desc(), "term").select(term, proven).take(max_cues))
 
 
-def _reduce_to_cues(cues: list[str], texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Per text, the number of sentences without a cue, and the cues of each other sentence."""
+def _reduce_to_cues(cues: list[str], texts: pa.Array) -> list[pa.Array]:
+    """Per text, the cues of each sentence that has any."""
     bags = _Bags.of(texts)
     sentences, held = bags.hits(pa.array(cues, pa.string()))
     bounds = run_bounds(sentences)
     offsets = np.searchsorted(sentences[bounds[:-1]], bags.offsets)
     cued = pa.ListArray.from_arrays(bounds.astype(np.int32), held.astype(np.int32))
-    plain = run_sums(bags.worded(), bags.offsets) - np.diff(offsets)
-    return plain, pa.ListArray.from_arrays(offsets.astype(np.int32), cued)
+    return [pa.ListArray.from_arrays(offsets.astype(np.int32), cued)]
 
 
 def _train(bags: pa.Table, cues: dict[str, bool], sparsity: float) -> ToxicityModel:
@@ -198,8 +194,7 @@ def _train(bags: pa.Table, cues: dict[str, bool], sparsity: float) -> ToxicityMo
     Proven cues start out decisive. The others start at 0 and pay ``sparsity`` per unit of weight,
     so they stay only if they explain documents that nothing else does.
     """
-    toxic, plain = bags["toxic"].to_numpy(), bags["plain"].to_numpy()
-    cued = bags["cued"].combine_chunks()
+    toxic, cued = bags["toxic"].to_numpy(), bags["cued"].combine_chunks()
     owners = owners_of(cued.offsets.to_numpy())
     sentences, held = owners_of(cued.values.offsets.to_numpy()), cued.values.values.to_numpy()
     proven = np.array(list(cues.values()))
@@ -208,15 +203,13 @@ def _train(bags: pa.Table, cues: dict[str, bool], sparsity: float) -> ToxicityMo
     for done in range(_UPDATES):
         progress = done / _UPDATES
         hazards = np.logaddexp(0, bias + np.bincount(sentences, weights[held], len(owners)))
-        idle = np.logaddexp(0, bias)
-        totals = _LEAK + plain * idle + np.bincount(owners, hazards, len(toxic))
+        totals = _LEAK + np.bincount(owners, hazards, len(toxic))
         by_bag = np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1)
         by_sentence = by_bag[owners] * -np.expm1(-hazards)
         by_cue = np.bincount(held, by_sentence[sentences], len(cues))
-        by_bias = by_sentence.sum() + (by_bag @ plain) * -np.expm1(-idle)
         # The loss is flat around a weight of 0, so the penalty waits until cues have left it.
         penalty = ~proven * sparsity * min(1, (4 * progress) ** 3)
-        optimiser.step([by_cue + penalty, by_bias], 0.5 * (1 - progress))
+        optimiser.step([by_cue + penalty, by_sentence.sum()], 0.5 * (1 - progress))
         np.maximum(weights, 0, out=weights)
         np.clip(bias, _LEAST_BIAS, _MOST_BIAS, out=bias)
     learned = {cue: weight for cue, weight in zip(cues, weights.tolist()) if weight > 0}
@@ -245,7 +238,7 @@ def fit_toxicity_model(
     cues = _candidate_cues(examples, max_cues)
     if not cues:
         return ToxicityModel({}, _LEAST_BIAS)
-    reduce, fields = partial(_reduce_to_cues, list(cues)), "plain long, cued array<array<int>>"
+    reduce, fields = partial(_reduce_to_cues, list(cues)), "cued array<array<int>>"
     bags = annotate(examples, ["doc_id", "toxic"], "text", reduce, fields)
     return _train(bags.toArrow().sort_by("doc_id"), cues, sparsity)
 
@@ -254,9 +247,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, a ``score`` from 0 to 1 and the ``offending`` sentences of each row's ``text``.
 
     An offending sentence comes with its own score and its ``start`` in code points. A text that is
-    null, empty or without a word scores 0, and texts of any length are read whole. Equal texts
+    null, empty or without a cue scores 0, and texts of any length are read whole. Equal texts
     score the same. Repeated rows and null ids are kept, other columns are ignored, and no rows give
-    no rows. A model that saw only one kind of label scores everything near 0.
+    no rows. A model that saw only one kind of label scores everything 0.
     """
     texts = spread(docs.select("doc_id", "text"), "doc_id")
     return annotate(texts, ["doc_id"], "text", model.score, SCORES)

@@ -48,6 +48,12 @@ def test_one_sentence_is_found_at_the_end_of_a_very_long_text(spark, model):
     assert all(row.score < 0.5 and not row.offending for row in others)
 
 
+def test_length_alone_never_makes_a_text_toxic(model):
+    book, insult = "All is well. " * 500_000, "You zwibbly!"
+    scores, _ = model.score(pa.array([book, insult, book + insult]))
+    assert scores[0] == 0 and scores[1] == scores[2] > 0.5
+
+
 def test_null_empty_and_repeated_rows(spark, model):
     docs = documents(spark, [(1, None), (2, ""), (None, "You zwibbly"), (None, "You zwibbly")])
     scores = score_toxicity(docs, model).select("doc_id", F.round("score"), F.size("offending"))
