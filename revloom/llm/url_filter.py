@@ -69,11 +69,14 @@ def pattern_rules(rows: DataFrame) -> DataFrame:
     """Rules from ``pattern`` and ``action``, which fit anywhere in the address.
 
     ``*`` stands for any text, and ``^`` for one character other than A-Z, a-z and 0-9, or for
-    either end of the address.
+    either end of the address. Each part between wildcards is matched where it first fits and never
+    tried again, so the time is linear in the address however many wildcards there are.
     """
     pattern = F.col("pattern")
-    regex = F.replace(_quoted(pattern), F.lit(r"\*"), F.lit(".*"))
-    regex = F.replace(regex, F.lit(r"\^"), F.lit(rf"(?:{_SEPARATOR}|\A|\z)"))
+    parts = F.replace(_quoted(pattern), F.lit(r"\*"), F.lit(")(?>.*?"))
+    # The start comes first because it uses up nothing that a later part may need.
+    parts = F.replace(parts, F.lit(r"\^"), F.lit(rf"(?:\A|{_SEPARATOR}|\z)"))
+    regex = F.concat(F.lit(r"\A(?>.*?"), parts, F.lit(")"))
     return _rules(rows, "pattern", pattern, regex, pattern)
 
 

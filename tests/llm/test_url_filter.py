@@ -76,6 +76,14 @@ def test_random_patterns_match_as_if_every_rule_were_run(spark):
     assert_rows(result.select("page_id", "rule"), enumerate(map(winner, addresses)))
 
 
+def test_wildcards_do_not_backtrack_over_a_very_long_url(spark):
+    listed = [("^a^*a/*a/*a/*end", "block"), ("^*/first", "block")]
+    rules = url_filter.pattern_rules(small_table(spark, listed, "pattern string, action string"))
+    urls = [f"x://h{LONG_PATH}", f"x://h{LONG_PATH}end", "x:///first"]
+    result = url_filter.filter_urls(pages(spark, enumerate(urls)), rules)
+    assert_rows(result.select("page_id", "verdict"), enumerate(["allow", "block", "block"]))
+
+
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     listed = [("example.com", "/de/partial", "block")]
     rules = site_rules(spark, listed)
