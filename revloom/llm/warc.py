@@ -13,7 +13,7 @@ import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote
@@ -37,6 +37,7 @@ RECORDS = (
 )
 
 _BLANK_LINE = b"\r\n\r\n"
+_GZIP_SIGNATURE = b"\x1f\x8b\x08"
 _READ_BYTES = 2**16
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNFIT_FOR_A_HEADER = re.compile(r"[\x00-\x20\x7f]")
@@ -70,21 +71,33 @@ def _member(page: dict, captured_at: str) -> bytes:
     return gzip.compress(record, compresslevel=4, mtime=0)
 
 
+def _skip_to_signature(stream: BinaryIO, offset: int) -> bytes:
+    """Read from ``offset`` to the next gzip signature, and return what was read from it onwards."""
+    stream.seek(offset)
+    held = b""
+    while chunk := stream.read(_READ_BYTES):
+        held = held[1 - len(_GZIP_SIGNATURE) :] + chunk
+        if (place := held.find(_GZIP_SIGNATURE)) >= 0:
+            return held[place:]
+    return b""
+
+
 def _members(stream: BinaryIO) -> Iterator[tuple[int, bytes | None]]:
-    """Each gzip member's offset and content. Nothing follows one that cannot be inflated (None)."""
-    offset, pending = 0, b""
+    """Each gzip member's offset and content; None for each stretch that cannot be inflated."""
+    pending, after_damage = b"", False
     while pending := pending or stream.read(_READ_BYTES):
-        start, inflater, parts = offset, zlib.decompressobj(16 + zlib.MAX_WBITS), []
-        while not inflater.eof and (pending := pending or stream.read(_READ_BYTES)):
-            try:
+        start = stream.tell() - len(pending)
+        inflater, parts = zlib.decompressobj(16 + zlib.MAX_WBITS), []
+        with suppress(zlib.error):
+            while not inflater.eof and (pending := pending or stream.read(_READ_BYTES)):
                 parts.append(inflater.decompress(pending))
-            except zlib.error:
-                break
-            offset += len(pending) - len(inflater.unused_data)
-            pending = inflater.unused_data
-        yield start, b"".join(parts) if inflater.eof else None
-        if not inflater.eof:
-            return
+                pending = inflater.unused_data
+        if inflater.eof:
+            yield start, b"".join(parts)
+        elif not after_damage:
+            yield start, None
+        if after_damage := not inflater.eof:
+            pending = _skip_to_signature(stream, start + 1)
 
 
 def _verify(fields: dict[str, str], name: str, content: bytes) -> None:
@@ -133,6 +146,18 @@ def read_records(stream: BinaryIO) -> Iterator[dict]:
             yield {"offset": offset, "problem": str(problem)}
 
 
+def _read_archive(uri: str, listed: int | None) -> Iterator[dict]:
+    """An archive's records, and a last problem if all are sound but not as many as ``listed``."""
+    store, path = fs.FileSystem.from_uri(uri)
+    found, sound = 0, True
+    with store.open_input_file(path) as stream:
+        for record in read_records(stream):
+            found, sound = found + 1, sound and "problem" not in record
+            yield record
+        if sound and listed not in (None, found):
+            yield {"offset": stream.tell(), "problem": f"found {found} of {listed} listed records"}
+
+
 @contextmanager
 def _new_file(uri: str) -> Iterator[BinaryIO]:
     """A stream to a draft, which takes the name ``uri`` only once it is complete."""
@@ -202,23 +227,23 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 def read_archives(archives: DataFrame, strict: bool = True) -> DataFrame:
     """One row per record of the listed archives; a revisit has no ``payload``.
 
-    Bad framing or a digest that does not match fails the read. Unless ``strict``, it gives a row
-    with a ``problem`` instead, and reading goes on wherever the next gzip member can be found.
+    Damage, bad framing, a digest that does not match or a number of records other than the
+    manifest's fails the read. Unless ``strict``, it gives a row with a ``problem`` instead, and
+    reading goes on at the next sound gzip member.
     """
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
-    def records(uris: Iterable[str]) -> Iterator[dict]:
-        for uri in uris:
-            store, path = fs.FileSystem.from_uri(uri)
-            with store.open_input_stream(path, compression=None) as stream:
-                for record in read_records(stream):
-                    if strict and "problem" in record:
-                        raise ValueError(f"{uri} at byte {record['offset']}: {record['problem']}")
-                    yield {"archive": uri, **record}
+    def records(entries: Iterable[dict]) -> Iterator[dict]:
+        for entry in entries:
+            uri = entry["archive"]
+            for record in _read_archive(uri, entry.get("records")):
+                if strict and "problem" in record:
+                    raise ValueError(f"{uri} at byte {record['offset']}: {record['problem']}")
+                yield {"archive": uri, **record}
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for record in records(uri for batch in batches for uri in batch["archive"].to_pylist()):
+        for record in records(chain.from_iterable(batch.to_pylist() for batch in batches)):
             rows.append(record)
             size += len(record["archive"]) + len(record.get("payload") or b"")
             if size >= SLICE_BYTES:
@@ -226,8 +251,8 @@ def read_archives(archives: DataFrame, strict: bool = True) -> DataFrame:
                 rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    uris = archives.select("archive")
-    return uris.repartitionByRange(max(uris.count(), 1), "archive").mapInArrow(read, RECORDS)
+    one_each = archives.repartitionByRange(max(archives.count(), 1), "archive")
+    return one_each.mapInArrow(read, RECORDS)
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:

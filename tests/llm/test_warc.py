@@ -72,21 +72,34 @@ def test_members_are_found_wherever_reads_end(monkeypatch, read_bytes):
     assert found == [(number * len(record()), b"hello") for number in range(3)]
 
 
+@pytest.mark.parametrize("read_bytes", [1, 7, 2**16])
 @pytest.mark.parametrize(
-    ("damaged", "problem", "records"),
+    ("damaged", "problem"),
     [
-        (record(block=b"jello"), "digest does not match", 3),
-        (record(length=4), "content-length", 3),
-        (record(length=50), "content-length", 3),
-        (gzip.compress(b"plain text"), "not a WARC record", 3),
-        (record()[:-9], "damaged or cut off", 2),
+        (record(block=b"jello"), "digest does not match"),
+        (record(length=4), "content-length"),
+        (record(length=50), "content-length"),
+        (gzip.compress(b"plain text"), "not a WARC record"),
+        (record()[:-9], "damaged or cut off"),
+        (record()[:20] + bytes(9) + record()[29:], "damaged or cut off"),
+        (b"junk\x1f\x8b\x08\x00junk\x1f\x8b\x08\x1f", "damaged or cut off"),
     ],
-    ids=range(5),
+    ids=range(7),
 )
-def test_damage_is_reported_where_it_lies(damaged, problem, records):
-    found = list(warc.read_records(io.BytesIO(record() + damaged + record())))
-    assert len(found) == records and problem in found[1]["problem"]
-    assert all("problem" not in sound for sound in found[::2])
+def test_damage_is_reported_and_costs_no_other_record(monkeypatch, read_bytes, damaged, problem):
+    monkeypatch.setattr(warc, "_READ_BYTES", read_bytes)
+    before, bad, after = warc.read_records(io.BytesIO(record() + damaged + record()))
+    assert problem in bad["problem"] and before["payload"] == after["payload"] == b"hello"
+    assert (bad["offset"], after["offset"]) == (len(record()), len(record() + damaged))
+
+
+def test_an_archive_cut_between_records_falls_short_of_its_manifest(spark, tmp_path):
+    manifest = warc.write_archives(pages(spark, [(1, "u", "a"), (1, "u", "b")]), str(tmp_path))
+    (file,) = tmp_path.glob("*.warc.gz")
+    _, second = warc.read_records(io.BytesIO(whole := file.read_bytes()))
+    file.write_bytes(whole[: second["offset"]])
+    found = warc.read_archives(manifest, strict=False).select("offset", "problem")
+    assert_rows(found, [(0, None), (second["offset"], "found 1 of 2 listed records")])
 
 
 def test_a_cut_off_archive_fails_a_strict_read(spark, tmp_path):
