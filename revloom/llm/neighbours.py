@@ -63,6 +63,11 @@ def _filed(vectors: DataFrame, hashing: CrossPolytope, probes: int, cells: int)
     return vectors.mapInArrow(partial(_file, hashing, probes, cells), schema)
 
 
+def _indexed(vectors: DataFrame, hashing: CrossPolytope) -> DataFrame:
+    """Each vector, stored with its own bucket in every table."""
+    return pin(_filed(vectors, hashing, probes=1, cells=1).drop("cell"))
+
+
 def _parts(own: Column, count: str) -> Column:
     """One of a cell's ``count`` parts on the side that is being split, and all on the other."""
     one = F.array(F.pmod(F.xxhash64("vec_id"), F.col(count)))
@@ -88,11 +93,16 @@ class VectorIndex:
     ) -> DataFrame:
         """Probe enough to reach ``recall`` on a sample of at most ``max_examples`` queries.
 
+        If that takes more than ``MOST_PROBES``, the rows are filed anew in fewer, larger buckets.
         A query whose buckets hold fewer than ``k`` rows is compared with all rows instead.
         """
+        if not 0 <= recall <= 1:
+            raise ValueError(f"recall must lie between 0 and 1, not {recall}")
         asking = pin(self._fitting(queries))
         sample = asking.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_examples)
         probes = self._probes_for(sample, recall)
+        if probes is None:
+            return self._coarser().search(asking, recall, max_examples)
         cells = 1 + 2 * self.size * self.hashing.tables // self.tile_rows
         bucket = F.col("bucket")
         entries = self.rows.withColumn("bucket", F.explode("buckets")).select(
@@ -115,7 +125,12 @@ class VectorIndex:
     def _fitting(self, queries: DataFrame) -> DataFrame:
         return _usable(queries).where(F.size("embedding") <= self.hashing.dimension)
 
-    def _probes_for(self, sample: DataFrame, recall: float) -> int:
+    def _coarser(self) -> VectorIndex:
+        """The same rows in a quarter as many buckets. In the end, the probes cover them all."""
+        hashing = replace(self.hashing, bits=max(self.hashing.bits - 2, 0))
+        return replace(self, rows=_indexed(self.rows.drop("buckets"), hashing), hashing=hashing)
+
+    def _probes_for(self, sample: DataFrame, recall: float) -> int | None:
         """The fewest probes per table that reach ``recall`` of the sample's true neighbours."""
         truth = self.search_exactly(sample).join(sample.toDF("query_id", "query"), "query_id")
         pairs = self.rows.join(F.broadcast(truth), "vec_id").select("query", "buckets").toArrow()
@@ -131,7 +146,7 @@ class VectorIndex:
             if reached.any():
                 return int(reached.argmax()) + 1
             probes *= 4
-        raise ValueError(f"{MOST_PROBES} probes do not reach a recall of {recall}; add tables")
+        return None
 
     def _ranked(self, entries: DataFrame, probes: DataFrame) -> DataFrame:
         asks, dimension, k = F.col("asks"), self.hashing.dimension, self.k
@@ -182,5 +197,4 @@ def build_index(
     dimension = 2 ** ((longest or 1) - 1).bit_length()
     bits = max((size // bucket_rows).bit_length() - 1, 0)
     hashing = CrossPolytope(dimension, bits, tables, seed)
-    filed = pin(_filed(rows, hashing, probes=1, cells=1).drop("cell"))
-    return VectorIndex(filed, size, hashing, k, max(tile_numbers // dimension, 1))
+    return VectorIndex(_indexed(rows, hashing), size, hashing, k, max(tile_numbers // dimension, 1))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from revloom.llm import queries
+from revloom.llm import neighbours, queries
 from revloom.llm.neighbours import build_index
 from revloom.llm.polytope import CrossPolytope, hadamard
 from revloom.operators.tables import small_table
@@ -62,6 +62,16 @@ def test_recall_holds_beyond_the_sample_and_in_a_split_crowd(crowded):
     assert recall(found, brute_force(matrix, range(0, 3000, 4))) >= 0.9
 
 
+def test_buckets_grow_when_the_most_probes_fall_short_of_the_recall(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MOST_PROBES", 8)
+    matrix = np.random.default_rng(4).normal(size=(300, 32))
+    table = vectors(spark, enumerate(matrix.tolist()))
+    index = build_index(table, tables=1, bucket_rows=8)
+    assert recall(index.search(table).collect(), brute_force(matrix, range(300))) >= 0.95
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        index.search(table, recall=97)
+
+
 def test_exact_search_in_tiles_breaks_ties_by_id(spark):
     matrix = np.random.default_rng(2).normal(size=(90, 3))
     matrix[::2] = matrix[0]
