@@ -1,14 +1,16 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
 A text is read in consecutive windows. The network gives every byte a probability per language,
-and the document's probabilities are their mean over the whole text. Prediction is one pass
-without a shuffle; only the bounded training sample is collected.
+and the document's probabilities are their mean over the whole text. The same labels show where a
+mixed text changes language. Prediction is one pass without a shuffle; only the bounded training
+sample is collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revloom.llm.batches import annotate, keep_texts, offsets_of, owners_of, ranges, raw_bytes
+from revloom.llm.batches import (
+    annotate,
+    keep_texts,
+    offsets_of,
+    owners_of,
+    ranges,
+    raw_bytes,
+    run_bounds,
+)
 from revloom.llm.gru import ByteGru
 from revloom.llm.training import Adam, balanced_sample
 from revloom.operators.skew import spread
@@ -24,11 +34,14 @@ from revloom.operators.skew import spread
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 EXCERPT_CHARS = 1024
+SPANS = "spans array<struct<start: long, length: long, lang: string>>"
 
 _LETTER = r"\p{L}"
 _WINDOWS_PER_UPDATE = 96
 _WINDOWS_PER_PASS = 768
 _LEARNING_RATE = 0.03
+# Windows on either side that vote on a window's language, so that a name or number starts no span.
+_VOTING_NEIGHBOURS = 2
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -69,20 +82,46 @@ class LanguageModel:
             optimiser.step([slope / max(norm, 1) for slope in slopes], rate)
         return cls(tuple(languages.tolist()), network)
 
-    def pooled(self, texts: pa.Array) -> np.ndarray:
-        """Each text's mean probability per language over all its bytes; zeros if it has none."""
+    def _votes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each window's text, its first byte, and the sum of its bytes' language probabilities."""
         data, offsets = raw_bytes(texts)
-        sizes = np.diff(offsets)
-        counts = -(-sizes // WINDOW_BYTES)
+        counts = -(-np.diff(offsets) // WINDOW_BYTES)
         owners = owners_of(offsets_of(counts))
         starts = offsets[owners] + ranges(np.zeros_like(counts), counts) * WINDOW_BYTES
-        totals = np.zeros((len(texts), len(self.languages)))
+        votes = np.empty((len(starts), len(self.languages)))
         for first in range(0, len(starts), _WINDOWS_PER_PASS):
             part = slice(first, first + _WINDOWS_PER_PASS)
             windows, real = _windows(data, starts[part], offsets[owners[part] + 1])
-            sums = (self.network.probabilities(windows) * real[:, None]).sum(axis=0)
-            np.add.at(totals, owners[part], sums.T.astype(float))
-        return totals / np.maximum(sizes, 1)[:, None]
+            votes[part] = (self.network.probabilities(windows) * real[:, None]).sum(axis=0).T
+        return owners, starts, votes
+
+    def pooled(self, texts: pa.Array) -> np.ndarray:
+        """Each text's mean probability per language over all its bytes; zeros if it has none."""
+        owners, _, votes = self._votes(texts)
+        totals = np.zeros((len(texts), len(self.languages)))
+        np.add.at(totals, owners, votes)
+        return totals / np.maximum(pc.binary_length(texts).to_numpy(), 1)[:, None]
+
+    def spans(self, texts: pa.Array) -> list[list[dict]]:
+        """Each text's stretches in one language, in code points. Without a letter it has none."""
+        found = [[] for _ in texts]
+        if not self.languages:
+            return found
+        texts = pc.if_else(pc.match_substring_regex(texts, _LETTER), texts, "")
+        (data, offsets), (owners, starts, votes) = raw_bytes(texts), self._votes(texts)
+        support = votes.copy()
+        for step in range(1, _VOTING_NEIGHBOURS + 1):
+            same_text = (owners[step:] == owners[:-step])[:, None]
+            support[step:] += votes[:-step] * same_text
+            support[:-step] += votes[step:] * same_text
+        winners = support.argmax(axis=1)
+        firsts = run_bounds(owners * len(self.languages) + winners)[:-1]
+        chars_before = offsets_of(data >> 6 != 0b10)
+        edges = chars_before[np.append(starts[firsts], len(data))]
+        for owner, winner, (start, end) in zip(owners[firsts], winners[firsts], pairwise(edges)):
+            place = {"start": start - chars_before[offsets[owner]], "length": end - start}
+            found[owner].append(place | {"lang": self.languages[winner]})
+        return found
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest language of each text and its pooled probability."""
@@ -127,6 +166,18 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(texts, ["doc_id"], "text", model.predict, "lang_pred string, score double")
 
 
+def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id``, ``start``, ``length`` and ``lang`` of each stretch of ``text`` in one language.
+
+    Spans count code points, cover a text of any length without gaps, and place a change to within
+    about ``WINDOW_BYTES``. A text that :func:`identify_language` calls ``und`` has none; ties,
+    repeated rows, other columns and empty tables are treated as there.
+    """
+    texts = spread(docs.select("doc_id", "text"), "doc_id")
+    found = annotate(texts, ["doc_id"], "text", lambda some: [model.spans(some)], SPANS)
+    return found.select("doc_id", F.inline("spans"))
+
+
 def keep_identified(
     docs: DataFrame,
     model: LanguageModel,

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from revloom.llm import queries
 from revloom.llm.gru import ByteGru
-from revloom.llm.language import fit_language_model, identify_language, keep_identified
+from revloom.llm.language import (
+    WINDOW_BYTES,
+    fit_language_model,
+    identify_language,
+    keep_identified,
+    language_spans,
+)
 from revloom.llm.training import in_fold
 from tests.comparison import assert_rows
 from tests.llm.corpora import data_folder, documents, prose
@@ -65,12 +71,28 @@ def test_texts_without_letters_are_undetermined_and_repeats_are_kept(spark, mode
     assert_rows(keep_identified(docs, model, ["zz"]), docs.where("doc_id = 4"))
 
 
+def test_spans_cover_a_mixed_text_and_ignore_a_stray_word(spark, model):
+    head, tail = "äöу xyz " * 100 + "abc " + "äöу xyz " * 100, "abc def " * 20_000
+    rows = [(1, None), (2, "12 😀"), (None, "у"), (None, "у"), (3, head + tail), (4, "")]
+    spans = language_spans(documents(spark, rows), model).collect()
+    change = max(span.start for span in spans)
+    assert abs(change - len(head)) < WINDOW_BYTES
+    mixed = [(3, 0, change, "zz"), (3, change, len(head + tail) - change, "aa")]
+    assert_rows(spans, mixed + [(None, 0, 1, "zz")] * 2)
+
+
+def test_spans_take_no_votes_from_neighbouring_texts(model):
+    texts = ["abc def " * 50, "äöу", "", "?", "abc def " * 50]
+    assert model.spans(pa.array(texts)) == [model.spans(pa.array([text]))[0] for text in texts]
+
+
 def test_nothing_to_learn_from(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "abc"), (2, "?")])
     blank = fit_language_model(nothing)
     assert identify_language(nothing, blank).isEmpty()
     assert_rows(identify_language(docs, blank), [(1, "und", 0.0), (2, "und", 0.0)])
     assert_rows(keep_identified(docs, blank), docs.where("doc_id = 1"))
+    assert language_spans(docs, blank).isEmpty()
 
 
 def test_held_out_documents_are_named_without_their_labels(spark, sample_data, tmp_path):
