@@ -99,6 +99,8 @@ def build_warehouse(
         "int_month_spine": timeline.month_spine(spark, window),
         "int_subscriptions_history": versions,
     }
+    # Date order within each file lets a query for some months skip the rest, and needs no shuffle.
+    independent["fct_invoices"] = independent["fct_invoices"].sortWithinPartitions("invoice_date")
     built = concurrently(
         spark,
         {

@@ -193,6 +193,17 @@ def test_the_data_tests_share_scans_of_the_longest_table(spark, tidy_data):
     assert 1 <= sum("int_customer_months" in paths.toString() for paths in read) <= 3
 
 
+def test_one_month_of_stored_invoices_is_read_without_the_others(spark, sample_data):
+    session = spark.newSession()
+    session.conf.set("parquet.page.row.count.limit", 200)
+    jobs.build_warehouse(session, sample_data)
+    invoices = session.table("fct_invoices")
+    month = invoices.where("invoice_month = DATE '2025-06-01'")
+    found = month.collect()
+    scan = month._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < len(found) <= scan.metrics().apply("numOutputRows").value() < invoices.count() / 10
+
+
 @pytest.mark.parametrize("query", [models.month_end_state, models.customer_months])
 def test_months_are_unrolled_after_the_last_shuffle(crowded, odd_data, query):
     after_shuffles, _, before = plan_of(query(crowded, odd_data)).partition("Exchange")
