@@ -79,7 +79,8 @@ def _state_runs(customers: DataFrame, history: DataFrame, window: ReportingWindo
         "versions_live_at_month_end": live_versions,
     }
     runs = cut_into_runs(customers, spans, window.months, [F.col("spans.active_stop")])
-    return spread(runs.withColumns(state), "customer_id")
+    # Spark would skip a deal by the join's own key, and then merge the join's small partitions.
+    return spread(runs, F.xxhash64("customer_id")).withColumns(state)
 
 
 def month_end_state(customers: DataFrame, history: DataFrame, window: ReportingWindow) -> DataFrame:

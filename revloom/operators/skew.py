@@ -47,7 +47,7 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= setting(rows, SMALL_TABLE_BYTES)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, key: str | Column) -> DataFrame:
     """Deal a small table out by an evenly used ``key``, ahead of work that is heavy per row.
 
     A small table is read by one or two tasks. A large one has splits enough and is left as it is.

@@ -204,6 +204,12 @@ def test_one_month_of_stored_invoices_is_read_without_the_others(spark, sample_d
     assert 0 < len(found) <= scan.metrics().apply("numOutputRows").value() < invoices.count() / 10
 
 
+def test_every_core_unrolls_months(spark, sample_data):
+    session, cores = spark.newSession(), min(spark.sparkContext.defaultParallelism, 32)
+    session.conf.set("spark.sql.shuffle.partitions", cores)
+    assert len(pin(models.customer_months(session, sample_data)).inputFiles()) == cores
+
+
 @pytest.mark.parametrize("query", [models.month_end_state, models.customer_months])
 def test_months_are_unrolled_after_the_last_shuffle(crowded, odd_data, query):
     after_shuffles, _, before = plan_of(query(crowded, odd_data)).partition("Exchange")
