@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from revloom.functions.measures import total
 from revloom.operators.tables import labelled_union, small_table, union_all
+from revloom.operators.task_sizes import pin_in_small_tasks, tasks_for
 from revloom.sources.csv_tables import as_text
 
 # Values of all columns share one aggregation, each in the slot that sorts its type rightly.
@@ -29,6 +30,7 @@ def profile_columns(models: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, distinct values, range and commonest value of every column, from one scan each.
 
     Of equally common values the smallest is shown. Values are counted before they are shuffled.
+    A task holds every distinct value it meets, so large models are profiled at once in small tasks.
     """
     cells = {
         model: rows.select(F.inline(F.array(*[_cell(*column) for column in rows.dtypes])))
@@ -42,7 +44,7 @@ def profile_columns(models: Mapping[str, DataFrame]) -> DataFrame:
     value, distinct = F.when(filled, F.struct(*_SLOTS)), F.count_if(filled)
     top = F.min(F.when(filled, F.struct((-count).alias("rarity"), *_SLOTS)))
     top_rows = F.coalesce(-top["rarity"], F.lit(0))
-    return (
+    profile = (
         union_all([counts, every_column])
         .groupBy("model", "column_name")
         .agg(
@@ -56,3 +58,4 @@ def profile_columns(models: Mapping[str, DataFrame]) -> DataFrame:
             ((distinct == 1) & (top_rows > 1)).alias("single_valued"),
         )
     )
+    return pin_in_small_tasks(profile) if tasks_for(profile) > 1 else profile
