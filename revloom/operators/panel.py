@@ -60,7 +60,9 @@ def _month_end_measures(live: Column) -> list[Column]:
     ]
 
 
-def _state_runs(customers: DataFrame, history: DataFrame, window: ReportingWindow) -> DataFrame:
+def _state_runs(
+    customers: DataFrame, history: DataFrame, window: ReportingWindow, tasks: int | None = None
+) -> DataFrame:
     """Runs of month-end state, so that the months can be unrolled after the last shuffle."""
     spans = (
         history.withColumns(month_bounds(window))
@@ -80,7 +82,8 @@ def _state_runs(customers: DataFrame, history: DataFrame, window: ReportingWindo
     }
     runs = cut_into_runs(customers, spans, window.months, [F.col("spans.active_stop")])
     # Spark would skip a deal by the join's own key, and then merge the join's small partitions.
-    return spread(runs, F.xxhash64("customer_id")).withColumns(state)
+    key = F.xxhash64("customer_id")
+    return (runs.repartition(tasks, key) if tasks else spread(runs, key)).withColumns(state)
 
 
 def month_end_state(customers: DataFrame, history: DataFrame, window: ReportingWindow) -> DataFrame:
@@ -90,10 +93,15 @@ def month_end_state(customers: DataFrame, history: DataFrame, window: ReportingW
     )
 
 
-def customer_months(customers: DataFrame, history: DataFrame, window: ReportingWindow) -> DataFrame:
-    """One row per customer and month: month-end plan and MRR, activity and live versions."""
+def customer_months(
+    customers: DataFrame, history: DataFrame, window: ReportingWindow, tasks: int | None = None
+) -> DataFrame:
+    """One row per customer and month: month-end plan and MRR, activity and live versions.
+
+    ``tasks`` deals the customers over that many tasks before their months are unrolled.
+    """
     mrr = or_zero("monthly_price").alias("mrr")
-    return unroll(_state_runs(customers, history, window), window).select(
+    return unroll(_state_runs(customers, history, window, tasks), window).select(
         "customer_id", "month_start", "plan_name", mrr, "is_active", "versions_live_at_month_end"
     )
 

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 SMALL_TABLE_BYTES = "spark.revloom.smallTableBytes"
 HOT_KEY_ROWS = "spark.revloom.hotKeyRows"
 TASK_BYTES = "spark.revloom.taskBytes"
-_DEFAULTS = {SMALL_TABLE_BYTES: 20 * 2**20, HOT_KEY_ROWS: 100_000, TASK_BYTES: 8 * 2**20}
+TASK_ROWS = "spark.revloom.taskRows"
+_DEFAULTS = {
+    SMALL_TABLE_BYTES: 20 * 2**20,
+    HOT_KEY_ROWS: 100_000,
+    TASK_BYTES: 8 * 2**20,
+    TASK_ROWS: 2_000_000,
+}
 
 # A key outside the thousand heaviest holds under 0.1% of the rows and takes the ordinary route.
 _MOST_HOT_KEYS = 1000

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revloom.operators import panel, revenue, timeline
+from revloom.operators.skew import TASK_ROWS, setting
 from revloom.session import concurrently
 from revloom.sources.storage import is_folder
 from revloom.window import ReportingWindow, shift_month
@@ -50,18 +52,30 @@ class MonthlyBooks:
     def __init__(
         self, customers: DataFrame, history: DataFrame, folder: str, opening: ReportingWindow
     ) -> None:
-        self._customers, self._history = customers, history
+        self._customers, self._history, self._opening = customers, history, opening
         runs = timeline.revenue_runs(customers, history, opening)
         tally = timeline.tally(runs, opening, "mrr", "prev_mrr")
-        self._opening_months = panel.customer_months(customers, history, opening)
+        months = panel.customer_months(customers, history, opening)
         self._opening_bridge = revenue.mrr_movements(tally, opening)
-        self.months = MonthlyTable(self._opening_months, f"{folder}/customer_months", "month_start")
+        self.months = MonthlyTable(months, f"{folder}/customer_months", "month_start")
         self.bridge = MonthlyTable(self._opening_bridge, f"{folder}/bridge", "month")
 
+    def _opening_tasks(self) -> int | None:
+        """How many tasks store the opening period, if it is too long for one.
+
+        Each sorts all its rows by month to write them, and they far outnumber the rows it reads.
+        """
+        rows = self._customers.count() * self._opening.months
+        tasks = ceil(rows / setting(self._customers, TASK_ROWS))
+        cores = self._customers.sparkSession.sparkContext.defaultParallelism
+        return max(tasks, cores) if tasks > 1 else None
+
     def open(self) -> None:
         """Start the books afresh with the opening period."""
+        tasks = self._opening_tasks()
+        months = panel.customer_months(self._customers, self._history, self._opening, tasks)
         writes = {
-            "months": partial(self.months.write, self._opening_months, keep_other_months=False),
+            "months": partial(self.months.write, months, keep_other_months=False),
             "bridge": partial(self.bridge.write, self._opening_bridge, keep_other_months=False),
         }
         concurrently(self._customers.sparkSession, writes)

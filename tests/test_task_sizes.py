@@ -8,10 +8,15 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from revloom import Dataset
 from revloom.operators import skew
 from revloom.operators.profiles import profile_columns
 from revloom.operators.task_sizes import pin_in_small_tasks, tasks_for
+from revloom.plans.month_close import MonthlyBooks
+from revloom.queries import models
+from revloom.queries.inputs import priced_versions
 from revloom.sources.storage import pin
+from revloom.window import DEFAULT_WINDOW
 from tests.comparison import assert_rows
 
 ROWS = 40_000
@@ -67,3 +72,16 @@ def test_the_sessions_settings_are_put_back_even_after_a_failure(narrow):
 def test_rows_of_unknown_size_are_left_to_spark(narrow):
     rows = narrow.createDataFrame(narrow.sparkContext.parallelize([(1,)]), "id bigint")
     assert tasks_for(rows) == 1
+
+
+def test_each_task_that_opens_the_books_sorts_a_bounded_number_of_rows(
+    narrow, sample_data, tmp_path
+):
+    narrow.conf.set(skew.TASK_ROWS, 10_000)
+    data = Dataset(narrow, sample_data)
+    books = MonthlyBooks(data.customers, priced_versions(data), str(tmp_path), DEFAULT_WINDOW)
+    books.open()
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    written = books.months.read().select(task.alias("task")).groupBy("task").count()
+    assert max(rows for _, rows in written.collect()) < 12_500
+    assert_rows(books.months.read(), models.customer_months(narrow, sample_data))
