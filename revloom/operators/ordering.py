@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from revloom.functions.identifiers import padded_id
 from revloom.operators.skew import hot_key_test, is_small
 from revloom.operators.tables import small_table
-from revloom.sources.storage import pin
+from revloom.operators.task_sizes import pin_in_small_tasks
 
 # monotonically_increasing_id keeps the partition above this bit and the row's place in it below.
 _PLACE_BITS = 33
@@ -38,7 +38,7 @@ def numbered(
     every read. Only one summary row per range is brought together.
     """
     sums = dict(totals_before or {})
-    ranges = pin(
+    ranges = pin_in_small_tasks(
         rows.withColumn("origin", F.spark_partition_id())
         .repartitionByRange(*order, "origin")
         .sortWithinPartitions(*order)

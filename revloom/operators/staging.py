@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 
 from revloom.functions.dates import arrival
 from revloom.operators.ordering import with_neighbour
+from revloom.operators.task_sizes import aggregate_in_small_tasks
 from revloom.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -31,8 +32,8 @@ def latest_deliveries(feed: DataFrame, key: str, *columns: Column | str) -> Data
     names = rows.columns[2:]
     if not any(isinstance(rows.schema[name].dataType, StringType) for name in names):
         return rows.groupBy(key).agg(*[F.max_by(name, "arrival").alias(name) for name in names])
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*names), "arrival").alias("latest"))
-    return latest.select(key, "latest.*")
+    latest = F.max_by(F.struct(*names), "arrival").alias("latest")
+    return aggregate_in_small_tasks(rows, key, latest).select(key, "latest.*")
 
 
 def with_replacement_time(feed: DataFrame, key: str) -> DataFrame:

@@ -9,9 +9,16 @@ from __future__ import annotations
 from math import ceil
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from revloom.operators.skew import TASK_BYTES, input_bytes, is_small, setting, shuffle_width
+from revloom.operators.skew import (
+    TASK_BYTES,
+    hot_key_test,
+    input_bytes,
+    is_small,
+    setting,
+    shuffle_width,
+)
 from revloom.sources.storage import pin
 
 _UNKNOWN_SIZE = 2**63 - 1
@@ -33,6 +40,21 @@ def tasks_for(rows: DataFrame) -> int:
     return ceil(size / setting(rows, TASK_BYTES))
 
 
+def aggregate_in_small_tasks(rows: DataFrame, key: str, value: Column) -> DataFrame:
+    """The aggregate ``value`` for each ``key``, where most keys have only a row or two.
+
+    Sorting a whole file split would hardly shrink it, so large tables are dealt out by key first.
+    Hot keys are still aggregated before their shuffle.
+    """
+    tasks = 1 if rows.isStreaming else tasks_for(rows)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.groupBy(key).agg(value)
+    hot = hot_key_test(rows, [key])
+    ordinary = rows if hot is None else rows.where(~hot)
+    found = ordinary.repartition(tasks, key).groupBy(key).agg(value)
+    return found if hot is None else found.unionByName(rows.where(hot).groupBy(key).agg(value))
+
+
 def pin_in_small_tasks(rows: DataFrame) -> DataFrame:
     """Pin ``rows`` with each scan and shuffle on the way cut to ``spark.revloom.taskBytes``.
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from revloom import Dataset
 from revloom.operators import skew
+from revloom.operators.ordering import numbered
 from revloom.operators.profiles import profile_columns
+from revloom.operators.staging import latest_deliveries
 from revloom.operators.task_sizes import pin_in_small_tasks, tasks_for
 from revloom.plans.month_close import MonthlyBooks
 from revloom.queries import models
@@ -85,3 +87,30 @@ def test_each_task_that_opens_the_books_sorts_a_bounded_number_of_rows(
     written = books.months.read().select(task.alias("task")).groupBy("task").count()
     assert max(rows for _, rows in written.collect()) < 12_500
     assert_rows(books.months.read(), models.customer_months(narrow, sample_data))
+
+
+def test_no_task_numbers_most_of_a_table(narrow):
+    ids, expected = pin(narrow.range(ROWS)), [(n, ROWS - n) for n in range(ROWS)]
+    most = most_rows_shuffled_to_a_task(
+        narrow, lambda: assert_rows(numbered(ids, [F.desc("id")], "seq"), expected)
+    )
+    assert 0 < most < ROWS / 3
+
+
+@pytest.mark.parametrize("redelivered", [2, ROWS // 2])
+def test_no_task_sorts_most_of_a_feed(narrow, redelivered):
+    feed = pin(
+        narrow.range(ROWS).selectExpr(
+            f"if(id < {redelivered}, NULL, id) AS key",
+            "string(id) AS status",
+            "CAST(timestamp_seconds(id) AS timestamp_ntz) AS loaded_at",
+        )
+    )
+    tasks = narrow.sparkContext.defaultParallelism + 4
+    narrow.conf.set(skew.TASK_BYTES, skew.input_bytes(feed) // tasks)
+    narrow.conf.set(skew.HOT_KEY_ROWS, 1000)
+    expected = [(None, str(redelivered - 1)), *[(n, str(n)) for n in range(redelivered, ROWS)]]
+    most = most_rows_shuffled_to_a_task(
+        narrow, lambda: assert_rows(latest_deliveries(feed, "key", "status"), expected)
+    )
+    assert 0 < most < ROWS / 3
